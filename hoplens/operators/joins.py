@@ -1,0 +1,28 @@
+"""Join helpers with explicit size checks.
+
+A side is broadcast only after counting it against a row bound; above the
+bound the join stays a shuffle join and adaptive execution handles skew.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a dimension side that may be broadcast (one row is well under 1 KiB).
+DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_CONF = "hoplens.broadcast.maxRows"
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(BROADCAST_CONF, None)
+    return int(value) if value else DEFAULT_BROADCAST_ROWS
+
+
+def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    limit = broadcast_limit(df) if max_rows is None else max_rows
+    # limit(n + 1).count() stops early on large inputs.
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df

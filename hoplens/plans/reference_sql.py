@@ -1,0 +1,71 @@
+"""SQL statements of what some queries return, over the landed tables as views.
+
+They are written for DuckDB and serve as independent cross-checks of the
+Spark plans in tests: same tables, a different engine, no shared code.
+"""
+
+from __future__ import annotations
+
+# Good segments and the capture rows located in them.
+_GOOD_ROWS = """
+WITH seg AS (
+  SELECT file_name, collector,
+         try_cast(replace(interval_start, 'Z', '+00:00') AS TIMESTAMPTZ) AS interval_start,
+         try_cast(interval_seconds AS BIGINT) AS interval_seconds, format
+  FROM fie_segments),
+good AS (
+  SELECT * FROM seg
+  WHERE format IS NOT DISTINCT FROM '2a' AND interval_start IS NOT NULL
+    AND interval_seconds IS NOT NULL AND interval_seconds > 0),
+located AS (
+  SELECT r.*, g.interval_start, g.interval_seconds, g.collector,
+         g.interval_start + to_seconds(r.capture_second) AS capture_time
+  FROM fie_rows r JOIN good g USING (file_name))
+"""
+
+SUMMARIZE_FIES = _GOOD_ROWS + """
+SELECT count(*) AS rows, count(DISTINCT pd_id) AS distinct_pds,
+       min(capture_time) AS first_capture, max(capture_time) AS last_capture
+FROM located
+"""
+
+LATE_CAPTURE_ROWS = _GOOD_ROWS + """
+SELECT file_name, row_index, pd_id, capture_time,
+       CAST(capture_second - interval_seconds AS BIGINT) AS seconds_late
+FROM located WHERE capture_second >= interval_seconds
+"""
+
+FILTER_CAPTURE_TIME = _GOOD_ROWS + """
+SELECT file_name, row_index, pd_id, capture_time FROM located
+WHERE capture_time >= TIMESTAMPTZ '2026-10-02 06:00:01+00'
+  AND capture_time < TIMESTAMPTZ '2026-10-03 18:00:00+00'
+"""
+
+SAMPLE_CAPTURE_PDS = _GOOD_ROWS + """
+SELECT file_name, row_index, pd_id, capture_time FROM located
+WHERE (('0x' || substr(md5(CAST(pd_id AS VARCHAR) || ':1'), 1, 15))::BIGINT) % 1000000 < 300000
+"""
+
+TOP_PDS_BY_CAPTURES = _GOOD_ROWS + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, pd_id) AS INTEGER) AS rank,
+       pd_id, count(*) AS captures, count(*) / (SELECT count(*) FROM located) AS share
+FROM located GROUP BY pd_id ORDER BY captures DESC, pd_id LIMIT 20
+"""
+
+DUPLICATE_CAPTURE_ROWS = """
+SELECT file_name, count(*) AS groups, sum(n - 1) AS extra_rows FROM (
+  SELECT file_name, count(*) AS n FROM fie_rows
+  GROUP BY file_name, pd_id, capture_second, near_reply_addr, far_reply_addr,
+           near_reply_age_s, far_reply_age_s, fie_transit_s
+  HAVING count(*) > 1)
+GROUP BY file_name
+"""
+
+ORACLE_SQL = {
+    "summarize_fies": SUMMARIZE_FIES,
+    "late_capture_rows": LATE_CAPTURE_ROWS,
+    "filter_capture_time": FILTER_CAPTURE_TIME,
+    "sample_capture_pds": SAMPLE_CAPTURE_PDS,
+    "top_pds_by_captures": TOP_PDS_BY_CAPTURES,
+    "duplicate_capture_rows": DUPLICATE_CAPTURE_ROWS,
+}
