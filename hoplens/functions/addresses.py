@@ -159,7 +159,7 @@ def mask_bits(c16, bits) -> Column:
     rem = (bits % 8).cast("int")
     head = hexed.substr(F.lit(1), full * 2)
     byte = F.conv(hexed.substr(full * 2 + 1, F.lit(2)), 16, 10).cast("int")
-    keep = F.lit(255) - (F.shiftleft(F.lit(1), F.lit(8) - rem) - 1)
+    keep = (F.lit(256) - F.pow(F.lit(2), F.lit(8) - rem)).cast("int")  # the top ``rem`` bits
     partial = F.when(rem == 0, F.lit("")).otherwise(F.lpad(F.hex(byte.bitwiseAND(keep)), 2, "0"))
     return F.unhex(F.rpad(F.concat(head, partial), 32, "0"))
 

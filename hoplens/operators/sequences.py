@@ -21,22 +21,27 @@ def hour_bucket(ts) -> Column:
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column],
-                  carry: Sequence[str], bucket: Column, prefix: str = "prev_") -> DataFrame:
+                  carry: Sequence[str], bucket: Column, prefix: str = "prev_",
+                  reverse: bool = False) -> DataFrame:
     """Add ``prev_<c>`` for each carried column and ``has_prev`` (False on a key's first row).
 
     ``bucket`` must not decrease along ``order_cols`` within a key (for example
     the hour of the first order column). ``carry`` columns should be part of
     the order, so that rows tying on the whole order carry equal values.
+    With ``reverse`` the order runs backwards, which yields the next row's
+    values instead (``bucket`` still follows the ascending order).
     """
     keys, carry = list(keys), list(carry)
-    d = df.withColumn("_seq_b", bucket)
-    w = Window.partitionBy(*keys, "_seq_b").orderBy(*order_cols)
+    d = df.withColumn("_seq_b", -bucket if reverse else bucket)
+    sort_cols = [o.desc() for o in order_cols] if reverse else list(order_cols)
+    w = Window.partitionBy(*keys, "_seq_b").orderBy(*sort_cols)
     d = d.withColumn("_seq_rn", F.row_number().over(w))
     for c in carry:
         d = d.withColumn(f"_seq_lag_{c}", F.lag(c).over(w))
     order_struct = F.struct(*[o for o in order_cols])
+    pick = F.min_by if reverse else F.max_by
     last = (d.groupBy(*keys, "_seq_b")
-            .agg(F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), order_struct).alias("_seq_last")))
+            .agg(pick(F.struct(*[F.col(c).alias(c) for c in carry]), order_struct).alias("_seq_last")))
     wb = Window.partitionBy(*keys).orderBy("_seq_b")
     last = last.select(*keys, "_seq_b", F.lag("_seq_last").over(wb).alias("_seq_prev_last"),
                        (F.lag("_seq_b").over(wb).isNotNull()).alias("_seq_has_prev_bucket"))

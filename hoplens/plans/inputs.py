@@ -33,3 +33,69 @@ def pds(spark: SparkSession, data_dir: str) -> DataFrame:
 def fdhs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The FDH rows of the handle join (unpublished)."""
     return fdh.fdh_rows(fies(spark, data_dir), pds(spark, data_dir))
+
+
+def event_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directive records of the event log's bulk insertions, with their log position."""
+    from hoplens.operators import eventlog
+    return eventlog.bulk_directives(landed.event_lines(spark, data_dir))
+
+
+def event_directives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-log directives with equal repeats under one ID collapsed."""
+    from hoplens.operators import eventlog
+    return eventlog.distinct_directives(event_bulk(spark, data_dir))
+
+
+def first_event_directives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One event-log directive per ID (its first occurrence) and how many variants the ID has."""
+    from hoplens.operators import eventlog
+    return eventlog.first_directives(event_bulk(spark, data_dir))
+
+
+def connection_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hoplens.operators import eventlog
+    return eventlog.connection_history(landed.event_lines(spark, data_dir))
+
+
+def occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handle occurrences of packed captures joined with event-log directives."""
+    from hoplens.operators import cover
+    return cover.handle_occurrences(landed.packed_fies(spark, data_dir), event_directives(spark, data_dir))
+
+
+def cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-handle cover selection (unpublished)."""
+    from hoplens.operators import cover as cov
+    return cov.select_cover(occurrences(spark, data_dir), first_event_directives(spark, data_dir))
+
+
+def agent_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hoplens.operators import fleet
+    return fleet.agent_snapshot(landed.vm_instances(spark, data_dir), landed.vm_subnets(spark, data_dir))
+
+
+def agent_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hoplens.operators import fleet
+    return fleet.agent_runtime(agent_snapshot(spark, data_dir), landed.agent_reports(spark, data_dir))
+
+
+def reply_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct real reply addresses (near and far) of the FIE table, 16 bytes."""
+    from pyspark.sql import functions as F
+
+    from hoplens.functions.addresses import is_reply
+    f = fies(spark, data_dir)
+    both = (f.select(F.col("near_reply_addr").alias("address"))
+            .unionByName(f.select(F.col("far_reply_addr").alias("address"))))
+    return both.filter(is_reply("address")).distinct()
+
+
+def prefix_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hoplens.operators import routing
+    return routing.prefix_origins(landed.rib_lines(spark, data_dir))
+
+
+def origin_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hoplens.operators import routing
+    return routing.longest_prefix(reply_addresses(spark, data_dir), prefix_origins(spark, data_dir))

@@ -11,14 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplens.operators import captures as cap
+from hoplens.operators import cover, eventlog, fleet, graph, legacy, routing, slicing
 from hoplens.operators import directives as dirs
 from hoplens.operators import handles as fdh
-from hoplens.operators import slicing
 from hoplens.plans import inputs, jobs
 from hoplens.session import new_run_dir, work_dir
+from hoplens.sinks.tables import publish_table
 from hoplens.sources import landed
 
 
+# JSON exports keep microseconds and the zone offset.
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def run_history_path(spark: SparkSession) -> str:
     return f"{work_dir(spark)}/run_history"
 
@@ -220,3 +225,250 @@ def approx_reply_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     """Approximate median, p90 and p99 of near-reply delay per agent."""
     return fdh.approx_reply_delay_quantiles(inputs.fies(spark, data_dir), inputs.pds(spark, data_dir))
 
+
+
+# ---------------------------------------------------------------- event log
+
+def event_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-log lines that are not usable events, with the first reason."""
+    return eventlog.rejects(landed.event_lines(spark, data_dir))
+
+
+def connection_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connect and disconnect events with the agent's address (no port)."""
+    return inputs.connection_history(spark, data_dir)
+
+
+def connected_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct agents of the connection log with their first and last event."""
+    return eventlog.connected_agents(inputs.connection_history(spark, data_dir))
+
+
+def agent_session_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-agent sessions: address, start, end and how they ended."""
+    return eventlog.session_intervals(inputs.connection_history(spark, data_dir))
+
+
+def event_pds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directives unnested from bulk-insertion events, with their own IDs."""
+    return inputs.event_bulk(spark, data_dir)
+
+
+def extract_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status events as a series, exported as JSON lines and loaded into a status table."""
+    series = eventlog.status_series(landed.event_lines(spark, data_dir))
+    out = new_run_dir(spark, "statuses")
+    series.write.option("timestampFormat", JSON_TIME).json(f"{out}/jsonl")
+    loaded = spark.read.schema(series.schema).option("timestampFormat", JSON_TIME).json(f"{out}/jsonl")
+    return publish_table(loaded, f"{out}/table", cluster_by=["timestamp"], expected_rows=series.count())
+
+
+def status_hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly issuances, insertions, late occurrences and mean rates per orchestrator."""
+    return eventlog.status_hourly(eventlog.status_series(landed.event_lines(spark, data_dir)))
+
+
+# ---------------------------------------------------------- packed captures
+
+def decode_packed_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production, sent and received times from the packed 6-bit ages."""
+    return legacy.decode_times(landed.packed_fies(spark, data_dir))
+
+
+def export_lite_fies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lite FIEs with a gap-free sequence number, written as Parquet and reloaded typed."""
+    lite = legacy.lite_fies(landed.packed_fies(spark, data_dir))
+    out = new_run_dir(spark, "lite_fies")
+    lite.write.parquet(f"{out}/parquet")
+    written = spark.read.parquet(f"{out}/parquet")
+    typed = publish_table(legacy.typed_lite_fies(written), f"{out}/table", cluster_by=["sequence_number"],
+                          expected_rows=written.count())
+    return typed.withColumn("capture_timestamp", F.unix_seconds("capture_timestamp"))
+
+
+def compute_fdhs_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older handle join of lite FIEs with event-log directives, written in handle order."""
+    lite = legacy.lite_fies(landed.packed_fies(spark, data_dir))
+    rows = legacy.legacy_fdhs(lite, inputs.event_directives(spark, data_dir))
+    return publish_table(rows, new_run_dir(spark, "fdhs_legacy"), cluster_by=legacy.LEGACY_FDH_ORDER)
+
+
+def agent_address_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each packed capture's agent address at capture time (backward, inclusive as-of)."""
+    return legacy.agent_address_asof(landed.packed_fies(spark, data_dir),
+                                     inputs.first_event_directives(spark, data_dir),
+                                     inputs.connection_history(spark, data_dir))
+
+
+def _full_fies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return legacy.reconstruct_full_fies(landed.packed_fies(spark, data_dir),
+                                        inputs.first_event_directives(spark, data_dir),
+                                        inputs.connection_history(spark, data_dir))
+
+
+def reconstruct_full_fies(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Full FIEs with a status per row; written as JSON lines in sequence order."""
+    full = _full_fies(spark, data_dir)
+    if strict:
+        bad = full.filter(F.col("status") != "ok").orderBy("sequence_number").limit(1).collect()
+        if bad:
+            raise ValueError(f"packed capture {bad[0].sequence_number} cannot be reconstructed: {bad[0].status}")
+    out = new_run_dir(spark, "full_fies")
+    (full.repartitionByRange("sequence_number").sortWithinPartitions("sequence_number")
+     .write.option("timestampFormat", JSON_TIME).json(out))
+    return full
+
+
+def flatten_full_fies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat table rows of the reconstructable full FIEs."""
+    return legacy.flatten_full_fies(_full_fies(spark, data_dir))
+
+
+# ------------------------------------------------------------------- cover
+
+def handle_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences and far replies per (near, destination, directive)."""
+    return inputs.occurrences(spark, data_dir)
+
+
+def select_cover_pds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cover: written create-only, verified complete, summarized."""
+    occ = inputs.occurrences(spark, data_dir)
+    chosen = cover.select_cover(occ, inputs.first_event_directives(spark, data_dir))
+    table = publish_table(chosen, new_run_dir(spark, "cover"), cluster_by=["probing_directive_id"])
+    check = cover.verify_cover(occ, table).first()
+    if not check.complete:
+        raise RuntimeError(f"the cover misses handles: {check.covered} of {check.fdhs}")
+    return table
+
+
+def verify_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the cover's directives yield every observed handle."""
+    return cover.verify_cover(inputs.occurrences(spark, data_dir), inputs.cover(spark, data_dir))
+
+
+def summarize_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of the cover."""
+    return cover.summarize_cover(inputs.cover(spark, data_dir), inputs.event_bulk(spark, data_dir))
+
+
+def cover_per_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected and likely-silent-near directives per agent."""
+    return cover.cover_per_agent(inputs.cover(spark, data_dir))
+
+
+def greedy_probe_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greedy set cover rounds over the observed handles."""
+    return cover.greedy_cover(inputs.occurrences(spark, data_dir))
+
+
+# ---------------------------------------------------------------- topology
+
+def router_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected pieces of the router graph linking near hops to far hops."""
+    return graph.router_components(inputs.fdhs(spark, data_dir))
+
+
+# ------------------------------------------------------------------- fleet
+
+def agent_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agent rows flattened from the inventory, with region, addresses and prefixes."""
+    return inputs.agent_snapshot(spark, data_dir)
+
+
+def agent_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Image, digest, container and service state read from each agent's report."""
+    return inputs.agent_runtime(spark, data_dir)
+
+
+def fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health counts by class and image per snapshot."""
+    return fleet.fleet_health(inputs.agent_runtime(spark, data_dir))
+
+
+def image_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots where an agent's image digest changed."""
+    return fleet.image_rollout(inputs.agent_runtime(spark, data_dir))
+
+
+def upload_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append agent snapshots to the agents table (verified per snapshot) and report health."""
+    import sys
+    import time
+
+    from hoplens.sinks.tables import record_run
+    instances = landed.vm_instances(spark, data_dir)
+    runtime = inputs.agent_runtime(spark, data_dir)
+    snapshot = inputs.agent_snapshot(spark, data_dir)
+    table = snapshot.join(runtime, ["snapshot_time", "agent_id"], "inner")
+    target = new_run_dir(spark, "agents")
+    started = time.time()
+    try:
+        rejected = fleet.rejected_instances(instances).count()
+        if rejected:
+            print(f"{rejected} inventory records rejected for a bad creation time", file=sys.stderr)
+        expected = {r.snapshot_time: r.n for r in
+                    table.groupBy("snapshot_time").agg(F.count(F.lit(1)).alias("n")).collect()}
+        table.write.mode("append").parquet(target)
+        written = {r.snapshot_time: r.n for r in spark.read.parquet(target).groupBy("snapshot_time")
+                   .agg(F.count(F.lit(1)).alias("n")).collect()}
+        if written != expected:
+            raise RuntimeError("appended agent rows do not match their snapshots")
+        for r in fleet.fleet_health(spark.read.parquet(target)).groupBy("agent_image") \
+                .agg(F.sum("agents").alias("n")).orderBy("agent_image").collect():
+            print(f"image {r.agent_image}: {r.n} agent snapshots", file=sys.stderr)
+    except Exception as exc:
+        record_run(spark, run_history_path(spark), "upload_agents", target, "upload-agents", started, exc)
+        raise
+    record_run(spark, run_history_path(spark), "upload_agents", target, "upload-agents", started)
+    return fleet.health_counts(spark.read.parquet(target))
+
+
+def match_agent_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reply addresses inside the agents' own prefixes (latest snapshot per agent)."""
+    latest = fleet.latest_snapshot(inputs.agent_snapshot(spark, data_dir))
+    kinds = ["internal_ipv4_prefix", "external_ipv6_prefix", "subnet_ipv6_prefix"]
+    ranges = latest.select("agent_id", F.inline(F.array(*[
+        F.struct(F.col(k).alias("cidr"), F.lit(k).alias("prefix_kind")) for k in kinds])))
+    ranges = ranges.filter(F.col("cidr").isNotNull()).distinct()
+    nets = routing.prefix_networks(ranges)
+    matches = routing.prefix_matches(inputs.reply_addresses(spark, data_dir), nets)
+    return matches.select("address", "agent_id", F.col("cidr").alias("prefix"), "prefix_kind")
+
+
+# ----------------------------------------------------------------- routing
+
+def build_prefix_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefix-to-origin tables from dump text, written one per family."""
+    origins = inputs.prefix_origins(spark, data_dir)
+    out = new_run_dir(spark, "prefix_origins")
+    origins.write.partitionBy("family").parquet(out)
+    written = spark.read.parquet(out)
+    families = {r.family for r in written.select("family").distinct().collect()}
+    missing = {4, 6} - families
+    if missing:
+        raise RuntimeError(f"no prefix for IP family {sorted(missing)}")
+    return written.select(F.col("family").cast("int"), "cidr", "asn", "lines")
+
+
+def origin_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefixes announced with more than one origin, with the votes per origin."""
+    return routing.origin_conflicts(landed.rib_lines(spark, data_dir))
+
+
+def lookup_origin_asn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest-prefix origin of every reply address seen in captures."""
+    return inputs.origin_lookup(spark, data_dir)
+
+
+def fdh_as_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handle rows by origin network of near and far hop."""
+    rows = inputs.fdhs(spark, data_dir).filter(F.col("far_addr").isNotNull())
+    lookup = inputs.origin_lookup(spark, data_dir)
+    near = lookup.select(F.col("address").alias("near_addr"), F.col("asn").alias("near_asn"))
+    far = lookup.select(F.col("address").alias("far_addr"), F.col("asn").alias("far_asn"))
+    d = rows.join(near, "near_addr", "left").join(far, "far_addr", "left")
+    return d.groupBy("near_asn", "far_asn").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct("agent_id", "ip_version", "near_addr", "destination_addr")).alias("fdhs"),
+    ).withColumn("crossing", F.coalesce(F.col("near_asn") != F.col("far_asn"), F.lit(False)))
