@@ -203,3 +203,42 @@ def latest_state(history: DataFrame) -> DataFrame:
                       F.col("s")["agent_address"].alias("agent_address"),
                       F.col("s")["event_time"].alias("last_event_time"), "events")
 
+
+
+def probe_order(first_dirs: DataFrame) -> DataFrame:
+    """Directives in probe order (near_ttl, h, ID) with their 0-based ``rank``.
+
+    h hashes '<agent_id>:<canonical destination>', which scatters the TTL
+    twins of one target far apart while keeping the order reproducible.
+    """
+    from hoplens.functions.addresses import ip_text
+    from hoplens.functions.hashing import md5_60
+    from hoplens.operators.ordinals import with_ordinal
+
+    d = first_dirs.withColumn("destination_text", ip_text("destination_addr"))
+    d = d.withColumn("_h", md5_60(F.concat_ws(":", F.col("agent_id"), F.col("destination_text"))))
+    order = [F.col("near_ttl"), F.col("_h"), F.col("probing_directive_id")]
+    return with_ordinal(d, order, bucket=F.struct(F.col("near_ttl"), F.shiftright(F.col("_h"), 44)),
+                        name="rank").drop("_h")
+
+
+def orchestrator_lines(ordered: DataFrame) -> DataFrame:
+    """(rank, line): each ICMP or ICMPv6 directive as one orchestrator JSON line.
+
+    Half-words are zero, IPv4 destinations are written dotted; any other
+    protocol fails the job at execution.
+    """
+    proto = F.col("protocol")
+    zero = F.struct(F.lit(0).alias("first_half_word"), F.lit(0).alias("second_half_word"))
+    header = F.struct(F.when(proto == 1, zero).alias("icmp_next_header"),
+                      F.when(proto == 58, zero).alias("icmpv6_next_header"))
+    record = F.struct(
+        F.col("probing_directive_id").alias("probing_directive_id"),
+        F.when(F.col("destination_text").contains(":"), 6).otherwise(4).alias("ip_version"),
+        proto.cast("int").alias("protocol"), F.col("agent_id").alias("agent_id"),
+        F.col("destination_text").alias("destination_address"), F.col("near_ttl").cast("int").alias("near_ttl"),
+        header.alias("next_header"))
+    checked = F.when(proto.isin(1, 58), F.to_json(record)).otherwise(
+        F.raise_error(F.concat(F.lit("only ICMP and ICMPv6 directives can be exported, not protocol "),
+                               proto.cast("string"))))
+    return ordered.select("rank", checked.alias("line"))

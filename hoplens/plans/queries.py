@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplens.operators import captures as cap
-from hoplens.operators import cover, eventlog, fleet, graph, legacy, routing, slicing
+from hoplens.operators import analytics, archive, cover, eventlog, fleet, graph, legacy, routing, slicing
 from hoplens.operators import directives as dirs
 from hoplens.operators import handles as fdh
 from hoplens.plans import inputs, jobs
 from hoplens.session import new_run_dir, work_dir
+from hoplens.sinks import archive as archive_sink
 from hoplens.sinks.tables import publish_table
+from hoplens.streaming import jobs as streams
 from hoplens.sources import landed
 
 
@@ -472,3 +474,122 @@ def fdh_as_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct("agent_id", "ip_version", "near_addr", "destination_addr")).alias("fdhs"),
     ).withColumn("crossing", F.coalesce(F.col("near_asn") != F.col("far_asn"), F.lit(False)))
+
+
+# ----------------------------------------------------------------- archive
+
+def check_segment_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each good segment against its collector's previous one: overlap, gap or ok."""
+    return archive.segment_layout(landed.fie_segments(spark, data_dir))
+
+
+def merge_fies(spark: SparkSession, data_dir: str, overwrite: bool = False) -> DataFrame:
+    """Merge each collector's segments into an ordered archive (2m format) with its manifest."""
+    import sys
+    segments = landed.fie_segments(spark, data_dir)
+    rows = landed.fie_rows(spark, data_dir)
+    for r in archive.segment_layout(segments).filter(F.col("kind") != "ok").collect():
+        level = "refusing collector" if r.kind == "overlap" else "warning"
+        print(f"{level} {r.collector}: {r.kind} of {r.delta_seconds} s before {r.file_name}", file=sys.stderr)
+    for r in cap.segment_manifest(segments).filter(F.col("status") != cap.GOOD).collect():
+        print(f"leaving out {r.file_name}: {r.status}", file=sys.stderr)
+    out = new_run_dir(spark, "archive")
+    archive_sink.write_archive(archive.merged_rows(segments, rows), out, overwrite=overwrite)
+    return archive_sink.archive_columns(archive_sink.read_archive(spark, out))
+
+
+def verify_merged_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collector and segment: expected against archived rows, order breaks and gaps."""
+    segments = landed.fie_segments(spark, data_dir)
+    rows = landed.fie_rows(spark, data_dir)
+    merged = archive.merged_rows(segments, rows)
+    return archive.verify_archive(merged, segments, rows)
+
+
+# ------------------------------------------------------ directive exports
+
+def order_pds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older system's probe order of its directives."""
+    ordered = eventlog.probe_order(inputs.first_event_directives(spark, data_dir))
+    return ordered.select("probing_directive_id", "rank")
+
+
+def export_pds_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directives as orchestrator JSON lines in probe order, written as text and verified."""
+    ordered = eventlog.probe_order(inputs.first_event_directives(spark, data_dir))
+    lines = eventlog.orchestrator_lines(ordered)
+    out = new_run_dir(spark, "pds_jsonl")
+    staged = publish_table(lines, f"{out}/by_rank", cluster_by=["rank"])
+    (staged.repartitionByRange("rank").sortWithinPartitions("rank").select("line").write.text(f"{out}/lines"))
+    written = spark.read.text(f"{out}/lines").count()
+    expected = staged.count()
+    if written != expected:
+        raise RuntimeError(f"wrote {written} lines for {expected} directives")
+    return staged
+
+
+# --------------------------------------------------------------- streaming
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = new_run_dir(spark, name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_upload_fies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture rows decoded as they arrive and appended to the FIE table."""
+    target, checkpoint = _stream_dirs(spark, "stream_fies")
+    return streams.stream_fies(spark, data_dir, landed.fie_segments(spark, data_dir), target, checkpoint,
+                               glob="fie_rows.parquet")
+
+
+def _static_pds(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The directive table is built once per run so every micro-batch joins the same rows.
+    return publish_table(inputs.pds(spark, data_dir), new_run_dir(spark, "stream_pds"), cluster_by=["pd_id"])
+
+
+def stream_fdhs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handle rows built continuously from arriving capture rows."""
+    target, checkpoint = _stream_dirs(spark, "stream_fdhs")
+    return streams.stream_fdhs(spark, data_dir, landed.fie_segments(spark, data_dir), _static_pds(spark, data_dir),
+                               target, checkpoint, glob="fie_rows.parquet")
+
+
+def stream_hourly_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures per agent and event-time hour over the arriving capture rows."""
+    target, checkpoint = _stream_dirs(spark, "stream_hourly")
+    return streams.stream_hourly_captures(spark, data_dir, landed.fie_segments(spark, data_dir),
+                                          _static_pds(spark, data_dir), target, checkpoint, glob="fie_rows.parquet")
+
+
+def stream_connection_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's current connection state from the event log read as a stream."""
+    target, checkpoint = _stream_dirs(spark, "stream_connections")
+    return streams.stream_connection_state(spark, data_dir, target, checkpoint, glob="event_lines.parquet")
+
+
+# ---------------------------------------------------------------- analyses
+
+def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load FIEs, PDs and FDHs with a fresh run history, then list the runs per table over time."""
+    from hoplens.sinks.tables import run_lineage as lineage
+    history = f"{new_run_dir(spark, 'lineage')}/run_history"
+    fies = jobs.upload_fies(landed.fie_segments(spark, data_dir), landed.fie_rows(spark, data_dir),
+                            target=new_run_dir(spark, "fies"), history=history)
+    pds = jobs.upload_pds(landed.pd_lines(spark, data_dir), target=new_run_dir(spark, "pds"), history=history)
+    jobs.compute_fdhs(fies, pds, target=new_run_dir(spark, "fdhs"), history=history)
+    return lineage(spark, history)
+
+
+def far_reply_model(spark: SparkSession, data_dir: str, holdout_days: int = 1) -> DataFrame:
+    """Per directive: predicted far-reply chance from earlier captures, checked on the last day."""
+    fies = inputs.fies(spark, data_dir)
+    last = fies.agg(F.max("capture_time").alias("t")).first().t
+    import datetime as dt
+    holdout_start = (last.replace(hour=0, minute=0, second=0, microsecond=0)
+                     - dt.timedelta(days=holdout_days - 1)) if last else None
+    return analytics.far_reply_model(fies, inputs.pds(spark, data_dir), holdout_start)
+
+
+def route_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handles whose far hop changes unusually often against their own past and their peers."""
+    return analytics.route_changes(inputs.fdhs(spark, data_dir))
