@@ -131,8 +131,22 @@ def validate_pd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_pds_traced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Older import: IDs are 0-based line numbers, the file's own ID kept for tracing."""
-    return dirs.directives_traced(landed.pd_lines(spark, data_dir))
+    """Older import: IDs are 0-based line numbers, the file's own ID kept for tracing.
+
+    Lines that give no row are reported, and the rows per file are checked
+    against the valid lines per file.
+    """
+    lines = landed.pd_lines(spark, data_dir)
+    traced = dirs.directives_traced(lines)
+    _report("directive lines give no row", dirs.invalid_lines(lines).select("file_name", "line_number", "reason"))
+    valid = (dirs.checked_lines(lines).filter(F.col("reason").isNull())
+             .groupBy("file_name").agg(F.count(F.lit(1)).alias("valid")))
+    rows = traced.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
+    off = valid.join(rows, "file_name", "full_outer").filter(
+        ~F.coalesce(F.col("valid"), F.lit(0)).eqNullSafe(F.coalesce(F.col("rows"), F.lit(0))))
+    if off.limit(1).count():
+        raise RuntimeError("traced directive rows do not match the valid lines of their file")
+    return traced
 
 
 def summarize_pds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,8 +250,21 @@ def event_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return eventlog.rejects(landed.event_lines(spark, data_dir))
 
 
+def _report(what: str, df: DataFrame, limit: int = 10) -> None:
+    """Print how many lines were rejected and a few of them (the full list stays a DataFrame)."""
+    import sys
+    n = df.count()
+    if n:
+        print(f"{n} {what}", file=sys.stderr)
+        for r in df.limit(limit).collect():
+            print(f"  {tuple(r)}", file=sys.stderr)
+
+
 def connection_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connect and disconnect events with the agent's address (no port)."""
+    """Connect and disconnect events with the agent's address (no port); bad lines are reported."""
+    lines = landed.event_lines(spark, data_dir)
+    bad = eventlog.rejects(lines).filter(F.col("reason").isin("bad_json", "bad_address"))
+    _report("event-log lines with malformed JSON or a bad address", bad)
     return inputs.connection_history(spark, data_dir)
 
 
@@ -252,7 +279,9 @@ def agent_session_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_pds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Directives unnested from bulk-insertion events, with their own IDs."""
+    """Directives unnested from bulk-insertion events, with their own IDs; malformed lines are reported."""
+    _report("event-log lines that are not JSON objects",
+            eventlog.rejects(landed.event_lines(spark, data_dir)).filter(F.col("reason") == "bad_json"))
     return inputs.event_bulk(spark, data_dir)
 
 
@@ -341,6 +370,13 @@ def select_cover_pds(spark: SparkSession, data_dir: str) -> DataFrame:
     check = cover.verify_cover(occ, table).first()
     if not check.complete:
         raise RuntimeError(f"the cover misses handles: {check.covered} of {check.fdhs}")
+    import sys
+    summary = cover.summarize_cover(table, inputs.event_bulk(spark, data_dir)).first()
+    print(f"cover: {summary.selected_pds} of {summary.all_pds} directives ({summary.selected_pct} %), "
+          f"{summary.likely_null_near_pds} likely silent near hops, {summary.covered_fdhs} handles", file=sys.stderr)
+    for r in cover.cover_per_agent(table).orderBy("agent_id").collect():  # one row per agent
+        print(f"  {r.agent_id}: {r.selected_pds} selected, {r.likely_null_near_pds} likely silent near",
+              file=sys.stderr)
     return table
 
 
