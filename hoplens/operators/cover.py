@@ -24,6 +24,7 @@ from hoplens.functions.addresses import to16
 from hoplens.functions.hashing import md5_60
 from hoplens.operators.graph import connected_components
 from hoplens.operators.ordinals import with_ordinal
+from hoplens.session import work_dir
 
 HANDLE = ["near_address", "destination_address"]
 
@@ -117,19 +118,27 @@ def greedy_cover(occurrences: DataFrame) -> DataFrame:
     Each round takes the directive with the most handles not yet covered
     (ties to the lower ID) until every handle is covered.
     """
+    work_dir(occurrences.sparkSession)  # a checkpoint folder must exist
     pairs = occurrences.select("probing_directive_id", *HANDLE).distinct()
-    edges = pairs.select(F.concat(F.lit("p"), F.col("probing_directive_id").cast("string")).alias("src"),
-                         F.concat(F.lit("d"), F.coalesce(F.hex("destination_address"), F.lit("-"))).alias("dst")).distinct()
-    comps = connected_components(edges)
-    pd_comp = (comps.filter(F.col("vertex").startswith("p"))
-               .select(F.substring("vertex", 2, 40).cast("long").alias("probing_directive_id"), "component"))
+    dest_key = F.coalesce(F.hex("destination_address"), F.lit("-"))
+    spread = (pairs.select("probing_directive_id", dest_key.alias("d")).distinct()
+              .groupBy("probing_directive_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0])
+    if (spread or 0) <= 1:
+        # Every directive yields handles of one destination: the destination is the piece.
+        pd_comp = pairs.select("probing_directive_id", dest_key.alias("component")).distinct()
+    else:
+        edges = pairs.select(F.concat(F.lit("p"), F.col("probing_directive_id").cast("string")).alias("src"),
+                             F.concat(F.lit("d"), dest_key).alias("dst")).distinct()
+        comps = connected_components(edges)
+        pd_comp = (comps.filter(F.col("vertex").startswith("p"))
+                   .select(F.substring("vertex", 2, 40).cast("long").alias("probing_directive_id"), "component"))
     # A handle as one text key; NULL near addresses stay distinct from any address.
     handle = F.concat_ws("|", F.coalesce(F.hex("near_address"), F.lit("-")),
                          F.coalesce(F.hex("destination_address"), F.lit("-")))
     items = pairs.join(pd_comp, "probing_directive_id").select("component", "probing_directive_id",
                                                                 handle.alias("handle"))
-    picks = items.groupBy("component").applyInPandas(
-        lambda pdf: _greedy_piece(pdf), schema=_PICKS)
+    # Written once (reliably) so numbering the picks does not run the Python step twice.
+    picks = items.groupBy("component").applyInPandas(_greedy_piece, schema=_PICKS).checkpoint()
     ranked = with_ordinal(picks, [F.col("new_fdhs").desc(), F.col("probing_directive_id")],
                           bucket=F.struct(-F.col("new_fdhs"), F.floor(F.col("probing_directive_id") / (1 << 24))),
                           name="_r")

@@ -39,6 +39,20 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.filter(F.col("u") != F.col("v")).distinct()
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every edge joins a leaf to its component's least vertex.
+
+    That holds when no vertex has two smaller neighbours and no smaller
+    endpoint is itself the larger endpoint of another edge.
+    """
+    d = e.select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo"))
+    counts = d.agg(F.count(F.lit(1)).alias("edges"), F.count_distinct("hi").alias("leaves")).first()
+    if counts.edges != counts.leaves:
+        return False
+    chained = d.join(d.select(F.col("hi").alias("lo")).distinct(), "lo", "left_semi")
+    return chained.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) for every vertex on an edge; component = least vertex connected to it.
 
@@ -50,11 +64,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     vertices = e.select(F.col("u").alias("vertex")).unionByName(e.select(F.col("v").alias("vertex"))).distinct()
     e = e.filter(F.col("u") != F.col("v")).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
     e = e.distinct().checkpoint()
+    vertices = vertices.checkpoint()
     for _ in range(MAX_ROUNDS):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = _small_star(_large_star(e)).checkpoint()
+        if _is_star_forest(e):
             break
     else:
         raise RuntimeError("connected components did not converge")
@@ -68,9 +81,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
 def router_components(fdhs: DataFrame) -> DataFrame:
     """Routers linked near hop -> far hop: component (least address), its size and each degree."""
+    work_dir(fdhs.sparkSession)
     edges = (fdhs.filter(F.col("far_addr").isNotNull() & (F.col("far_addr") != F.col("near_addr")))
              .select(F.least("near_addr", "far_addr").alias("src"), F.greatest("near_addr", "far_addr").alias("dst"))
-             .distinct())
+             .distinct().checkpoint())  # built once from the handle table, then reused
     comps = connected_components(edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     nbrs = edges.select(F.col("src").alias("address"), F.col("dst").alias("n")).unionByName(

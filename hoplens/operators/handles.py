@@ -118,9 +118,9 @@ def far_switches(fdhs: DataFrame) -> DataFrame:
 
 def far_runs(fdhs: DataFrame) -> DataFrame:
     """Per FDH, maximal runs of one unchanged far hop (two NULLs are equal)."""
-    prev = with_previous(fdhs, FDH_KEY, _fdh_order(), ["far_addr"], hour_bucket("capture_time"))
+    prev = with_previous(fdhs, FDH_KEY, _fdh_order(), ["far_addr"], hour_bucket("capture_time"), keep_bucket=True)
     starts = prev.withColumn("_run_start", ~F.col("has_prev") | ~F.col("far_addr").eqNullSafe(F.col("prev_far_addr")))
-    numbered = running_count(starts, FDH_KEY, _fdh_order(), "_run_start", hour_bucket("capture_time"), "_runs")
+    numbered = running_count(starts, FDH_KEY, _fdh_order(), "_run_start", None, "_runs")
     return (numbered.groupBy(*FDH_KEY, (F.col("_runs") - 1).alias("run_index"))
             .agg(F.first("far_addr", ignorenulls=True).alias("far_addr"),
                  F.min("capture_time").alias("run_start"), F.max("capture_time").alias("run_end"),

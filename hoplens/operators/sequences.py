@@ -5,6 +5,10 @@ share of all rows to one task. Here the window is partitioned by the key and
 a time bucket (an hour by default); the first row of each bucket takes its
 predecessor from the last row of the key's previous non-empty bucket, found in
 a small per-bucket summary. The result equals ``lag`` over the whole key.
+
+The per-bucket summary is taken from the windowed rows themselves and joined
+back on (key, bucket), the partitioning the rows already have, so the large
+input is scanned and shuffled once.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BUCKET = "_seq_b"
+
 
 def hour_bucket(ts) -> Column:
     ts = F.col(ts) if isinstance(ts, str) else ts
@@ -21,54 +27,59 @@ def hour_bucket(ts) -> Column:
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column],
-                  carry: Sequence[str], bucket: Column, prefix: str = "prev_",
-                  reverse: bool = False) -> DataFrame:
+                  carry: Sequence[str], bucket: Column | None, prefix: str = "prev_",
+                  reverse: bool = False, keep_bucket: bool = False) -> DataFrame:
     """Add ``prev_<c>`` for each carried column and ``has_prev`` (False on a key's first row).
 
     ``bucket`` must not decrease along ``order_cols`` within a key (for example
-    the hour of the first order column). ``carry`` columns should be part of
-    the order, so that rows tying on the whole order carry equal values.
-    With ``reverse`` the order runs backwards, which yields the next row's
-    values instead (``bucket`` still follows the ascending order).
+    the hour of the first order column); pass None to reuse a ``_seq_b``
+    column already present. With ``reverse`` the order runs backwards, which
+    yields the next row's values instead. ``keep_bucket`` keeps ``_seq_b`` so a
+    following step can partition the same way without another shuffle.
     """
     keys, carry = list(keys), list(carry)
-    d = df.withColumn("_seq_b", -bucket if reverse else bucket)
+    d = df if bucket is None else df.withColumn(BUCKET, -bucket if reverse else bucket)
     sort_cols = [o.desc() for o in order_cols] if reverse else list(order_cols)
-    w = Window.partitionBy(*keys, "_seq_b").orderBy(*sort_cols)
-    d = d.withColumn("_seq_rn", F.row_number().over(w))
+    part = [*keys, BUCKET]
+    w = Window.partitionBy(*part).orderBy(*sort_cols)
+    whole = Window.partitionBy(*part)
+    d = (d.withColumn("_seq_rn", F.row_number().over(w))
+         .withColumn("_seq_n", F.count(F.lit(1)).over(whole)))
     for c in carry:
         d = d.withColumn(f"_seq_lag_{c}", F.lag(c).over(w))
-    order_struct = F.struct(*[o for o in order_cols])
-    pick = F.min_by if reverse else F.max_by
-    last = (d.groupBy(*keys, "_seq_b")
-            .agg(pick(F.struct(*[F.col(c).alias(c) for c in carry]), order_struct).alias("_seq_last")))
-    wb = Window.partitionBy(*keys).orderBy("_seq_b")
-    last = last.select(*keys, "_seq_b", F.lag("_seq_last").over(wb).alias("_seq_prev_last"),
-                       (F.lag("_seq_b").over(wb).isNotNull()).alias("_seq_has_prev_bucket"))
-    d = d.join(last, [*keys, "_seq_b"], "inner")
+    last = d.filter(F.col("_seq_rn") == F.col("_seq_n")).select(
+        *part, F.struct(*[F.col(c).alias(c) for c in carry]).alias("_seq_last"))
+    wb = Window.partitionBy(*keys).orderBy(BUCKET)
+    last = last.select(*part, F.lag("_seq_last").over(wb).alias("_seq_prev_last"),
+                       F.lag(BUCKET).over(wb).isNotNull().alias("_seq_has_prev_bucket"))
+    d = d.join(last, part, "inner")
     first = F.col("_seq_rn") == 1
     for c in carry:
         d = d.withColumn(f"{prefix}{c}", F.when(first, F.col("_seq_prev_last")[c])
                          .otherwise(F.col(f"_seq_lag_{c}")))
     d = d.withColumn("has_prev", F.when(first, F.col("_seq_has_prev_bucket")).otherwise(F.lit(True)))
-    return d.drop("_seq_b", "_seq_rn", "_seq_last", "_seq_prev_last", "_seq_has_prev_bucket",
-                  *[f"_seq_lag_{c}" for c in carry])
+    d = d.drop("_seq_rn", "_seq_n", "_seq_prev_last", "_seq_has_prev_bucket", *[f"_seq_lag_{c}" for c in carry])
+    return d if keep_bucket else d.drop(BUCKET)
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column], flag: str,
-                  bucket: Column, name: str) -> DataFrame:
+                  bucket: Column | None, name: str) -> DataFrame:
     """``name`` = number of rows with ``flag`` true at or before each row, per key, in order.
 
-    Computed as a per-bucket running count plus the flags of earlier buckets.
+    Computed as a per-bucket running count plus the flags of earlier buckets;
+    pass ``bucket=None`` to reuse a ``_seq_b`` column already present.
     """
     keys = list(keys)
-    d = df.withColumn("_rc_b", bucket)
-    w = (Window.partitionBy(*keys, "_rc_b").orderBy(*order_cols)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("_rc_local", F.sum(F.col(flag).cast("long")).over(w))
-    per_bucket = d.groupBy(*keys, "_rc_b").agg(F.sum(F.col(flag).cast("long")).alias("_rc_n"))
-    wb = Window.partitionBy(*keys).orderBy("_rc_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*keys, "_rc_b", F.coalesce(F.sum("_rc_n").over(wb), F.lit(0)).alias("_rc_before"))
-    d = d.join(per_bucket, [*keys, "_rc_b"], "inner")
+    d = df if bucket is None else df.withColumn(BUCKET, bucket)
+    part = [*keys, BUCKET]
+    w = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*part)
+    d = (d.withColumn("_rc_local", F.sum(F.col(flag).cast("long")).over(w))
+         .withColumn("_rc_n", F.sum(F.col(flag).cast("long")).over(whole))
+         .withColumn("_rc_rn", F.row_number().over(Window.partitionBy(*part).orderBy(*order_cols))))
+    per_bucket = d.filter(F.col("_rc_rn") == 1).select(*part, "_rc_n")
+    wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(*part, F.coalesce(F.sum("_rc_n").over(wb), F.lit(0)).alias("_rc_before"))
+    d = d.join(per_bucket, part, "inner")
     return (d.withColumn(name, (F.col("_rc_before") + F.col("_rc_local")).cast("long"))
-            .drop("_rc_b", "_rc_local", "_rc_before"))
+            .drop(BUCKET, "_rc_local", "_rc_n", "_rc_rn", "_rc_before"))

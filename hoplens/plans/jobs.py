@@ -67,8 +67,9 @@ def upload_fies(segments: DataFrame, rows: DataFrame, target: str, history: str
             from hoplens.operators.slicing import slice_rows
             located = slice_rows(located, offset, limit)
         fies = cap.decode_rows(located)
-        expected = fies.count()
-        return publish_table(fies, target, cluster_by=["pd_id", "capture_time"], expected_rows=expected)
+        # The selected rows are counted while they are written (one pass), then checked
+        # against the rows the published files hold.
+        return publish_table(fies, target, cluster_by=["pd_id", "capture_time"], count_while_writing=True)
 
     return _logged(spark, history, "upload_fies", target, "upload-fies", body)
 

@@ -16,7 +16,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 import hoplens
@@ -63,15 +63,22 @@ def require_columns(df: DataFrame, columns: Sequence[str], what: str) -> None:
 
 def publish_table(df: DataFrame, target: str, cluster_by: Sequence[str] = (),
                   expected_rows: int | None = None, refuse_empty: bool = False,
-                  partitions: int | None = None, compression: str = "zstd") -> DataFrame:
+                  partitions: int | None = None, compression: str = "zstd",
+                  count_while_writing: bool = False) -> DataFrame:
     """Write ``df`` create-only at ``target`` and return the published table.
 
     Rows are range-partitioned and sorted by ``cluster_by`` so that files hold
     disjoint, ordered key ranges (scans that filter on the leading keys skip
     files and row groups). The written row count must equal
-    ``expected_rows`` when given; otherwise nothing is published.
+    ``expected_rows`` when given; otherwise nothing is published. With
+    ``count_while_writing`` the expected count is observed on the rows as they
+    flow into the write, which saves a separate counting pass.
     """
     spark = df.sparkSession
+    observation = None
+    if count_while_writing:
+        observation = Observation(f"rows_in_{uuid.uuid4().hex[:8]}")
+        df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if path_exists(spark, target):
         raise PublishError(f"table already exists: {target}")
     staging = f"{target.rstrip('/')}._staging-{uuid.uuid4().hex[:8]}"
@@ -79,8 +86,15 @@ def publish_table(df: DataFrame, target: str, cluster_by: Sequence[str] = (),
     if cluster_by:
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         out = out.repartitionByRange(n, *cluster_by).sortWithinPartitions(*cluster_by)
+    observation = None
+    if count_while_writing:
+        # Observed above the range exchange, so the sampling pass is not counted.
+        observation = Observation(f"rows_in_{uuid.uuid4().hex[:8]}")
+        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     try:
         out.write.option("compression", compression).parquet(staging)
+        if observation is not None:
+            expected_rows = observation.get["rows"]
         written = spark.read.parquet(staging).count()
         if refuse_empty and written == 0:
             raise PublishError(f"refusing to publish an empty table at {target}")

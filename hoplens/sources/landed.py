@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoplens.session import ensure_utc
 
+# Inputs with fewer splits than this (and than the cores) are spread after the scan.
+SPREAD_BELOW = 8
+
 LANDED_TABLES = ("fie_segments", "fie_rows", "pd_lines", "event_lines", "packed_fies",
                  "rib_lines", "vm_instances", "vm_subnets", "agent_reports")
 
@@ -20,9 +23,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table by name; column pruning and filters reach the Parquet scan."""
+    """A landed table by name; column pruning and filters reach the Parquet scan.
+
+    A table stored as fewer splits than the cluster has cores (one small file
+    with one row group) is spread round-robin over the cores, so the work
+    after the scan is not left to a single task. Large tables already arrive
+    in many splits and are left alone.
+    """
     ensure_utc(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < min(cores, SPREAD_BELOW):
+        df = df.repartition(cores)
+    return df
 
 
 def fie_segments(spark, data_dir):
