@@ -54,7 +54,7 @@ def is_all_zero(c16) -> Column:
 def family(c16) -> Column:
     """4 for IPv4-mapped addresses, 6 for other 16-byte ones, NULL otherwise."""
     c16 = _col(c16)
-    return (F.when(F.length(c16) != 16, F.lit(None).cast("int"))
+    return (F.when(c16.isNull() | (F.length(c16) != 16), F.lit(None).cast("int"))
             .when(is_v4_mapped(c16), F.lit(4)).otherwise(F.lit(6)))
 
 
