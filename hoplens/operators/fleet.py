@@ -117,7 +117,8 @@ def agent_runtime(snapshot: DataFrame, reports: DataFrame) -> DataFrame:
         F.coalesce(failed, F.when(image.isNull(), F.lit("no container"))).alias("version_error"))
 
 
-def health_class(runtime: DataFrame) -> F.Column:
+def health_class() -> F.Column:
+    """healthy, unhealthy or lookup_failed for a runtime row."""
     lookup_failed = F.col("version_error").isNotNull() & F.col("agent_service_state").isNull()
     healthy = ((F.col("agent_service_state") == "active") & (F.col("agent_container_state") == "running"))
     return (F.when(lookup_failed, "lookup_failed").when(F.coalesce(healthy, F.lit(False)), "healthy")
@@ -125,14 +126,14 @@ def health_class(runtime: DataFrame) -> F.Column:
 
 
 def fleet_health(runtime: DataFrame) -> DataFrame:
-    h = health_class(runtime)
+    h = health_class()
     return runtime.groupBy("snapshot_time", "agent_image").agg(
         F.count(F.lit(1)).alias("agents"), F.count_if(h == "healthy").alias("healthy"),
         F.count_if(h == "unhealthy").alias("unhealthy"), F.count_if(h == "lookup_failed").alias("lookup_failed"))
 
 
 def health_counts(runtime: DataFrame) -> DataFrame:
-    return (runtime.withColumn("health", health_class(runtime))
+    return (runtime.withColumn("health", health_class())
             .groupBy("snapshot_time", "health").agg(F.count(F.lit(1)).alias("agents")))
 
 
