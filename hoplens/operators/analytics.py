@@ -80,3 +80,29 @@ def route_changes(fdhs: DataFrame, min_history_days: int = 2, sigmas: float = 3.
     return d.select(*FDH_KEY, "day", "rows", "switches", "switch_rate", "history_days", "history_mean",
                     "history_std", "peer_rate",
                     F.coalesce(unusual_self & unusual_peers, F.lit(False)).alias("flagged"))
+
+
+def route_flaps(fdhs: DataFrame, within_seconds: int = 21600) -> DataFrame:
+    """Per handle: far-hop flaps A-B-A (three consecutive rows, the first and third equal, the
+    middle different, all with a far reply) completed within ``within_seconds``.
+
+    Flapping between two routers points at load balancing rather than a route
+    change, so it is counted apart from switches.
+    """
+    order = [F.col("capture_time"), F.col("pd_id"), F.col("far_addr")]
+    one = with_previous(fdhs, FDH_KEY, order, ["far_addr", "capture_time"], hour_bucket("capture_time"))
+    two = with_previous(one, FDH_KEY, order, ["prev_far_addr", "prev_capture_time"], hour_bucket("capture_time"),
+                        prefix="back_")
+    a, b, c = F.col("back_prev_far_addr"), F.col("prev_far_addr"), F.col("far_addr")
+    flap = (a.isNotNull() & b.isNotNull() & c.isNotNull() & (a == c) & (a != b)
+            & ((F.unix_seconds("capture_time") - F.unix_seconds("back_prev_capture_time")) <= within_seconds))
+    return two.groupBy(*FDH_KEY).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(flap, F.lit(False))).alias("flaps"),
+        F.count_distinct("far_addr").alias("distinct_far")).filter(F.col("flaps") > 0)
+
+
+def directive_yield(fdhs: DataFrame) -> DataFrame:
+    """Per directive and day: rows, distinct near hops and distinct far hops it revealed."""
+    return fdhs.groupBy("pd_id", "agent_id", F.date_trunc("day", "capture_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("near_addr").alias("near_hops"),
+        F.count_distinct("far_addr").alias("far_hops"))

@@ -629,3 +629,13 @@ def far_reply_model(spark: SparkSession, data_dir: str, holdout_days: int = 1) -
 def route_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handles whose far hop changes unusually often against their own past and their peers."""
     return analytics.route_changes(inputs.fdhs(spark, data_dir))
+
+
+def fdh_route_flaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handles whose far hop alternates A-B-A within six hours: load balancing, not route change."""
+    return analytics.route_flaps(inputs.fdhs(spark, data_dir))
+
+
+def directive_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per directive and day, how many distinct near and far hops it revealed."""
+    return analytics.directive_yield(inputs.fdhs(spark, data_dir))
