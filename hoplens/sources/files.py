@@ -21,10 +21,11 @@ from pyspark.sql import types as T
 
 from hoplens.operators.ordinals import with_ordinal
 
-# Footer keys of capture files: the format tag, the interval start and its length in seconds.
-FOOTER_FORMAT = "retina.fies.format"
-FOOTER_START = "retina.fies.interval_start"
-FOOTER_SECONDS = "retina.fies.interval_seconds"
+# Footer keys of capture files end in these names: the format tag, the interval
+# start and its length in seconds (the part before them names the writer).
+FOOTER_FORMAT = "fies.format"
+FOOTER_START = "fies.interval_start"
+FOOTER_SECONDS = "fies.interval_seconds"
 CAPTURE_GLOB = "fies2a-*.parquet"
 
 _MANIFEST = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("path", T.StringType()),
@@ -41,7 +42,12 @@ def _read_footers(batches):
         out = []
         for path in pdf["path"]:
             meta = pq.read_metadata(_local_path(path)).metadata or {}
-            text = {k.decode(): v.decode() for k, v in meta.items()}
+            text = {}
+            for k, v in meta.items():
+                key = k.decode()
+                for suffix in (FOOTER_FORMAT, FOOTER_START, FOOTER_SECONDS):
+                    if key == suffix or key.endswith("." + suffix):
+                        text[suffix] = v.decode()
             out.append((path.rsplit("/", 1)[-1], path, text.get(FOOTER_FORMAT), text.get(FOOTER_START),
                         text.get(FOOTER_SECONDS)))
         yield pd.DataFrame(out, columns=[f.name for f in _MANIFEST.fields])

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from hoplens.plans import queries as q
-from hoplens.plans import reference_sql
+from hoplens.plans import expected_sql
 from hoplens.sources.landed import LANDED_TABLES, table_path
 
 
@@ -43,8 +43,8 @@ def duck(sf001):
     con.close()
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(expected_sql.ORACLE_SQL))
 def test_query_equals_sql(spark, sf001, duck, name):
     got = getattr(q, name)(spark, sf001)
-    want = duck.execute(reference_sql.ORACLE_SQL[name]).fetchall()
+    want = duck.execute(expected_sql.ORACLE_SQL[name]).fetchall()
     assert _rows(got.collect()) == _rows(want)
