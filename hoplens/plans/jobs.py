@@ -117,6 +117,10 @@ def compute_fdhs(fies: DataFrame, pds: DataFrame, target: str, history: str | No
     require_columns(fies, ["pd_id", "capture_time", "near_reply_addr", "far_reply_addr"], "FIE table")
     require_columns(pds, ["pd_id", "agent_id", "ip_version", "destination_addr", "near_ttl"], "PD table")
 
+    # The PD table is a dimension read by the audit, the duplicate check and the join:
+    # keep it in executor memory for the job (recomputed from its source if a copy is lost).
+    pds = pds.persist()
+
     def body():
         audit = fdh.audit_sources(fies, pds).first()
         if audit.without_pd:
@@ -129,4 +133,7 @@ def compute_fdhs(fies: DataFrame, pds: DataFrame, target: str, history: str | No
         rows = fdh.fdh_rows(fies, pds)
         return publish_table(rows, target, cluster_by=fdh.FDH_CLUSTER, expected_rows=audit.expected_fdhs)
 
-    return _logged(spark, history, "compute_fdhs", target, "compute-fdhs", body)
+    try:
+        return _logged(spark, history, "compute_fdhs", target, "compute-fdhs", body)
+    finally:
+        pds.unpersist()
