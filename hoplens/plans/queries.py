@@ -17,7 +17,7 @@ from hoplens.operators import handles as fdh
 from hoplens.plans import inputs, jobs
 from hoplens.session import new_run_dir, work_dir
 from hoplens.sinks import archive as archive_sink
-from hoplens.sinks.tables import publish_table
+from hoplens.sinks.tables import export_dataset, publish_table
 from hoplens.streaming import jobs as streams
 from hoplens.sources import landed
 
@@ -278,11 +278,15 @@ def agent_session_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return eventlog.session_intervals(inputs.connection_history(spark, data_dir))
 
 
-def event_pds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Directives unnested from bulk-insertion events, with their own IDs; malformed lines are reported."""
+def event_pds(spark: SparkSession, data_dir: str, export: bool = False) -> DataFrame:
+    """Directives unnested from bulk-insertion events, with their own IDs; malformed lines are
+    reported, and with ``export`` the rows are also written as JSON lines."""
     _report("event-log lines that are not JSON objects",
             eventlog.rejects(landed.event_lines(spark, data_dir)).filter(F.col("reason") == "bad_json"))
-    return inputs.event_bulk(spark, data_dir)
+    rows = inputs.event_bulk(spark, data_dir)
+    if export:
+        export_dataset(rows, new_run_dir(spark, "event_pds"), "json", ["file_name", "line_number", "position"])
+    return rows
 
 
 def extract_statuses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,3 +146,22 @@ def run_lineage(spark: SparkSession, history_path: str, table_name: str | None =
     if table_name is not None:
         runs = runs.filter(F.col("table_name") == table_name)
     return runs.orderBy("table_name", "time")
+
+
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"  # JSON exports keep microseconds and the zone offset
+
+
+def export_dataset(df: DataFrame, out: str, fmt: str = "parquet", order_by: Sequence[str] = ()) -> int:
+    """Write ``df`` create-only as Parquet or JSON lines (in ``order_by`` order when given)
+    and return the number of rows read back."""
+    spark = df.sparkSession
+    if path_exists(spark, out):
+        raise PublishError(f"output already exists: {out}")
+    if order_by:
+        df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    writer = df.write
+    if fmt == "json":
+        writer.option("timestampFormat", JSON_TIME).json(out)
+        return spark.read.text(out).count()
+    writer.parquet(out)
+    return spark.read.parquet(out).count()
