@@ -17,15 +17,11 @@ from hoplens.operators import handles as fdh
 from hoplens.plans import inputs, jobs
 from hoplens.session import new_run_dir, work_dir
 from hoplens.sinks import archive as archive_sink
-from hoplens.sinks.tables import export_dataset, publish_table
+from hoplens.sinks.tables import JSON_TIME, export_dataset, publish_table
 from hoplens.streaming import jobs as streams
 from hoplens.sources import landed
 
 
-# JSON exports keep microseconds and the zone offset.
-JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
-
 def run_history_path(spark: SparkSession) -> str:
     return f"{work_dir(spark)}/run_history"
 
