@@ -194,6 +194,47 @@ SELECT orchestrator, date_trunc('hour', ts) AS hour, count(*) AS samples, max(is
 FROM s GROUP BY ALL
 """
 
+FILTER_CAPTURE_PDS = _GOOD_ROWS + """
+SELECT file_name, row_index, pd_id, capture_time FROM located WHERE pd_id IN (1, 3, 7, 20000001, 40000002)
+"""
+
+SAMPLE_PERCENTAGES = _GOOD_ROWS + """
+SELECT CAST(t.p AS INTEGER) AS tier_percent, file_name, row_index, pd_id, capture_time
+FROM located, (VALUES (1), (5), (25), (50), (100)) t(p)
+WHERE t.p = 100 OR (('0x' || substr(md5(CAST(pd_id AS VARCHAR) || ':0'), 1, 15))::BIGINT) % 1000000
+                   < CAST(trunc(t.p / 100 * 1000000) AS BIGINT)
+"""
+
+PROFILE_SELECTION = _GOOD_ROWS + """,
+m AS (SELECT * FROM located WHERE capture_time >= TIMESTAMPTZ '2026-10-02 00:00:00+00'
+                              AND capture_time < TIMESTAMPTZ '2026-10-04 00:00:00+00'),
+f AS (SELECT file_name, interval_start, count(*) AS matching_rows, count(DISTINCT pd_id) AS distinct_pds
+      FROM m GROUP BY ALL),
+o AS (SELECT *, coalesce(sum(matching_rows) OVER (ORDER BY interval_start, file_name
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM f),
+s AS (SELECT file_name, matching_rows, distinct_pds,
+             CAST(greatest(least(before + matching_rows, 100000) - before, 0) AS BIGINT) AS selected_rows FROM o)
+SELECT file_name, matching_rows, distinct_pds, selected_rows, CAST(selected_rows > 0 AS BIGINT) AS selected_files
+FROM s
+UNION ALL
+SELECT NULL, (SELECT count(*) FROM m), (SELECT count(DISTINCT pd_id) FROM m),
+       (SELECT sum(selected_rows) FROM s), (SELECT count(*) FROM s WHERE selected_rows > 0)
+"""
+
+MERGE_FIES = _SEGMENTS + """,
+lay AS (
+  SELECT collector, interval_start < lag(interval_start) OVER w + to_seconds(lag(interval_seconds) OVER w) AS overlap
+  FROM good WINDOW w AS (PARTITION BY collector ORDER BY interval_start, file_name)),
+ok AS (SELECT * FROM good WHERE collector NOT IN (SELECT collector FROM lay WHERE overlap))
+SELECT ok.collector, ok.interval_start, r.row_index, r.pd_id,
+       epoch(ok.interval_start)::BIGINT + r.capture_second AS capture_time,
+       epoch(ok.interval_start)::BIGINT + r.capture_second - r.fie_transit_s AS fie_build_time,
+       epoch(ok.interval_start)::BIGINT + r.capture_second - r.fie_transit_s - r.near_reply_age_s,
+       epoch(ok.interval_start)::BIGINT + r.capture_second - r.fie_transit_s - r.far_reply_age_s,
+       r.near_reply_addr, r.far_reply_addr
+FROM fie_rows r JOIN ok USING (file_name)
+"""
+
 ORACLE_SQL = {
     "summarize_fies": SUMMARIZE_FIES,
     "late_capture_rows": LATE_CAPTURE_ROWS,
@@ -210,4 +251,8 @@ ORACLE_SQL = {
     "origin_conflicts": ORIGIN_CONFLICTS,
     "export_lite_fies": EXPORT_LITE_FIES,
     "status_hourly_rates": STATUS_HOURLY_RATES,
+    "filter_capture_pds": FILTER_CAPTURE_PDS,
+    "sample_percentages": SAMPLE_PERCENTAGES,
+    "profile_selection": PROFILE_SELECTION,
+    "merge_fies": MERGE_FIES,
 }
