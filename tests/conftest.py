@@ -29,13 +29,6 @@ def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def odd(data_root):
-    # The small copy of the tables with nulls, repeated rows and repeated keys sits beside the sf folders.
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
-
-
 @pytest.fixture()
 def tmp_dir():
     return tempfile.mkdtemp(prefix="hoplens-test-")

@@ -77,8 +77,6 @@ def judge(line):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_directive_load_matches_brute_force(spark, data_root, folder):
     d = os.path.join(data_root, folder)
-    if not os.path.isdir(d):
-        d = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
     table = pq.read_table(landed.table_path(d, "pd_lines")).to_pylist()
     by_file = {}
     for r in table:
