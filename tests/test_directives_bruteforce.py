@@ -77,6 +77,8 @@ def judge(line):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_directive_load_matches_brute_force(spark, data_root, folder):
     d = os.path.join(data_root, folder)
+    if not os.path.isdir(d):
+        pytest.skip(f"no {folder} tables beside the scale folders")
     table = pq.read_table(landed.table_path(d, "pd_lines")).to_pylist()
     by_file = {}
     for r in table:
