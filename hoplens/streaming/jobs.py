@@ -90,12 +90,15 @@ def stream_fdhs(spark: SparkSession, rows_folder: str, segments: DataFrame, pds:
 
 def stream_hourly_captures(spark: SparkSession, rows_folder: str, segments: DataFrame, pds: DataFrame,
                            target: str, checkpoint: str, glob: str = "*.parquet",
-                           max_files: int | None = None) -> DataFrame:
+                           max_files: int | None = None, allowed_lateness_hours: int = 24) -> DataFrame:
     """Captures and near replies per agent and event-time hour over the arriving rows.
 
     Each micro-batch adds its partial counts per (agent, hour) to the partial
     table; the result is their sum, so rows that arrive late, even hours
-    after their window, still count and no state grows without bound.
+    after their window, still count and no state grows without bound. Every
+    batch also emits, once, the windows that ended more than
+    ``allowed_lateness_hours`` before the latest event time seen
+    (``<target>/emitted``), for consumers that want final windows only.
     """
     manifest = checked_broadcast(cap.good_segments(segments))
     directives = checked_broadcast(pds.select("pd_id", "agent_id"))
@@ -106,11 +109,23 @@ def stream_hourly_captures(spark: SparkSession, rows_folder: str, segments: Data
         partial = batch.groupBy("agent_id", F.window("capture_time", "1 hour").start.alias("window_start")).agg(
             F.count(F.lit(1)).alias("captures"), F.count_if(is_reply("near_reply_addr")).alias("near_replies"))
         partial.write.mode("overwrite").parquet(f"{target}/partials/batch={batch_id}")
+        _emit_closed(spark, target, batch_id, allowed_lateness_hours)
 
     run_to_end(fies, target, checkpoint, write)
     return hourly_totals(spark, target)
 
 
+def _emit_closed(spark: SparkSession, target: str, batch_id: int, lateness_hours: int) -> None:
+    from hoplens.sinks.tables import path_exists
+    closed = closed_windows(spark, target, lateness_hours)
+    emitted_path = f"{target}/emitted"
+    if path_exists(spark, emitted_path):
+        # A replayed batch rewrites its own folder, so earlier batches decide what is new.
+        earlier = spark.read.parquet(emitted_path).filter(F.col("batch") != batch_id)
+        closed = closed.join(earlier.select("agent_id", "window_start"), ["agent_id", "window_start"], "left_anti")
+    closed.write.mode("overwrite").parquet(f"{emitted_path}/batch={batch_id}")
+
+
 def hourly_totals(spark: SparkSession, target: str) -> DataFrame:
     """Per (agent, hour) sums of all partial counts written so far."""
     partials = read_batches(spark, f"{target}/partials")

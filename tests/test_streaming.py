@@ -72,3 +72,7 @@ def test_fdh_and_hourly_streams_equal_batch(spark, data_root, tmp_dir):
     want_hourly = (fdh.hourly_capture_volume(fies, pds)
                    .select("agent_id", F.col("hour").alias("window_start"), "captures", "near_replies"))
     assert hourly.exceptAll(want_hourly).count() == 0 and want_hourly.exceptAll(hourly).count() == 0
+    emitted = spark.read.parquet(os.path.join(tmp_dir, "hr", "emitted"))
+    keys = emitted.select("agent_id", "window_start")
+    assert keys.count() == keys.distinct().count() > 0
+    assert keys.exceptAll(hourly.select("agent_id", "window_start")).count() == 0
