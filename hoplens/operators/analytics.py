@@ -18,16 +18,17 @@ def _rate(far, n, prior_far, prior_n):
     return (far + prior_far) / (n + prior_n)
 
 
-def far_reply_model(fies: DataFrame, pds: DataFrame, holdout_start, prior_weight: float = 5.0,
-                    threshold: float = 0.2) -> DataFrame:
+def far_reply_model(fies: DataFrame, pds: DataFrame, holdout_start, threshold: float = 0.2) -> DataFrame:
     """Predict, per directive, the chance that a capture gets a far reply.
 
-    Captures before ``holdout_start`` train an empirical-Bayes rate: the
-    directive's own far-reply rate shrunk toward the rate of its (agent,
-    protocol, near_ttl) group with ``prior_weight`` pseudo-captures. Directives
-    with a predicted chance below ``threshold`` are marked to reschedule.
-    Captures from ``holdout_start`` on are held out; their actual rate is
-    reported next to the prediction so the model can be judged.
+    Captures before ``holdout_start`` train an empirical-Bayes (beta-binomial)
+    rate: each directive's own far-reply rate is shrunk toward the rate of its
+    (agent, protocol, near_ttl) group, and each group's toward the overall
+    rate. The shrinkage strength is estimated from the data (method of
+    moments): if directives differ no more than sampling noise explains,
+    predictions fall back to the group and overall rates. Directives with a
+    predicted chance below ``threshold`` are marked to reschedule. Captures
+    from ``holdout_start`` on are held out and reported next to the prediction.
     """
     d = fies.join(pds.select("pd_id", "agent_id", "protocol", "near_ttl"), "pd_id", "inner")
     d = d.withColumn("_far", is_reply("far_reply_addr").cast("long"))
@@ -37,12 +38,18 @@ def far_reply_model(fies: DataFrame, pds: DataFrame, holdout_start, prior_weight
         F.sum(F.when(F.col("_train"), F.col("_far")).otherwise(0)).alias("train_far"),
         F.sum((~F.col("_train")).cast("long")).alias("holdout_captures"),
         F.sum(F.when(~F.col("_train"), F.col("_far")).otherwise(0)).alias("holdout_far"))
-    group = per_pd.groupBy("agent_id", "protocol", "near_ttl").agg(
-        (F.sum("train_far") / F.greatest(F.sum("train_captures"), F.lit(1))).alias("group_rate"))
-    global_rate = per_pd.agg((F.sum("train_far") / F.greatest(F.sum("train_captures"), F.lit(1))).alias("global_rate"))
-    m = (per_pd.join(group, ["agent_id", "protocol", "near_ttl"], "left").crossJoin(global_rate)
-         .withColumn("prior", F.coalesce("group_rate", "global_rate")))
-    predicted = _rate(F.col("train_far"), F.col("train_captures"), F.col("prior") * prior_weight, F.lit(prior_weight))
+    trained = per_pd.filter(F.col("train_captures") > 0)
+    overall = trained.agg((F.sum("train_far") / F.sum("train_captures")).alias("p")).first().p or 0.0
+    k_pd = _prior_strength(trained, overall)
+    group = trained.groupBy("agent_id", "protocol", "near_ttl").agg(
+        F.sum("train_far").alias("g_far"), F.sum("train_captures").alias("g_n"))
+    k_group = _prior_strength(group.select(F.col("g_far").alias("train_far"), F.col("g_n").alias("train_captures")),
+                              overall)
+    group = group.select("agent_id", "protocol", "near_ttl",
+                         _rate(F.col("g_far"), F.col("g_n"), F.lit(overall * k_group), F.lit(k_group)).alias("prior"))
+    m = per_pd.join(group, ["agent_id", "protocol", "near_ttl"], "left").withColumn(
+        "prior", F.coalesce("prior", F.lit(overall)))
+    predicted = _rate(F.col("train_far"), F.col("train_captures"), F.col("prior") * k_pd, F.lit(k_pd))
     return m.select(
         "pd_id", "agent_id", "protocol", "near_ttl", "train_captures",
         F.try_divide(F.col("train_far"), F.col("train_captures")).alias("train_far_rate"),
@@ -52,6 +59,20 @@ def far_reply_model(fies: DataFrame, pds: DataFrame, holdout_start, prior_weight
         F.try_divide(F.col("holdout_far"), F.col("holdout_captures")).alias("holdout_far_rate"))
 
 
+MAX_PRIOR = 1e6  # prior strength when units differ no more than sampling noise
+
+
+def _prior_strength(units: DataFrame, p: float) -> float:
+    """Beta prior strength k from the spread of unit rates around ``p`` (method of moments)."""
+    rate = F.col("train_far") / F.col("train_captures")
+    stats = units.agg(F.avg((rate - F.lit(p)) ** 2).alias("spread"),
+                      F.avg(F.lit(p * (1 - p)) / F.col("train_captures")).alias("noise")).first()
+    between = (stats.spread or 0.0) - (stats.noise or 0.0)
+    if between <= 0 or p <= 0 or p >= 1:
+        return MAX_PRIOR
+    return min(MAX_PRIOR, max(0.0, p * (1 - p) / between - 1))
+
+
 def route_changes(fdhs: DataFrame, min_history_days: int = 2, sigmas: float = 3.0,
                   peer_quantile: float = 0.99) -> DataFrame:
     """Per handle and day: far-hop switches against the handle's own past days and its peers.
