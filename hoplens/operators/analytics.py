@@ -38,6 +38,8 @@ def far_reply_model(fies: DataFrame, pds: DataFrame, holdout_start, threshold: f
         F.sum(F.when(F.col("_train"), F.col("_far")).otherwise(0)).alias("train_far"),
         F.sum((~F.col("_train")).cast("long")).alias("holdout_captures"),
         F.sum(F.when(~F.col("_train"), F.col("_far")).otherwise(0)).alias("holdout_far"))
+    # One row per directive, read by three small estimates and the final join.
+    per_pd = per_pd.persist()
     trained = per_pd.filter(F.col("train_captures") > 0)
     overall = trained.agg((F.sum("train_far") / F.sum("train_captures")).alias("p")).first().p or 0.0
     k_pd = _prior_strength(trained, overall)
