@@ -69,6 +69,11 @@ def rejected_instances(instances: DataFrame, exclude=EXCLUDED_VMS) -> DataFrame:
             .select("snapshot_time", "agent_id"))
 
 
+def _strip(c) -> F.Column:
+    """Trim all leading and trailing white space (tabs and carriage returns too)."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def _report_value(entries, key: str) -> F.Column:
     # The last line with this key wins; empty values are NULL.
     last = F.try_element_at(F.filter(entries, lambda e: e["k"] == key), F.lit(-1))
@@ -85,11 +90,11 @@ def agent_runtime(snapshot: DataFrame, reports: DataFrame) -> DataFrame:
         "snapshot_time", "agent_id", F.col("error").alias("_error"), F.col("output").alias("_output"),
         F.lit(True).alias("_reported"))
     d = snapshot.select("snapshot_time", "agent_id", "vm_status").join(reps, ["snapshot_time", "agent_id"], "left")
-    lines = F.transform(F.split(F.coalesce("_output", F.lit("")), "\n"), lambda s: F.trim(s))
+    lines = F.transform(F.split(F.coalesce("_output", F.lit("")), "\n"), lambda s: _strip(s))
     pairs = F.filter(lines, lambda s: F.instr(s, "=") > 0)
     entries = F.transform(pairs, lambda s: F.struct(
-        F.trim(F.substring_index(s, "=", 1)).alias("k"),
-        F.trim(s.substr(F.instr(s, "=") + 1, F.lit(1 << 30))).alias("v")))
+        _strip(F.substring_index(s, "=", 1)).alias("k"),
+        _strip(s.substr(F.instr(s, "=") + 1, F.lit(1 << 30))).alias("v")))
     d = d.withColumn("_e", entries)
     failed = (F.when(F.col("vm_status") != RUNNING, F.concat(F.lit("VM is "), F.col("vm_status")))
               .when(F.col("_error").isNotNull(), F.col("_error"))
