@@ -235,6 +235,18 @@ SELECT ok.collector, ok.interval_start, r.row_index, r.pd_id,
 FROM fie_rows r JOIN ok USING (file_name)
 """
 
+_COUNTERS = ["current_pd_count", "cumulative_insertions", "cumulative_issuances", "cumulative_updates",
+             "distinct_impacted_addrs", "pds_clamped_at_min", "pds_clamped_at_max", "pds_with_full_history",
+             "update_channel_occupancy", "insert_channel_occupancy", "cumulative_late_occurrences"]
+_RATES = ["aggregate_requested_rate", "aggregate_period_between_issuances", "realized_issuance_rate",
+          "realized_update_rate", "period_min", "period_max"]
+
+EXTRACT_STATUSES = (
+    "SELECT file_name, line_number, CAST(json_extract_string(line, '$.timestamp') AS TIMESTAMPTZ) AS timestamp, "
+    + ", ".join(f"coalesce(json_extract(line, '$.{c}')::BIGINT, 0) AS {c}" for c in _COUNTERS) + ", "
+    + ", ".join(f"coalesce(json_extract(line, '$.{c}')::DOUBLE, 0) AS {c}" for c in _RATES)
+    + " FROM event_lines WHERE json_valid(line) AND json_extract_string(line, '$.type') = 'CurrentStatusEvent'")
+
 ORACLE_SQL = {
     "summarize_fies": SUMMARIZE_FIES,
     "late_capture_rows": LATE_CAPTURE_ROWS,
@@ -255,4 +267,5 @@ ORACLE_SQL = {
     "sample_percentages": SAMPLE_PERCENTAGES,
     "profile_selection": PROFILE_SELECTION,
     "merge_fies": MERGE_FIES,
+    "extract_statuses": EXTRACT_STATUSES,
 }
