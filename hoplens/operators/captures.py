@@ -29,7 +29,8 @@ def segment_manifest(segments: DataFrame) -> DataFrame:
     ``bad_length`` (length not an integer above 0), else ``ok``.
     """
     start = parse_rfc3339("interval_start")
-    seconds = F.col("interval_seconds").try_cast("long")
+    text = F.col("interval_seconds")
+    seconds = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
     status = (F.when(~F.col("format").eqNullSafe(CAPTURE_FORMAT), "bad_format")
               .when(start.isNull(), "bad_start")
               .when(seconds.isNull() | (seconds <= 0), "bad_length")
