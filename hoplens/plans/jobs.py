@@ -102,6 +102,8 @@ def upload_pds(lines: DataFrame, target: str, history: str | None = None, strict
             print(f"invalid directive {r.file_name}:{r.line_number} id {r.pd_id}: {r.reason}", file=sys.stderr)
         pds = checked.filter(F.col("reason").isNull()).select(*dirs.directive_columns(F.col("pd_id")))
         published = publish_table(pds, target, cluster_by=["pd_id"], expected_rows=stats.valid)
+        for r in dirs.directives_per_agent(published).orderBy("agent_id").collect():  # one row per agent
+            print(f"{r.agent_id}: {r.pds} directives", file=sys.stderr)
         return published
 
     return _logged(spark, history, "upload_pds", target, "upload-pds", body)
