@@ -139,3 +139,51 @@ def compute_fdhs(fies: DataFrame, pds: DataFrame, target: str, history: str | No
         return _logged(spark, history, "compute_fdhs", target, "compute-fdhs", body)
     finally:
         pds.unpersist()
+
+
+def upload_agents(instances: DataFrame, subnets: DataFrame, reports: DataFrame, target: str,
+                  history: str | None = None) -> DataFrame:
+    """Append agent snapshots (inventory plus runtime columns) to the agents table.
+
+    Each snapshot's appended rows are counted back from the table; the table
+    is only ever appended to, never dropped. Records with a bad creation time
+    are reported, and agents per image are printed. Returns the health counts
+    per snapshot of the appended rows.
+    """
+    from hoplens.operators import fleet
+
+    spark = instances.sparkSession
+
+    def body():
+        rejected = fleet.rejected_instances(instances).count()
+        if rejected:
+            print(f"{rejected} inventory records rejected for a bad creation time", file=sys.stderr)
+        snapshot = fleet.agent_snapshot(instances, subnets)
+        table = snapshot.join(fleet.agent_runtime(snapshot, reports), ["snapshot_time", "agent_id"], "inner")
+        table = table.persist()
+        try:
+            expected = {r.snapshot_time: r.n for r in  # one row per snapshot
+                        table.groupBy("snapshot_time").agg(F.count(F.lit(1)).alias("n")).collect()}
+            times = list(expected)
+            before = {}
+            from hoplens.sinks.tables import path_exists
+            if path_exists(spark, target):
+                before = {r.snapshot_time: r.n for r in spark.read.parquet(target)
+                          .filter(F.col("snapshot_time").isin(times))
+                          .groupBy("snapshot_time").agg(F.count(F.lit(1)).alias("n")).collect()}
+            table.write.mode("append").parquet(target)
+            after = {r.snapshot_time: r.n for r in spark.read.parquet(target)
+                     .filter(F.col("snapshot_time").isin(times))
+                     .groupBy("snapshot_time").agg(F.count(F.lit(1)).alias("n")).collect()}
+            for t, n in expected.items():
+                if after.get(t, 0) - before.get(t, 0) != n:
+                    raise PublishError(f"snapshot {t}: appended {after.get(t, 0) - before.get(t, 0)} rows, expected {n}")
+            appended = spark.read.parquet(target).filter(F.col("snapshot_time").isin(times))
+            for r in (appended.groupBy("agent_image").agg(F.count(F.lit(1)).alias("n"))
+                      .orderBy("agent_image").collect()):  # one row per image
+                print(f"image {r.agent_image}: {r.n} agent snapshots", file=sys.stderr)
+            return fleet.health_counts(appended)
+        finally:
+            table.unpersist()
+
+    return _logged(spark, history, "upload_agents", target, "upload-agents", body)

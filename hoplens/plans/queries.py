@@ -431,35 +431,9 @@ def image_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append agent snapshots to the agents table (verified per snapshot) and report health."""
-    import sys
-    import time
-
-    from hoplens.sinks.tables import record_run
-    instances = landed.vm_instances(spark, data_dir)
-    runtime = inputs.agent_runtime(spark, data_dir)
-    snapshot = inputs.agent_snapshot(spark, data_dir)
-    table = snapshot.join(runtime, ["snapshot_time", "agent_id"], "inner")
-    target = new_run_dir(spark, "agents")
-    started = time.time()
-    try:
-        rejected = fleet.rejected_instances(instances).count()
-        if rejected:
-            print(f"{rejected} inventory records rejected for a bad creation time", file=sys.stderr)
-        expected = {r.snapshot_time: r.n for r in
-                    table.groupBy("snapshot_time").agg(F.count(F.lit(1)).alias("n")).collect()}
-        table.write.mode("append").parquet(target)
-        written = {r.snapshot_time: r.n for r in spark.read.parquet(target).groupBy("snapshot_time")
-                   .agg(F.count(F.lit(1)).alias("n")).collect()}
-        if written != expected:
-            raise RuntimeError("appended agent rows do not match their snapshots")
-        for r in fleet.fleet_health(spark.read.parquet(target)).groupBy("agent_image") \
-                .agg(F.sum("agents").alias("n")).orderBy("agent_image").collect():
-            print(f"image {r.agent_image}: {r.n} agent snapshots", file=sys.stderr)
-    except Exception as exc:
-        record_run(spark, run_history_path(spark), "upload_agents", target, "upload-agents", started, exc)
-        raise
-    record_run(spark, run_history_path(spark), "upload_agents", target, "upload-agents", started)
-    return fleet.health_counts(spark.read.parquet(target))
+    return jobs.upload_agents(landed.vm_instances(spark, data_dir), landed.vm_subnets(spark, data_dir),
+                              landed.agent_reports(spark, data_dir), target=new_run_dir(spark, "agents"),
+                              history=run_history_path(spark))
 
 
 def match_agent_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
