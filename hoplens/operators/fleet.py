@@ -85,7 +85,12 @@ def _has_key(entries, key: str) -> F.Column:
 
 
 def agent_runtime(snapshot: DataFrame, reports: DataFrame) -> DataFrame:
-    """Runtime columns from each agent's report, or the reason they could not be read."""
+    """Runtime columns from each agent's report, or the reason they could not be read.
+
+    Report lines are trimmed and cut at the first '='; the key is the text
+    before it as is, the value is trimmed, and a later line with the same key
+    wins. Restarts must be an unsigned 32-bit number.
+    """
     reps = reports.dropDuplicates(["snapshot_time", "agent_id"]).select(
         "snapshot_time", "agent_id", F.col("error").alias("_error"), F.col("output").alias("_output"),
         F.lit(True).alias("_reported"))
@@ -93,7 +98,7 @@ def agent_runtime(snapshot: DataFrame, reports: DataFrame) -> DataFrame:
     lines = F.transform(F.split(F.coalesce("_output", F.lit("")), "\n"), lambda s: _strip(s))
     pairs = F.filter(lines, lambda s: F.instr(s, "=") > 0)
     entries = F.transform(pairs, lambda s: F.struct(
-        _strip(F.substring_index(s, "=", 1)).alias("k"),
+        F.substring_index(s, "=", 1).alias("k"),
         _strip(s.substr(F.instr(s, "=") + 1, F.lit(1 << 30))).alias("v")))
     d = d.withColumn("_e", entries)
     failed = (F.when(F.col("vm_status") != RUNNING, F.concat(F.lit("VM is "), F.col("vm_status")))
@@ -118,7 +123,8 @@ def agent_runtime(snapshot: DataFrame, reports: DataFrame) -> DataFrame:
         val("status").alias("agent_container_status"),
         F.when(F.year(started) > 1, started).alias("agent_container_started_time"),
         val("service").alias("agent_service_state"),
-        val("restarts").try_cast("long").alias("agent_service_restarts"),
+        F.when(val("restarts").rlike(r"^[0-9]{1,10}$") & (val("restarts").try_cast("long") <= 4294967295),
+               val("restarts").try_cast("long")).alias("agent_service_restarts"),
         F.coalesce(failed, F.when(image.isNull(), F.lit("no container"))).alias("version_error"))
 
 

@@ -66,7 +66,8 @@ REPORTS = [
     ("garbled", None, "%%% not a report %%%"),
     ("timeout", "timeout after 10s", None),
     ("stopped", None, "service=active\nimage=x"),
-    ("repeated", None, " service = active \nimage=a=b\nstate=exited\nstate=running\n"),
+    ("repeated", None, " service=active \nimage=a=b\nstate=exited\nstate=running\n"),
+    ("spaced", None, "service =active\nimage=x\n"),
 ]
 
 
@@ -91,6 +92,8 @@ def test_runtime_reports(spark):
     assert got["missing"].version_error == "no report"
     r = got["repeated"]
     assert (r.agent_service_state, r.agent_image, r.agent_container_state) == ("active", "a=b", "running")
+    # A key with a space before '=' is another key, so there is no 'service' line.
+    assert got["spaced"].version_error == "unexpected output"
     health = {x.agent_id: x.h for x in fleet.agent_runtime(snapshot, reports)
               .withColumn("h", fleet.health_class()).collect()}
     assert health["healthy"] == "healthy" and health["crash"] == "unhealthy" and health["timeout"] == "lookup_failed"
