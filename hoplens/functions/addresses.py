@@ -111,11 +111,13 @@ def is_ipv4_text(text) -> Column:
 
 
 def strip_port(remote) -> Column:
-    """``host:port`` -> host, ``[v6]:port`` -> v6; NULL when neither form matches."""
+    """The host of ``host:port`` or ``[host]:port``; text without a port is taken whole."""
     remote = _col(remote)
-    bracketed = F.regexp_extract(remote, r"^\[([^\]]*)\]:[0-9]+$", 1)
-    plain = F.regexp_extract(remote, r"^([^:\[\]]*):[0-9]+$", 1)
-    return (F.when(bracketed != "", bracketed).when(plain != "", plain))
+    bracketed = r"^\[([^\]]*)\]:([^:\[\]]*)$"
+    plain = r"^([^:\[\]]*):([^:\[\]]*)$"
+    return (F.when(remote.rlike(bracketed), F.regexp_extract(remote, bracketed, 1))
+            .when(remote.rlike(plain), F.regexp_extract(remote, plain, 1))
+            .otherwise(remote))
 
 
 def _canonical_prefix(text, bits=None):

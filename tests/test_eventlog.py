@@ -23,6 +23,7 @@ LOG = [
     conn("AgentConnectedEvent", "2026-10-01T02:00:00Z", "a1", "[2001:db8::7]:443"),
     conn("AgentConnectedEvent", "2026-10-01T03:00:00Z", "a1", "100.64.0.9:1"),
     conn("AgentConnectedEvent", "2026-10-01T03:30:00Z", "a2", "not-an-address:1"),
+    conn("AgentConnectedEvent", "2026-10-01T03:40:00Z", "a3", "2001:db8::9"),
     "{broken",
     json.dumps({"type": "SomethingElse"}),
 ]
@@ -34,13 +35,14 @@ def lines(spark, log=LOG):
 
 def test_history_and_rejects(spark):
     hist = sorted(eventlog.connection_history(lines(spark)).collect(), key=lambda r: r.line_number)
-    assert [(r.line_number, r.connected) for r in hist] == [(1, True), (2, False), (3, True), (4, True)]
+    assert [(r.line_number, r.connected) for r in hist] == [(1, True), (2, False), (3, True), (4, True), (6, True)]
+    assert hist[4].agent_address == bytes.fromhex("20010db8000000000000000000000009")  # no port: taken whole
     assert hist[0].event_time == dt.datetime(2026, 10, 1, 1, 0, 0, 123456)
     assert hist[0].agent_address == V4_MAPPED_PREFIX + bytes([100, 64, 0, 1])
     assert hist[1].agent_address is None
     assert hist[2].agent_address == bytes.fromhex("20010db8000000000000000000000007")
     rej = {r.line_number: r.reason for r in eventlog.rejects(lines(spark)).collect()}
-    assert rej == {5: "bad_address", 6: "bad_json", 7: "unknown_type"}
+    assert rej == {5: "bad_address", 7: "bad_json", 8: "unknown_type"}
 
 
 def test_sessions(spark):
