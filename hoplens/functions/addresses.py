@@ -105,11 +105,6 @@ def ip_text(c16) -> Column:
     return _ip_text_udf(_col(c16))
 
 
-def is_ipv4_text(text) -> Column:
-    """IPv4 written either dotted or as ::ffff:a.b.c.d (after parsing to 16 bytes)."""
-    return is_v4_mapped(parse_ip(text))
-
-
 def strip_port(remote) -> Column:
     """The host of ``host:port`` or ``[host]:port``; text without a port is taken whole."""
     remote = _col(remote)
@@ -164,22 +159,3 @@ def mask_bits(c16, bits) -> Column:
     keep = (F.lit(256) - F.pow(F.lit(2), F.lit(8) - rem)).cast("int")  # the top ``rem`` bits
     partial = F.when(rem == 0, F.lit("")).otherwise(F.lpad(F.hex(byte.bitwiseAND(keep)), 2, "0"))
     return F.unhex(F.rpad(F.concat(head, partial), 32, "0"))
-
-
-def prefix_network(cidr_text) -> tuple[Column, Column]:
-    """(network as 16 bytes, length over the 128-bit space) for a CIDR text.
-
-    IPv4 prefixes are placed in ::ffff:0:0/96, so a /24 becomes 120 bits and
-    only matches IPv4-mapped addresses.
-    """
-    cidr_text = _col(cidr_text)
-    addr = parse_ip(F.substring_index(cidr_text, "/", 1))
-    length = F.substring_index(cidr_text, "/", -1).try_cast("int")
-    is_v4 = ~F.substring_index(cidr_text, "/", 1).contains(":")
-    bits = F.when(is_v4, length + 96).otherwise(length)
-    return mask_bits(addr, bits), bits
-
-
-def in_prefix(c16, network16, bits) -> Column:
-    """Whether an address lies inside a (network, bits) prefix, native expression."""
-    return mask_bits(c16, bits) == _col(network16)

@@ -107,26 +107,9 @@ def publish_table(df: DataFrame, target: str, cluster_by: Sequence[str] = (),
     return spark.read.parquet(target)
 
 
-def append_rows(df: DataFrame, target: str, check_filter=None, expected_rows: int | None = None) -> int:
-    """Append to a table (creating it if absent) and verify the appended slice's count.
-
-    ``check_filter`` selects the appended slice in the target (for example one
-    snapshot time); the target is never dropped, even when the check fails.
-    """
-    spark = df.sparkSession
-    df.write.mode("append").parquet(target)
-    if check_filter is None:
-        return -1
-    found = spark.read.parquet(target).filter(check_filter).count()
-    if expected_rows is not None and found != expected_rows:
-        raise PublishError(f"{target}: {found} rows for the appended slice, expected {expected_rows}")
-    return found
-
-
 def record_run(spark: SparkSession, history_path: str, operation: str, table_name: str,
                command: str, started: float, error: BaseException | None = None) -> None:
     """Append one row to the run history; a failed append only warns."""
-    row = (F.current_timestamp(),)
     try:
         data = [(operation, table_name, command, "failure" if error else "success",
                  None if error is None else str(error)[:2000], float(time.time() - started),
@@ -134,7 +117,7 @@ def record_run(spark: SparkSession, history_path: str, operation: str, table_nam
         cols = [f.name for f in RUN_HISTORY.fields if f.name != "time"]
         frame = spark.createDataFrame(data, ", ".join(
             f"{f.name} {f.dataType.simpleString()}" for f in RUN_HISTORY.fields if f.name != "time"))
-        frame = frame.select(row[0].alias("time"), *cols)
+        frame = frame.select(F.current_timestamp().alias("time"), *cols)
         frame.write.mode("append").parquet(history_path)
     except Exception as exc:  # the job's own outcome matters more than its log line
         print(f"warning: could not append to run history at {history_path}: {exc}", file=sys.stderr)
