@@ -109,12 +109,18 @@ def upload_pds(lines: DataFrame, target: str, history: str | None = None, strict
     return _logged(spark, history, "upload_pds", target, "upload-pds", body)
 
 
-def compute_fdhs(fies: DataFrame, pds: DataFrame, target: str, history: str | None = None) -> DataFrame:
+def compute_fdhs(fies: DataFrame, pds: DataFrame, target: str, history: str | None = None,
+                 dry_run: bool = False) -> DataFrame:
     """Join FIEs and PDs into a published FDH table, checked by the count law.
 
     Written rows must equal near-reply FIEs minus those without a PD; a pd_id
-    held by two PDs breaks that law and nothing is published.
+    held by two PDs breaks that law and nothing is published. A dry run prints
+    the physical plan and returns the unpublished rows.
     """
+    if dry_run:
+        rows = fdh.fdh_rows(fies, pds)
+        rows.explain("formatted")
+        return rows
     spark = fies.sparkSession
     require_columns(fies, ["pd_id", "capture_time", "near_reply_addr", "far_reply_addr"], "FIE table")
     require_columns(pds, ["pd_id", "agent_id", "ip_version", "destination_addr", "near_ttl"], "PD table")
