@@ -93,10 +93,11 @@ def stream_hourly_captures(spark: SparkSession, rows_folder: str, segments: Data
                            max_files: int | None = None, allowed_lateness_hours: int = 24) -> DataFrame:
     """Captures and near replies per agent and event-time hour over the arriving rows.
 
-    Each micro-batch adds its partial counts per (agent, hour) to the partial
-    table; the result is their sum, so rows that arrive late, even hours
-    after their window, still count and no state grows without bound. Every
-    batch also emits, once, the windows that ended more than
+    Each micro-batch adds its counts per (agent, hour) to the previous
+    version of the totals table and writes the next version
+    (``<target>/totals/batch=<id>``), so rows that arrive late, even hours
+    after their window, still count, and the state is one row per window, not
+    per batch. Every batch also emits, once, the windows that ended more than
     ``allowed_lateness_hours`` before the latest event time seen
     (``<target>/emitted``), for consumers that want final windows only.
     """
@@ -108,7 +109,13 @@ def stream_hourly_captures(spark: SparkSession, rows_folder: str, segments: Data
     def write(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("agent_id", F.window("capture_time", "1 hour").start.alias("window_start")).agg(
             F.count(F.lit(1)).alias("captures"), F.count_if(is_reply("near_reply_addr")).alias("near_replies"))
-        partial.write.mode("overwrite").parquet(f"{target}/partials/batch={batch_id}")
+        previous = _totals_version(spark, target, before=batch_id)
+        if previous is not None:
+            partial = previous.unionByName(partial).groupBy("agent_id", "window_start").agg(
+                F.sum("captures").alias("captures"), F.sum("near_replies").alias("near_replies"))
+        partial.select("agent_id", "window_start", F.col("captures").cast("long"),
+                       F.col("near_replies").cast("long")) \
+            .write.mode("overwrite").parquet(f"{target}/totals/batch={batch_id}")
         _emit_closed(spark, target, batch_id, allowed_lateness_hours)
 
     run_to_end(fies, target, checkpoint, write)
@@ -126,11 +133,31 @@ def _emit_closed(spark: SparkSession, target: str, batch_id: int, lateness_hours
     closed.write.mode("overwrite").parquet(f"{emitted_path}/batch={batch_id}")
 
 
+def _totals_version(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
+    """The latest totals version (below batch ``before`` when given), or None if there is none.
+
+    A replayed batch rewrites its own version from the one before it, which
+    keeps the totals exactly-once.
+    """
+    from hoplens.sinks.tables import path_exists
+    path = f"{target}/totals"
+    if not path_exists(spark, path):
+        return None
+    versions = spark.read.parquet(path)
+    if before is not None:
+        versions = versions.filter(F.col("batch") < before)
+    latest = versions.agg(F.max("batch")).first()[0]
+    if latest is None:
+        return None
+    return versions.filter(F.col("batch") == latest).drop("batch")
+
+
 def hourly_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Per (agent, hour) sums of all partial counts written so far."""
-    partials = read_batches(spark, f"{target}/partials")
-    return partials.groupBy("agent_id", "window_start").agg(
-        F.sum("captures").cast("long").alias("captures"), F.sum("near_replies").cast("long").alias("near_replies"))
+    """Per (agent, hour) counts of everything the stream has read so far."""
+    totals = _totals_version(spark, target)
+    if totals is None:
+        return spark.createDataFrame([], "agent_id string, window_start timestamp, captures long, near_replies long")
+    return totals
 
 
 def closed_windows(spark: SparkSession, target: str, allowed_lateness_hours: int = 24) -> DataFrame:
