@@ -6,8 +6,9 @@ where a NULL near address (a silent near hop) is a handle of its own.
 occurrences (then any far reply, then a hash of its ID) — one grouped
 aggregation. :func:`greedy_cover` runs classic greedy set cover exactly: a
 directive only yields handles of its own destination, so the problem splits
-into independent pieces (connected components of the directive–destination
-graph); each piece is solved in one task and the pieces' picks merge by
+into independent pieces (destinations, or the connected components of the
+directive-handle graph when a directive spans destinations or a destination is
+too large for one task); each piece is solved in one task and the pieces' picks merge by
 (gain desc, ID asc), which is the order the global greedy would pick them in.
 """
 
@@ -86,6 +87,10 @@ def cover_per_agent(cover: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- greedy cover
 
+# A piece with more (directive, handle) pairs than this is split into the
+# components of the directive-handle graph before the greedy runs.
+PIECE_PAIRS = 2_000_000
+
 _PICKS = T.StructType([T.StructField("probing_directive_id", T.LongType()),
                        T.StructField("new_fdhs", T.LongType())])
 
@@ -120,21 +125,27 @@ def greedy_cover(occurrences: DataFrame) -> DataFrame:
     """
     work_dir(occurrences.sparkSession)  # a checkpoint folder must exist
     pairs = occurrences.select("probing_directive_id", *HANDLE).distinct()
+    # A handle as one text key; NULL near addresses stay distinct from any address.
+    handle = F.concat_ws("|", F.coalesce(F.hex("near_address"), F.lit("-")),
+                         F.coalesce(F.hex("destination_address"), F.lit("-")))
     dest_key = F.coalesce(F.hex("destination_address"), F.lit("-"))
     spread = (pairs.select("probing_directive_id", dest_key.alias("d")).distinct()
               .groupBy("probing_directive_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0])
+    pd_comp = None
     if (spread or 0) <= 1:
-        # Every directive yields handles of one destination: the destination is the piece.
+        # Every directive yields handles of one destination: the destination is the piece,
+        # unless one destination alone holds too many (directive, handle) pairs for one task.
         pd_comp = pairs.select("probing_directive_id", dest_key.alias("component")).distinct()
-    else:
+        largest = pairs.groupBy(dest_key.alias("d")).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+        if (largest or 0) > PIECE_PAIRS:
+            pd_comp = None
+    if pd_comp is None:
+        # Finest exact pieces: components of the graph linking directives to the handles they yield.
         edges = pairs.select(F.concat(F.lit("p"), F.col("probing_directive_id").cast("string")).alias("src"),
-                             F.concat(F.lit("d"), dest_key).alias("dst")).distinct()
+                             F.concat(F.lit("h"), handle).alias("dst")).distinct()
         comps = connected_components(edges)
         pd_comp = (comps.filter(F.col("vertex").startswith("p"))
                    .select(F.substring("vertex", 2, 40).cast("long").alias("probing_directive_id"), "component"))
-    # A handle as one text key; NULL near addresses stay distinct from any address.
-    handle = F.concat_ws("|", F.coalesce(F.hex("near_address"), F.lit("-")),
-                         F.coalesce(F.hex("destination_address"), F.lit("-")))
     items = pairs.join(pd_comp, "probing_directive_id").select("component", "probing_directive_id",
                                                                 handle.alias("handle"))
     # Written once (reliably) so numbering the picks does not run the Python step twice.

@@ -90,6 +90,14 @@ def test_greedy_cover_matches_sequential_greedy(spark):
     got = [(r.probing_directive_id, r.new_fdhs) for r in cover.greedy_cover(df).orderBy("round").collect()]
     assert got == want
     assert sum(g for _, g in got) == len(set().union(*sets.values()))
+    # The same answer when pieces are split into directive-handle components.
+    limit = cover.PIECE_PAIRS
+    cover.PIECE_PAIRS = 10
+    try:
+        split = [(r.probing_directive_id, r.new_fdhs) for r in cover.greedy_cover(df).orderBy("round").collect()]
+    finally:
+        cover.PIECE_PAIRS = limit
+    assert split == want
 
 
 def test_cover_is_complete(spark):
