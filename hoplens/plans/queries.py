@@ -410,7 +410,10 @@ def router_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- fleet
 
 def agent_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agent rows flattened from the inventory, with region, addresses and prefixes."""
+    """Agent rows flattened from the inventory, with region, addresses and prefixes; records
+    with an unparsable creation time are reported and left out."""
+    _report("inventory records with a bad creation time",
+            fleet.rejected_instances(landed.vm_instances(spark, data_dir)))
     return inputs.agent_snapshot(spark, data_dir)
 
 
