@@ -76,3 +76,20 @@ def test_fdh_and_hourly_streams_equal_batch(spark, data_root, tmp_dir):
     keys = emitted.select("agent_id", "window_start")
     assert keys.count() == keys.distinct().count() > 0
     assert keys.exceptAll(hourly.select("agent_id", "window_start")).count() == 0
+
+
+def test_connection_state_stream_restarts(spark, data_root, tmp_dir):
+    from hoplens.operators import eventlog
+    d = os.path.join(data_root, "sf0.01")
+    staged_dir, landing = os.path.join(tmp_dir, "staged"), os.path.join(tmp_dir, "landing")
+    os.makedirs(staged_dir)
+    os.makedirs(landing)
+    staged = _land_in_parts(landed.table_path(d, "event_lines"), staged_dir, 3)
+    target, checkpoint = os.path.join(tmp_dir, "state"), os.path.join(tmp_dir, "ck")
+    # Later parts arrive first: the state must still follow event time and log position.
+    _arrive(landing, staged[2:], 1)
+    streams.stream_connection_state(spark, landing, target, checkpoint)
+    _arrive(landing, staged, 3)
+    got = streams.stream_connection_state(spark, landing, target, checkpoint)
+    want = eventlog.latest_state(eventlog.connection_history(landed.event_lines(spark, d)))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
