@@ -45,7 +45,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged outputs.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint directory) when
-    the cluster sets it; otherwise creates a private folder and registers it.
+    the cluster sets it. Only a local session without one gets a private
+    folder; on a cluster the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -57,6 +58,9 @@ def work_dir(spark: SparkSession) -> str:
     if current:
         # The context appends a random child folder; its parent is the shared root.
         return os.path.dirname(current.rstrip("/")).replace("file:", "", 1)
+    if not spark.sparkContext.master.startswith("local"):
+        # Executors on other machines cannot see a folder on this one.
+        raise RuntimeError("set spark.checkpoint.dir to shared storage for checkpoints and staged outputs")
     local = tempfile.mkdtemp(prefix="hoplens-work-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
