@@ -616,3 +616,15 @@ def fdh_route_flaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def directive_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per directive and day, how many distinct near and far hops it revealed."""
     return analytics.directive_yield(inputs.fdhs(spark, data_dir))
+
+
+def agent_outage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agent and day, packed captures by the agent's connection state at capture time
+    (ok, disconnected, before its first event, unknown agent, no directive)."""
+    packed = landed.packed_fies(spark, data_dir)
+    located = legacy.agent_address_asof(packed, inputs.first_event_directives(spark, data_dir),
+                                        inputs.connection_history(spark, data_dir))
+    times = legacy.with_capture_time(packed).select("file_name", "row_index", "capture_time")
+    d = located.join(times, ["file_name", "row_index"])
+    return d.groupBy("agent_id", F.date_trunc("day", "capture_time").alias("day"), "status").agg(
+        F.count(F.lit(1)).alias("captures"))

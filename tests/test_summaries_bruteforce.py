@@ -68,3 +68,12 @@ def test_far_reply_model_beats_the_global_rate_on_held_out_day(spark, sf001):
     err_model = sum(abs(r.predicted_far_rate - r.holdout_far_rate) * r.holdout_captures for r in model) / weight
     err_global = sum(abs(train - r.holdout_far_rate) * r.holdout_captures for r in model) / weight
     assert err_model <= err_global
+
+
+def test_outage_coverage_adds_up(spark, sf001):
+    from collections import Counter as C
+    statuses = C(r.status for r in q.agent_address_asof(spark, sf001).collect())
+    got = C()
+    for r in q.agent_outage_coverage(spark, sf001).collect():
+        got[r.status] += r.captures
+    assert got == statuses
