@@ -628,3 +628,8 @@ def agent_outage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     d = located.join(times, ["file_name", "row_index"])
     return d.groupBy("agent_id", F.date_trunc("day", "capture_time").alias("day"), "status").agg(
         F.count(F.lit(1)).alias("captures"))
+
+
+def fdh_flap_summary_per_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agent, the share of its handles whose far hop switches and the share that flap."""
+    return analytics.flap_summary_per_agent(inputs.fdhs(spark, data_dir))
