@@ -45,6 +45,9 @@ def test_switches_runs_gaps_flaps(spark):
     for r in fdh.capture_gaps(df, 10800).collect():
         gaps.setdefault(tuple(r[:4]), []).append((r.gap_start, r.gap_end, r.gap_seconds))
     flaps = {tuple(r[:4]): r.flaps for r in analytics.route_flaps(df, 21600).collect()}
+    summary = analytics.flap_summary_per_agent(df, 21600).collect()
+    assert [(r.agent_id, r.fdhs, r.switching_fdhs, r.flapping_fdhs) for r in summary] == [
+        ("a", len(handles), sum(1 for r in sw.values() if r.switches > 0), len(flaps))]
     for key, seq in handles.items():
         fars = [r[7] for r in seq]
         switches = sum(1 for a, b in zip(fars, fars[1:]) if a != b)
