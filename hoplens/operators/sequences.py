@@ -42,12 +42,12 @@ def with_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Colum
     sort_cols = [o.desc() for o in order_cols] if reverse else list(order_cols)
     part = [*keys, BUCKET]
     w = Window.partitionBy(*part).orderBy(*sort_cols)
-    whole = Window.partitionBy(*part)
+    # One ordered window gives the row number, the lags and whether a row is its bucket's last.
     d = (d.withColumn("_seq_rn", F.row_number().over(w))
-         .withColumn("_seq_n", F.count(F.lit(1)).over(whole)))
+         .withColumn("_seq_last_row", F.lead(F.lit(1)).over(w).isNull()))
     for c in carry:
         d = d.withColumn(f"_seq_lag_{c}", F.lag(c).over(w))
-    last = d.filter(F.col("_seq_rn") == F.col("_seq_n")).select(
+    last = d.filter(F.col("_seq_last_row")).select(
         *part, F.struct(*[F.col(c).alias(c) for c in carry]).alias("_seq_last"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
     last = last.select(*part, F.lag("_seq_last").over(wb).alias("_seq_prev_last"),
@@ -58,7 +58,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Colum
         d = d.withColumn(f"{prefix}{c}", F.when(first, F.col("_seq_prev_last")[c])
                          .otherwise(F.col(f"_seq_lag_{c}")))
     d = d.withColumn("has_prev", F.when(first, F.col("_seq_has_prev_bucket")).otherwise(F.lit(True)))
-    d = d.drop("_seq_rn", "_seq_n", "_seq_prev_last", "_seq_has_prev_bucket", *[f"_seq_lag_{c}" for c in carry])
+    d = d.drop("_seq_rn", "_seq_last_row", "_seq_prev_last", "_seq_has_prev_bucket", *[f"_seq_lag_{c}" for c in carry])
     return d if keep_bucket else d.drop(BUCKET)
 
 
@@ -72,14 +72,14 @@ def running_count(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Colum
     keys = list(keys)
     d = df if bucket is None else df.withColumn(BUCKET, bucket)
     part = [*keys, BUCKET]
-    w = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*part)
+    ordered = Window.partitionBy(*part).orderBy(*order_cols)
+    w = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = (d.withColumn("_rc_local", F.sum(F.col(flag).cast("long")).over(w))
-         .withColumn("_rc_n", F.sum(F.col(flag).cast("long")).over(whole))
-         .withColumn("_rc_rn", F.row_number().over(Window.partitionBy(*part).orderBy(*order_cols))))
-    per_bucket = d.filter(F.col("_rc_rn") == 1).select(*part, "_rc_n")
+         .withColumn("_rc_last", F.lead(F.lit(1)).over(ordered).isNull()))
+    # The last row's running count is the bucket's total.
+    per_bucket = d.filter(F.col("_rc_last")).select(*part, F.col("_rc_local").alias("_rc_n"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(*part, F.coalesce(F.sum("_rc_n").over(wb), F.lit(0)).alias("_rc_before"))
     d = d.join(per_bucket, part, "inner")
     return (d.withColumn(name, (F.col("_rc_before") + F.col("_rc_local")).cast("long"))
-            .drop(BUCKET, "_rc_local", "_rc_n", "_rc_rn", "_rc_before"))
+            .drop(BUCKET, "_rc_local", "_rc_last", "_rc_before"))
