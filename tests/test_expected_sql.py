@@ -31,20 +31,26 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in LANDED_TABLES:
-        path = table_path(sf001, name)
+        path = table_path(folder, name)
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    yield con
-    con.close()
+    return con
 
 
 @pytest.mark.parametrize("name", sorted(expected_sql.ORACLE_SQL))
-def test_query_equals_sql(spark, sf001, duck, name):
-    got = getattr(q, name)(spark, sf001)
-    want = duck.execute(expected_sql.ORACLE_SQL[name]).fetchall()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_query_equals_sql(spark, data_root, folder, name):
+    d = os.path.join(data_root, folder)
+    if not os.path.isdir(d):
+        pytest.skip(f"no {folder} tables beside the scale folders")
+    con = _duck(d)
+    try:
+        want = con.execute(expected_sql.ORACLE_SQL[name]).fetchall()
+    finally:
+        con.close()
+    got = getattr(q, name)(spark, d)
     assert _rows(got.collect()) == _rows(want)
