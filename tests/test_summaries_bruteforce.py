@@ -1,15 +1,27 @@
 """Aggregates recomputed in plain Python from the rows they summarize, and a held-out model check."""
 
+import os
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
 from hoplens.operators import cover, fleet
 from hoplens.operators import handles as fdh
 from hoplens.plans import inputs
 from hoplens.plans import queries as q
 
 
-def test_fleet_health_and_rollout(spark, sf001):
+def _folder(data_root, folder):
+    d = os.path.join(data_root, folder)
+    if not os.path.isdir(d):
+        pytest.skip(f"no {folder} tables beside the scale folders")
+    return d
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fleet_health_and_rollout(spark, data_root, folder):
+    sf001 = _folder(data_root, folder)
     runtime = inputs.agent_runtime(spark, sf001).collect()
     want = defaultdict(lambda: [0, 0, 0, 0])
     for r in runtime:
@@ -50,7 +62,9 @@ def test_cover_summary(spark, sf001):
     assert {r.agent_id: r.selected_pds for r in cover.cover_per_agent(spark.createDataFrame(chosen)).collect()} == per_agent
 
 
-def test_handle_summaries(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_handle_summaries(spark, data_root, folder):
+    sf001 = _folder(data_root, folder)
     rows = inputs.fdhs(spark, sf001).collect()
     s = fdh.summarize_fdhs(spark.createDataFrame(rows)).first()
     handles = {(r.agent_id, r.ip_version, bytes(r.near_addr), bytes(r.destination_addr)) for r in rows}
