@@ -91,3 +91,21 @@ def test_outage_coverage_adds_up(spark, sf001):
     for r in q.agent_outage_coverage(spark, sf001).collect():
         got[r.status] += r.captures
     assert got == statuses
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_greedy_cover_on_the_tables(spark, data_root, folder):
+    d = _folder(data_root, folder)
+    sets = {}
+    for r in q.handle_occurrences(spark, d).collect():
+        sets.setdefault(r.probing_directive_id, set()).add((r.near_address, r.destination_address))
+    covered, want = set(), []
+    remaining = dict(sets)
+    while True:
+        best = max(remaining, key=lambda p: (len(remaining[p] - covered), -p), default=None)
+        if best is None or not remaining[best] - covered:
+            break
+        want.append((best, len(remaining[best] - covered)))
+        covered |= remaining.pop(best)
+    got = [(r.probing_directive_id, r.new_fdhs) for r in q.greedy_probe_cover(spark, d).orderBy("round").collect()]
+    assert got == want
