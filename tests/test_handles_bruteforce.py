@@ -69,3 +69,23 @@ def test_switches_runs_gaps_flaps(spark):
                          and fars[i] == fars[i - 2] != fars[i - 1]
                          and (seq[i][4] - seq[i - 2][4]).total_seconds() <= 21600)
         assert flaps.get(key, 0) == want_flaps
+
+
+def test_switches_and_gaps_on_the_tables(spark, data_root):
+    import os
+
+    from hoplens.plans import inputs
+    d = os.path.join(data_root, "sf0.01")
+    df = inputs.fdhs(spark, d)
+    rows = [tuple(r) for r in df.collect()]
+    rows = [(a, b, bytes(c), bytes(e), t, p, n, None if f is None else bytes(f)) for a, b, c, e, t, p, n, f in rows]
+    handles = _ordered(rows)
+    sw = {(r[0], r[1], bytes(r[2]), bytes(r[3])): (r.rows, r.switches) for r in fdh.far_switches(df).collect()}
+    gaps = {}
+    for r in fdh.capture_gaps(df, 10800).collect():
+        gaps[(r[0], r[1], bytes(r[2]), bytes(r[3]))] = gaps.get((r[0], r[1], bytes(r[2]), bytes(r[3])), 0) + 1
+    for key, seq in handles.items():
+        fars = [r[7] for r in seq]
+        assert sw[key] == (len(seq), sum(1 for a, b in zip(fars, fars[1:]) if a != b))
+        times = sorted({r[4] for r in seq})
+        assert gaps.get(key, 0) == sum(1 for a, b in zip(times, times[1:]) if (b - a).total_seconds() > 10800)
