@@ -38,15 +38,21 @@ def _logged(spark, history, operation, table, command, body):
 
 def upload_fies(segments: DataFrame, rows: DataFrame, target: str, history: str | None = None,
                 strict: bool = False, start=None, end=None, ids=None, percent: float = 0,
-                seed=0, offset: int = 0, limit: int = -1) -> DataFrame:
+                seed=0, offset: int = 0, limit: int = -1, dry_run: bool = False) -> DataFrame:
     """Decode capture rows of good segments into a published FIE table.
 
     Files with a bad footer are reported on stderr and left out (``strict``
     raises instead). The write is create-only, clustered by (pd_id,
-    capture_time), and its count must equal the selected rows.
+    capture_time), and its count must equal the selected rows. A dry run
+    prints the physical plan and returns the unpublished rows.
     """
     spark = rows.sparkSession
     require_columns(rows, FIE_ROW_COLUMNS, "capture rows")
+    if dry_run:
+        located = cap.time_window(cap.rows_in_good_segments(segments, rows), start, end)
+        fies = cap.decode_rows(located)
+        fies.explain("formatted")
+        return fies
 
     def body():
         manifest = cap.segment_manifest(segments)
