@@ -89,8 +89,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shingles, bounds = _shingles(batch.column("text"))
         sets = [np.unique(shingles[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("same"), batch.column("hubs"), pa.array(sets, pa.binary())],
-                                         ["same", "hubs", "shingles"])
+        rest = [name for name in batch.schema.names if name != "text"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, rest), pa.array(sets, pa.binary())], [*rest, "shingles"])
 
 
 def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -147,11 +147,13 @@ def _links(documents: DataFrame, signed: DataFrame, similar: float) -> DataFrame
     hubs = entries.groupBy("node").agg(F.min("same").alias("hub"), F.count("*").alias("texts")).filter("texts > 1")
     meetings = entries.join(hubs, "node").select("same", "hub").distinct().checkpoint()
     blocks = meetings.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = meetings.groupBy("same").agg(F.collect_set("hub").alias("hubs"))
+    # The number of blocks comes along with the hub, so that the large rows below meet no single hub in a join.
+    members = meetings.join(blocks, "hub").groupBy("same").agg(F.collect_set("hub").alias("hubs"), F.collect_set(F.struct("hub", "blocks")).alias("dealt"))
     texts = documents.select("same", "text").dropDuplicates(["same"]).join(members, "same")
-    sets = texts.select("same", "hubs", "text").mapInArrow(_sets, "same long, hubs array<long>, shingles binary")
+    sets = texts.select("same", "hubs", "dealt", "text").mapInArrow(
+        _sets, "same long, hubs array<long>, dealt array<struct<hub: long, blocks: int>>, shingles binary")
     own = F.pmod(F.xxhash64("same"), F.col("blocks")).cast("int")
-    dealt = (sets.select("*", F.explode("hubs").alias("hub")).join(blocks, "hub").withColumn("block", own)
+    dealt = (sets.select("same", "hubs", "shingles", F.inline("dealt")).withColumn("block", own)
              .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("same", "hubs", "shingles", "block", "hub", F.least("block", "other").alias("left"),
                      F.greatest("block", "other").alias("right")))
