@@ -13,34 +13,37 @@ from hoplens.functions.addresses import is_reply
 from hoplens.operators.handles import far_switches
 from hoplens.operators.sequences import hour_bucket, with_previous
 from hoplens.schemas import FDH_KEY
+from hoplens.session import work_dir
 
 
 def _rate(far, n, prior_far, prior_n):
     return (far + prior_far) / (n + prior_n)
 
 
-def far_reply_model(fies: DataFrame, pds: DataFrame, holdout_start, threshold: float = 0.2) -> DataFrame:
+def far_reply_model(fies: DataFrame, pds: DataFrame, holdout_days: int = 1, threshold: float = 0.2) -> DataFrame:
     """Predict, per directive, the chance that a capture gets a far reply.
 
-    Captures before ``holdout_start`` train an empirical-Bayes (beta-binomial)
+    Captures before the last ``holdout_days`` UTC days train an empirical-Bayes (beta-binomial)
     rate: each directive's own far-reply rate is shrunk toward the rate of its
     (agent, protocol, near_ttl) group, and each group's toward the overall
     rate. The shrinkage strength is estimated from the data (method of
     moments): if directives differ no more than sampling noise explains,
     predictions fall back to the group and overall rates. Directives with a
     predicted chance below ``threshold`` are marked to reschedule. Captures
-    from ``holdout_start`` on are held out and reported next to the prediction.
+    from then on are held out and reported next to the prediction.
     """
     d = fies.join(pds.select("pd_id", "agent_id", "protocol", "near_ttl"), "pd_id", "inner")
     d = d.withColumn("_far", is_reply("far_reply_addr").cast("long"))
-    d = d.withColumn("_train", F.col("capture_time") < F.lit(holdout_start))
+    start = fies.agg((F.date_trunc("day", F.max("capture_time")) - F.make_dt_interval(F.lit(holdout_days - 1))).alias("start"))
+    d = d.crossJoin(F.broadcast(start)).withColumn("_train", F.col("capture_time") < F.col("start"))
     per_pd = d.groupBy("pd_id", "agent_id", "protocol", "near_ttl").agg(
         F.sum(F.col("_train").cast("long")).alias("train_captures"),
         F.sum(F.when(F.col("_train"), F.col("_far")).otherwise(0)).alias("train_far"),
         F.sum((~F.col("_train")).cast("long")).alias("holdout_captures"),
         F.sum(F.when(~F.col("_train"), F.col("_far")).otherwise(0)).alias("holdout_far"))
     # One row per directive, read by three small estimates and the final join.
-    per_pd = per_pd.persist()
+    work_dir(fies.sparkSession)
+    per_pd = per_pd.checkpoint()
     trained = per_pd.filter(F.col("train_captures") > 0)
     overall = trained.agg((F.sum("train_far") / F.sum("train_captures")).alias("p")).first().p or 0.0
     k_pd = _prior_strength(trained, overall)
@@ -114,8 +117,11 @@ def route_flaps(fdhs: DataFrame, within_seconds: int = 21600) -> DataFrame:
     change, so it is counted apart from switches.
     """
     order = [F.col("capture_time"), F.col("pd_id"), F.col("far_addr")]
-    one = with_previous(fdhs, FDH_KEY, order, ["far_addr", "capture_time"], hour_bucket("capture_time"))
-    two = with_previous(one, FDH_KEY, order, ["prev_far_addr", "prev_capture_time"], hour_bucket("capture_time"),
+    one = with_previous(fdhs, FDH_KEY, order, ["far_addr", "capture_time", "pd_id"], hour_bucket("capture_time"))
+    # Among equal rows, the one that follows another row comes first; the rest follow one like themselves.
+    repeated = (F.col("has_prev") & (F.col("prev_capture_time") == F.col("capture_time")) & (F.col("prev_pd_id") == F.col("pd_id"))
+                & F.col("prev_far_addr").eqNullSafe(F.col("far_addr")))
+    two = with_previous(one, FDH_KEY, [*order, repeated.asc()], ["prev_far_addr", "prev_capture_time"], hour_bucket("capture_time"),
                         prefix="back_")
     a, b, c = F.col("back_prev_far_addr"), F.col("prev_far_addr"), F.col("far_addr")
     flap = (a.isNotNull() & b.isNotNull() & c.isNotNull() & (a == c) & (a != b)

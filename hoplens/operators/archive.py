@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplens.operators.captures import good_segments
-from hoplens.operators.joins import checked_broadcast
 from hoplens.operators.sequences import with_previous
 
 MERGED_FORMAT = "2m"
 ARCHIVE_ORDER = ["collector", "interval_start", "row_index"]
 
+#: Rows of a capture file that are sorted and checked together.
+ROW_BLOCK = 1_000_000
+
 
 def segment_layout(segments: DataFrame) -> DataFrame:
     """Each good segment against the previous one of its collector: overlap, gap or ok.
@@ -48,7 +50,7 @@ def merged_rows(segments: DataFrame, rows: DataFrame) -> DataFrame:
     addresses are copied byte for byte.
     """
     manifest = good_segments(segments).join(refused_collectors(segments), "collector", "left_anti")
-    d = rows.join(checked_broadcast(manifest), "file_name", "inner")
+    d = rows.join(manifest, "file_name", "inner")
     capture = F.unix_seconds("interval_start") + F.col("capture_second")
     build = capture - F.col("fie_transit_s")
     return d.select(
@@ -59,12 +61,19 @@ def merged_rows(segments: DataFrame, rows: DataFrame) -> DataFrame:
         "near_reply_addr", "far_reply_addr")
 
 
-def archive_metadata(merged: DataFrame) -> DataFrame:
-    """Per collector: format, rows, files and interval bounds, the archive's own metadata."""
-    return merged.groupBy("collector").agg(
-        F.lit(MERGED_FORMAT).alias("format"), F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("interval_start").alias("files"),
-        F.min("interval_start").alias("first_interval_start"), F.max("interval_start").alias("last_interval_start"))
+def archive_metadata(segments: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per collector, what its archive must hold by its capture files: format, rows, files and interval bounds in UTC."""
+    manifest = good_segments(segments).join(refused_collectors(segments), "collector", "left_anti")
+    counts = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
+
+    def instant(seconds):
+        return F.date_format(F.timestamp_seconds(seconds), "yyyy-MM-dd'T'HH:mm:ssXXX")
+
+    start = F.unix_seconds("interval_start")
+    return manifest.join(counts, "file_name").groupBy("collector").agg(
+        F.lit(MERGED_FORMAT).alias("format"), F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"),
+        instant(F.min(start)).alias("first_interval_start"), instant(F.max(start)).alias("last_interval_start"),
+        instant(F.max(start + F.col("interval_seconds"))).alias("interval_end"))
 
 
 def verify_archive(merged: DataFrame, segments: DataFrame, rows: DataFrame) -> DataFrame:
@@ -72,7 +81,7 @@ def verify_archive(merged: DataFrame, segments: DataFrame, rows: DataFrame) -> D
 
     A row's segment is (capture_time - origin) div L, where all the
     collector's good segments share the length L and align to the first
-    start (the origin); collectors that break this are not verified.
+    start (the origin). A collector that breaks this is an error.
     """
     good = good_segments(segments)
     shape = good.groupBy("collector").agg(F.min("interval_start").alias("origin"),
@@ -85,15 +94,16 @@ def _verify(merged, good, shape, rows):
     misaligned = (good.join(shape, "collector")
                   .withColumn("_bad", F.pmod(F.unix_seconds("interval_start") - F.unix_seconds("origin"), F.col("L")) != 0)
                   .groupBy("collector").agg(F.max(F.col("_bad").cast("int")).alias("_bad")))
-    ok_shape = (shape.join(misaligned, "collector")
-                .filter((F.col("L") == F.col("_lmax")) & (F.col("_bad") == 0))
-                .select("collector", "origin", "L"))
-    merged_collectors = merged.select("collector").distinct()
-    ok_shape = ok_shape.join(merged_collectors, "collector", "left_semi")
+    shape = shape.join(misaligned, "collector").join(merged.select("collector").distinct(), "collector", "left_semi")
+    uneven = shape.filter((F.col("L") != F.col("_lmax")) | (F.col("_bad") != 0)).select("collector").collect()
+    if uneven:
+        raise ValueError(f"segments of unequal length or off the grid: {sorted(r.collector for r in uneven)}")
+    ok_shape = shape.select("collector", "origin", "L")
     seg_of = ((F.col("capture_time") - F.unix_seconds("origin")) / F.col("L"))
     a = merged.join(F.broadcast(ok_shape), "collector").withColumn("segment", F.floor(seg_of).cast("long"))
     prev = with_previous(a, ["collector"], [F.col("interval_start"), F.col("row_index")],
-                         ["segment", "pd_id", "capture_time"], F.unix_seconds("interval_start"))
+                         ["segment", "pd_id", "capture_time"],
+                         F.unix_seconds("interval_start") * 1_000_000 + F.floor(F.col("row_index") / ROW_BLOCK))
     backward = F.col("has_prev") & (F.col("segment") < F.col("prev_segment"))
     same = F.col("has_prev") & (F.col("segment") == F.col("prev_segment"))
     lower = ((F.col("pd_id") < F.col("prev_pd_id"))

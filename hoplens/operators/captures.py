@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from hoplens.functions.addresses import family, to16
 from hoplens.functions.hashing import SAMPLE_BUCKETS, in_sample, keyed_hash, sample_threshold
 from hoplens.functions.times import ceil_second, minus_seconds, parse_rfc3339, plus_seconds
-from hoplens.operators.joins import checked_broadcast
 
 GOOD = "ok"
 CAPTURE_FORMAT = "2a"
@@ -54,7 +53,7 @@ def capture_manifest(segments: DataFrame, rows: DataFrame) -> DataFrame:
 def rows_in_good_segments(segments: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows of good segments with ``interval_start``, ``interval_seconds``, ``collector``
     and ``capture_time`` attached. Rows of bad or unknown files are left out."""
-    manifest = checked_broadcast(good_segments(segments))
+    manifest = good_segments(segments)
     return (rows.join(manifest, "file_name", "inner")
             .withColumn("capture_time", plus_seconds("interval_start", "capture_second")))
 
@@ -128,7 +127,7 @@ def parse_id_list(inline: Iterable[int] | None = None, list_text: str | None = N
         raise ValueError("the directive ID list is empty")
     bad = [i for i in ids if i < 0 or i >= 2 ** 32]
     if bad:
-        raise ValueError(f"directive IDs out of the 32-bit range: {sorted(bad)[:5]}")
+        raise ValueError(f"directive IDs out of the 32-bit range: {sorted(bad)}")
     return sorted(ids)
 
 
@@ -142,7 +141,7 @@ def keep_directives(df: DataFrame, ids: list[int], id_col: str = "pd_id") -> Dat
 def sample_directives(df: DataFrame, percent: float, seed=0, id_col: str = "pd_id",
                       ids: list[int] | None = None) -> DataFrame:
     """All rows of a deterministic ``percent`` of directives; 0 and 100 mean everything."""
-    if ids:
+    if ids is not None and percent:
         raise ValueError("a sample percentage cannot be combined with an ID list")
     if percent < 0 or percent > 100:
         raise ValueError(f"sample percentage out of range: {percent}")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplens.functions.addresses import is_v4_mapped, parse_ip
+from hoplens.functions.json_lines import is_one_value
 from hoplens.operators.ordinals import block_of, with_ordinal
 from hoplens.schemas import DIRECTIVE_JSON
 
@@ -50,7 +51,7 @@ def classify(parsed: DataFrame) -> DataFrame:
     protocol = F.coalesce(j["protocol"], F.lit(0))
     header = j["next_header"]
     dest16 = F.when(j["destination_address"].isNotNull(), parse_ip(j["destination_address"]))
-    reason = (F.when(j.isNull() | j["_corrupt_record"].isNotNull() | ~_ranges_ok(j), "bad_json")
+    reason = (F.when(j.isNull() | j["_corrupt_record"].isNotNull() | ~is_one_value(F.col("line")) | ~_ranges_ok(j), "bad_json")
               .when(j["agent_id"].isNull() | (j["agent_id"] == ""), "empty_agent")
               .when(F.col("dest16").isNull(), "bad_address")
               .when(~protocol.isin(ICMP, UDP, ICMPV6), "bad_protocol")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoplens.functions.addresses import is_v4_mapped, parse_ip, strip_port
+from hoplens.functions.json_lines import is_one_value
 from hoplens.functions.times import parse_rfc3339, seconds_between
 from hoplens.schemas import EVENT_DIRECTIVE, EVENT_TYPES, STATUS_COUNTERS, STATUS_RATES, struct
 from hoplens.operators.sequences import with_previous
@@ -44,7 +45,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     d = lines.select("file_name", "line_number", "line", env.alias("env"), conn.alias("conn"))
     kind = d["env"]["type"]
     addr = F.when(kind == CONNECTED, parse_ip(strip_port(d["conn"]["remote_address"])))
-    reason = (F.when(~_is_object(d["env"]), "bad_json")
+    reason = (F.when(~_is_object(d["env"]) | ~is_one_value(d["line"]), "bad_json")
               .when(~kind.isin(*EVENT_TYPES) | kind.isNull(), "unknown_type")
               .when((kind == CONNECTED) & addr.isNull(), "bad_address"))
     return d.select("file_name", "line_number", kind.alias("type"), reason.alias("reason"))

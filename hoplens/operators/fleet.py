@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from hoplens.functions.addresses import canonical_cidr, cidr_from_parts, parse_ip
 from hoplens.functions.times import parse_rfc3339
-from hoplens.operators.joins import checked_broadcast
 from hoplens.operators.sequences import with_previous
 
 EXCLUDED_VMS = ("vp-controller", "vp-bastion-1")  # fleet VMs that are not probing agents
@@ -47,10 +46,10 @@ def flatten_instances(instances: DataFrame, exclude=EXCLUDED_VMS) -> DataFrame:
 def agent_snapshot(instances: DataFrame, subnets: DataFrame, exclude=EXCLUDED_VMS) -> DataFrame:
     """One agent row per inventory record with a valid creation time."""
     flat = flatten_instances(instances, exclude).filter(F.col("vm_created_time").isNotNull())
-    subs = checked_broadcast(subnets.select(
+    subs = subnets.select(
         F.col("selfLink").alias("_subnet_link"),
         canonical_cidr("ipCidrRange").alias("internal_ipv4_prefix"),
-        canonical_cidr(F.coalesce("externalIpv6Prefix", "internalIpv6Prefix")).alias("subnet_ipv6_prefix")))
+        canonical_cidr(F.coalesce("externalIpv6Prefix", "internalIpv6Prefix")).alias("subnet_ipv6_prefix"))
     joined = flat.join(subs, "_subnet_link", "left")
     v6 = F.col("_v6ac")
     return joined.select(

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplens.functions.addresses import is_all_zero, is_reply
-from hoplens.operators.joins import checked_broadcast
 from hoplens.operators.sequences import hour_bucket, running_count, with_previous
 from hoplens.schemas import FDH_KEY
 
@@ -23,8 +22,8 @@ FDH_CLUSTER = ["agent_id", "ip_version", "near_addr", "destination_addr", "captu
 
 
 def pd_side(pds: DataFrame, cols=("agent_id", "ip_version", "destination_addr", "near_ttl")) -> DataFrame:
-    """The directive columns a join needs, broadcast when the table is small enough."""
-    return checked_broadcast(pds.select("pd_id", *cols))
+    """The directive columns that a join needs."""
+    return pds.select("pd_id", *cols)
 
 
 def near_reply_fies(fies: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def fdh_rows(fies: DataFrame, pds: DataFrame) -> DataFrame:
 
 def audit_sources(fies: DataFrame, pds: DataFrame) -> DataFrame:
     """near_reply_fies, without_pd and expected_fdhs; a PD listed twice counts once."""
-    ids = checked_broadcast(pds.select("pd_id").distinct().withColumn("_has_pd", F.lit(True)))
+    ids = pds.select("pd_id").distinct().withColumn("_has_pd", F.lit(True))
     joined = near_reply_fies(fies).select("pd_id").join(ids, "pd_id", "left")
     return (joined.agg(F.count(F.lit(1)).alias("near_reply_fies"),
                        F.count_if(F.col("_has_pd").isNull()).alias("without_pd"))
@@ -50,7 +49,7 @@ def audit_sources(fies: DataFrame, pds: DataFrame) -> DataFrame:
 
 def orphan_fies(fies: DataFrame, pds: DataFrame) -> DataFrame:
     """Directive IDs answered by near-reply FIEs that no valid PD defines."""
-    ids = checked_broadcast(pds.select("pd_id").distinct())
+    ids = pds.select("pd_id").distinct()
     return (near_reply_fies(fies).join(ids, "pd_id", "left_anti").groupBy("pd_id")
             .agg(F.count(F.lit(1)).alias("fies"), F.min("capture_time").alias("first_capture"),
                  F.max("capture_time").alias("last_capture")))
@@ -120,7 +119,8 @@ def far_runs(fdhs: DataFrame) -> DataFrame:
     """Per FDH, maximal runs of one unchanged far hop (two NULLs are equal)."""
     prev = with_previous(fdhs, FDH_KEY, _fdh_order(), ["far_addr"], hour_bucket("capture_time"), keep_bucket=True)
     starts = prev.withColumn("_run_start", ~F.col("has_prev") | ~F.col("far_addr").eqNullSafe(F.col("prev_far_addr")))
-    numbered = running_count(starts, FDH_KEY, _fdh_order(), "_run_start", None, "_runs")
+    # Among equal rows the start comes first, whichever of them the first window put there.
+    numbered = running_count(starts, FDH_KEY, [*_fdh_order(), F.col("_run_start").desc()], "_run_start", None, "_runs")
     return (numbered.groupBy(*FDH_KEY, (F.col("_runs") - 1).alias("run_index"))
             .agg(F.first("far_addr", ignorenulls=True).alias("far_addr"),
                  F.min("capture_time").alias("run_start"), F.max("capture_time").alias("run_end"),
