@@ -10,13 +10,15 @@ from __future__ import annotations
 import sys
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplens.operators import captures as cap
 from hoplens.operators import directives as dirs
 from hoplens.operators import handles as fdh
+from hoplens.session import new_run_dir
 from hoplens.sinks.tables import PublishError, publish_table, record_run, require_columns
+from hoplens.sources import files
 
 FIE_ROW_COLUMNS = ["file_name", "row_index", "pd_id", "capture_second", "near_reply_addr",
                    "far_reply_addr", "near_reply_age_s", "far_reply_age_s", "fie_transit_s"]
@@ -48,9 +50,19 @@ def upload_fies(segments: DataFrame, rows: DataFrame, target: str, history: str
     """
     spark = rows.sparkSession
     require_columns(rows, FIE_ROW_COLUMNS, "capture rows")
-    if dry_run:
+
+    def selected() -> DataFrame:
         located = cap.time_window(cap.rows_in_good_segments(segments, rows), start, end)
-        fies = cap.decode_rows(located)
+        located = cap.sample_directives(located, percent, seed, ids=ids)
+        if ids is not None:
+            located = cap.keep_directives(located, cap.parse_id_list(ids))
+        if offset or limit >= 0:
+            from hoplens.operators.slicing import slice_rows
+            located = slice_rows(located, offset, limit)
+        return cap.decode_rows(located)
+
+    if dry_run:
+        fies = selected()
         fies.explain("formatted")
         return fies
 
@@ -59,27 +71,23 @@ def upload_fies(segments: DataFrame, rows: DataFrame, target: str, history: str
         bad = manifest.filter(F.col("status") != cap.GOOD).select("file_name", "status").collect()
         if bad:
             if strict:
-                raise PublishError(f"capture files with a bad footer: {[tuple(b) for b in bad[:10]]}")
+                raise PublishError(f"capture files with a bad footer: {[tuple(b) for b in bad]}")
             for b in bad:
                 print(f"skipping {b.file_name}: {b.status}", file=sys.stderr)
         if manifest.filter(F.col("status") == cap.GOOD).limit(1).count() == 0:
             raise PublishError("no capture file with a good footer")
-        located = cap.rows_in_good_segments(segments, rows)
-        located = cap.time_window(located, start, end)
-        if ids:
-            located = cap.keep_directives(located, ids)
-        located = cap.sample_directives(located, percent, seed, ids=None)
-        if offset or limit >= 0:
-            from hoplens.operators.slicing import slice_rows
-            located = slice_rows(located, offset, limit)
-        fies = cap.decode_rows(located)
         # The selected rows are counted while they are written (one pass), then checked
         # against the rows the published files hold.
-        return publish_table(fies, target, cluster_by=["pd_id", "capture_time"], count_while_writing=True)
+        return publish_table(selected(), target, cluster_by=["pd_id", "capture_time"], count_while_writing=True)
 
     return _logged(spark, history, "upload_fies", target, "upload-fies", body)
 
 
+def upload_capture_files(spark: SparkSession, folder: str, target: str, **options) -> DataFrame:
+    """:func:`upload_fies` for a folder of capture files as collectors write them."""
+    return upload_fies(files.capture_manifest(spark, folder), files.capture_rows(spark, folder), target, **options)
+
+
 def upload_pds(lines: DataFrame, target: str, history: str | None = None, strict: bool = False) -> DataFrame:
     """Load directive lines into a published PD table ordered by pd_id.
 
@@ -139,9 +147,10 @@ def compute_fdhs(fies: DataFrame, pds: DataFrame, target: str, history: str | No
         audit = fdh.audit_sources(fies, pds).first()
         if audit.without_pd:
             print(f"{audit.without_pd} FIEs with a near reply have no PD", file=sys.stderr)
-        dup = fdh.duplicated_pd_ids(pds).limit(5).collect()
-        if dup:
-            raise PublishError(f"pd_id held by more than one PD: {[r.pd_id for r in dup]}")
+        duplicated = fdh.duplicated_pd_ids(pds)
+        if duplicated.limit(1).count():
+            duplicated.write.parquet(f"{target.rstrip('/')}_duplicates")
+            raise PublishError(f"IDs held by more than one PD are listed in {target.rstrip('/')}_duplicates")
         if audit.expected_fdhs == 0:
             raise PublishError("the handle join would be empty")
         rows = fdh.fdh_rows(fies, pds)
@@ -167,9 +176,11 @@ def upload_agents(instances: DataFrame, subnets: DataFrame, reports: DataFrame,
     spark = instances.sparkSession
 
     def body():
-        rejected = fleet.rejected_instances(instances).count()
+        where = new_run_dir(spark, "rejects")
+        fleet.rejected_instances(instances).write.parquet(where)
+        rejected = spark.read.parquet(where).count()
         if rejected:
-            print(f"{rejected} inventory records rejected for a bad creation time", file=sys.stderr)
+            print(f"{rejected} inventory records rejected for a bad creation time: {where}", file=sys.stderr)
         snapshot = fleet.agent_snapshot(instances, subnets)
         table = snapshot.join(fleet.agent_runtime(snapshot, reports), ["snapshot_time", "agent_id"], "inner")
         table = table.persist()

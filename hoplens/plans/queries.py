@@ -7,6 +7,8 @@ Jobs that publish tables write them below the session's work folder
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from hoplens.operators import handles as fdh
 from hoplens.plans import inputs, jobs
 from hoplens.session import new_run_dir, work_dir
 from hoplens.sinks import archive as archive_sink
-from hoplens.sinks.tables import JSON_TIME, export_dataset, publish_table
+from hoplens.sinks.tables import JSON_TIME, export_dataset, is_folder, publish_table
 from hoplens.streaming import jobs as streams
 from hoplens.sources import landed
 
@@ -246,14 +248,13 @@ def event_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return eventlog.rejects(landed.event_lines(spark, data_dir))
 
 
-def _report(what: str, df: DataFrame, limit: int = 10) -> None:
-    """Print how many lines were rejected and a few of them (the full list stays a DataFrame)."""
-    import sys
-    n = df.count()
-    if n:
-        print(f"{n} {what}", file=sys.stderr)
-        for r in df.limit(limit).collect():
-            print(f"  {tuple(r)}", file=sys.stderr)
+def _report(what: str, df: DataFrame) -> None:
+    """Keep the full list of rejected records as a table, and print where it is."""
+    where = new_run_dir(df.sparkSession, "rejects")
+    df.write.parquet(where)
+    count = df.sparkSession.read.parquet(where).count()
+    if count:
+        print(f"{count} {what}: {where}", file=sys.stderr)
 
 
 def connection_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,12 +340,12 @@ def _full_fies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconstruct_full_fies(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Full FIEs with a status per row; written as JSON lines in sequence order."""
-    full = _full_fies(spark, data_dir)
+    out = new_run_dir(spark, "full_fies")
+    full = _full_fies(spark, data_dir).checkpoint()  # built once for the check, the export and the result
     if strict:
         bad = full.filter(F.col("status") != "ok").orderBy("sequence_number").limit(1).collect()
         if bad:
             raise ValueError(f"packed capture {bad[0].sequence_number} cannot be reconstructed: {bad[0].status}")
-    out = new_run_dir(spark, "full_fies")
     (full.repartitionByRange("sequence_number").sortWithinPartitions("sequence_number")
      .write.option("timestampFormat", JSON_TIME).json(out))
     return full
@@ -456,13 +457,13 @@ def match_agent_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_prefix_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prefix-to-origin tables from dump text, written one per family."""
     origins = inputs.prefix_origins(spark, data_dir)
+    origins = origins.checkpoint()  # checked before anything is published
+    missing = {4, 6} - {r.family for r in origins.select("family").distinct().collect()}
+    if missing:
+        raise RuntimeError(f"no prefix for IP family {sorted(missing)}")
     out = new_run_dir(spark, "prefix_origins")
     origins.write.partitionBy("family").parquet(out)
     written = spark.read.parquet(out)
-    families = {r.family for r in written.select("family").distinct().collect()}
-    missing = {4, 6} - families
-    if missing:
-        raise RuntimeError(f"no prefix for IP family {sorted(missing)}")
     return written.select(F.col("family").cast("int"), "cidr", "asn", "lines")
 
 
@@ -498,7 +499,6 @@ def check_segment_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_fies(spark: SparkSession, data_dir: str, overwrite: bool = False) -> DataFrame:
     """Merge each collector's segments into an ordered archive (2m format) with its manifest."""
-    import sys
     segments = landed.fie_segments(spark, data_dir)
     rows = landed.fie_rows(spark, data_dir)
     for r in archive.segment_layout(segments).filter(F.col("kind") != "ok").collect():
@@ -507,7 +507,7 @@ def merge_fies(spark: SparkSession, data_dir: str, overwrite: bool = False) -> D
     for r in cap.segment_manifest(segments).filter(F.col("status") != cap.GOOD).collect():
         print(f"leaving out {r.file_name}: {r.status}", file=sys.stderr)
     out = new_run_dir(spark, "archive")
-    archive_sink.write_archive(archive.merged_rows(segments, rows), out, overwrite=overwrite)
+    archive_sink.write_archive(archive.merged_rows(segments, rows), archive.archive_metadata(segments, rows), out, overwrite=overwrite)
     return archive_sink.archive_columns(archive_sink.read_archive(spark, out))
 
 
@@ -515,8 +515,7 @@ def verify_merged_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per collector and segment: expected against archived rows, order breaks and gaps."""
     segments = landed.fie_segments(spark, data_dir)
     rows = landed.fie_rows(spark, data_dir)
-    merged = archive.merged_rows(segments, rows)
-    return archive.verify_archive(merged, segments, rows)
+    return archive.verify_archive(merge_fies(spark, data_dir), segments, rows)
 
 
 # ------------------------------------------------------ directive exports
@@ -548,11 +547,18 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
+def _arriving(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and name pattern of a table's files: its own folder, or its one file among the other tables."""
+    path = landed.table_path(data_dir, name)
+    return (path, "*.parquet") if is_folder(spark, path) else (data_dir, f"{name}.parquet")
+
+
 def stream_upload_fies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture rows decoded as they arrive and appended to the FIE table."""
     target, checkpoint = _stream_dirs(spark, "stream_fies")
-    return streams.stream_fies(spark, data_dir, landed.fie_segments(spark, data_dir), target, checkpoint,
-                               glob="fie_rows.parquet")
+    folder, names = _arriving(spark, data_dir, "fie_rows")
+    return streams.stream_fies(spark, folder, landed.fie_segments(spark, data_dir), target, checkpoint,
+                               glob=names)
 
 
 def _static_pds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -563,21 +569,24 @@ def _static_pds(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fdhs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handle rows built continuously from arriving capture rows."""
     target, checkpoint = _stream_dirs(spark, "stream_fdhs")
-    return streams.stream_fdhs(spark, data_dir, landed.fie_segments(spark, data_dir), _static_pds(spark, data_dir),
-                               target, checkpoint, glob="fie_rows.parquet")
+    folder, names = _arriving(spark, data_dir, "fie_rows")
+    return streams.stream_fdhs(spark, folder, landed.fie_segments(spark, data_dir), _static_pds(spark, data_dir),
+                               target, checkpoint, glob=names)
 
 
 def stream_hourly_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captures per agent and event-time hour over the arriving capture rows."""
     target, checkpoint = _stream_dirs(spark, "stream_hourly")
-    return streams.stream_hourly_captures(spark, data_dir, landed.fie_segments(spark, data_dir),
-                                          _static_pds(spark, data_dir), target, checkpoint, glob="fie_rows.parquet")
+    folder, names = _arriving(spark, data_dir, "fie_rows")
+    return streams.stream_hourly_captures(spark, folder, landed.fie_segments(spark, data_dir),
+                                          _static_pds(spark, data_dir), target, checkpoint, glob=names)
 
 
 def stream_connection_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's current connection state from the event log read as a stream."""
     target, checkpoint = _stream_dirs(spark, "stream_connections")
-    return streams.stream_connection_state(spark, data_dir, target, checkpoint, glob="event_lines.parquet")
+    folder, names = _arriving(spark, data_dir, "event_lines")
+    return streams.stream_connection_state(spark, folder, target, checkpoint, glob=names)
 
 
 # ---------------------------------------------------------------- analyses
@@ -596,11 +605,7 @@ def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def far_reply_model(spark: SparkSession, data_dir: str, holdout_days: int = 1) -> DataFrame:
     """Per directive: predicted far-reply chance from earlier captures, checked on the last day."""
     fies = inputs.fies(spark, data_dir)
-    last = fies.agg(F.max("capture_time").alias("t")).first().t
-    import datetime as dt
-    holdout_start = (last.replace(hour=0, minute=0, second=0, microsecond=0)
-                     - dt.timedelta(days=holdout_days - 1)) if last else None
-    return analytics.far_reply_model(fies, inputs.pds(spark, data_dir), holdout_start)
+    return analytics.far_reply_model(fies, inputs.pds(spark, data_dir), holdout_days)
 
 
 def route_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoplens.operators import archive
 from hoplens.sinks.tables import PublishError, path_exists
@@ -44,28 +45,27 @@ def _read_text(spark, path: str) -> str:
         stream.close()
 
 
-def write_archive(merged: DataFrame, out: str, overwrite: bool = False, partitions: int | None = None) -> dict:
-    """Write merged rows as a new archive generation and commit it with the manifest."""
+def write_archive(merged: DataFrame, metadata: DataFrame, out: str, overwrite: bool = False) -> dict:
+    """Write merged rows as a new archive generation and commit it with the manifest.
+
+    Each file holds blocks of consecutive rows in order. ``metadata`` has a row
+    per collector; the archive is committed only if it holds as many rows.
+    """
     spark = merged.sparkSession
     manifest_path = f"{out.rstrip('/')}/{MANIFEST}"
     if path_exists(spark, out) and not overwrite:
         raise PublishError(f"archive already exists: {out}")
     gen = f"gen-{uuid.uuid4().hex[:12]}"
     data = f"{out.rstrip('/')}/{gen}"
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (merged.repartitionByRange(n, *archive.ARCHIVE_ORDER).sortWithinPartitions(*archive.ARCHIVE_ORDER)
+    (merged.repartition("collector", "interval_start", F.floor(F.col("row_index") / archive.ROW_BLOCK))
+     .sortWithinPartitions(*archive.ARCHIVE_ORDER)
      .write.option("compression", "zstd").partitionBy("collector").parquet(data))
-    meta = archive.archive_metadata(merged).collect()  # one row per collector
-    written = spark.read.parquet(data).count()
-    expected = sum(r.rows for r in meta)
+    collectors = {r.collector: r.asDict() for r in metadata.drop("format").collect()}
+    written, expected = spark.read.parquet(data).count(), sum(c["rows"] for c in collectors.values())
     if written != expected:
-        raise PublishError(f"archive wrote {written} rows, expected {expected}; not published")
-    manifest = {
-        "generation": gen, "format": archive.MERGED_FORMAT, "rows": written,
-        "collectors": {r.collector: {"rows": r.rows, "files": r.files,
-                                     "first_interval_start": r.first_interval_start.isoformat(),
-                                     "last_interval_start": r.last_interval_start.isoformat()}
-                       for r in meta}}
+        raise PublishError(f"archive wrote {written} rows, its capture files hold {expected}; not published")
+    manifest = {"generation": gen, "format": archive.MERGED_FORMAT, "rows": written,
+                "collectors": {name: {k: v for k, v in c.items() if k != "collector"} for name, c in collectors.items()}}
     _write_text(spark, manifest_path, json.dumps(manifest, sort_keys=True))
     return manifest
 

@@ -38,6 +38,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (staging output or a failed table)."""
     fs, hpath = _fs(spark, path)
@@ -75,10 +80,6 @@ def publish_table(df: DataFrame, target: str, cluster_by: Sequence[str] = (),
     flow into the write, which saves a separate counting pass.
     """
     spark = df.sparkSession
-    observation = None
-    if count_while_writing:
-        observation = Observation(f"rows_in_{uuid.uuid4().hex[:8]}")
-        df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if path_exists(spark, target):
         raise PublishError(f"table already exists: {target}")
     staging = f"{target.rstrip('/')}._staging-{uuid.uuid4().hex[:8]}"
@@ -112,7 +113,7 @@ def record_run(spark: SparkSession, history_path: str, operation: str, table_nam
     """Append one row to the run history; a failed append only warns."""
     try:
         data = [(operation, table_name, command, "failure" if error else "success",
-                 None if error is None else str(error)[:2000], float(time.time() - started),
+                 None if error is None else str(error), float(time.time() - started),
                  hoplens.__version__, getpass.getuser(), socket.gethostname())]
         cols = [f.name for f in RUN_HISTORY.fields if f.name != "time"]
         frame = spark.createDataFrame(data, ", ".join(

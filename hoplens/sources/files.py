@@ -2,9 +2,8 @@
 
 - Capture files (``fies2a-*.parquet``): rows with their file name and row
   position from Spark's hidden ``_metadata`` columns, and a manifest of footer
-  values (format tag, interval start, interval length) read on executors with
-  Arrow, one task per group of files; it has the shape of the landed
-  ``fie_segments`` table.
+  values (format tag, interval start, interval length) in the shape of the
+  landed ``fie_segments`` table. Any file system that Spark can open will do.
 - JSON-lines files (directives, event logs): one row per line with its file
   name and 1-based line number, numbered per split and prefix-summed, so no
   file is read by one task unless it is one split. Gzip files are read by
@@ -13,11 +12,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hoplens.operators.ordinals import with_ordinal
 
@@ -28,29 +24,17 @@ FOOTER_START = "fies.interval_start"
 FOOTER_SECONDS = "fies.interval_seconds"
 CAPTURE_GLOB = "fies2a-*.parquet"
 
-_MANIFEST = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("path", T.StringType()),
-                          T.StructField("format", T.StringType()), T.StructField("interval_start", T.StringType()),
-                          T.StructField("interval_seconds", T.StringType())])
 
 
-def _local_path(uri: str) -> str:
-    return uri[len("file:"):] if uri.startswith("file:") else uri
-
-
-def _read_footers(batches):
-    for pdf in batches:
-        out = []
-        for path in pdf["path"]:
-            meta = pq.read_metadata(_local_path(path)).metadata or {}
-            text = {}
-            for k, v in meta.items():
-                key = k.decode()
-                for suffix in (FOOTER_FORMAT, FOOTER_START, FOOTER_SECONDS):
-                    if key == suffix or key.endswith("." + suffix):
-                        text[suffix] = v.decode()
-            out.append((path.rsplit("/", 1)[-1], path, text.get(FOOTER_FORMAT), text.get(FOOTER_START),
-                        text.get(FOOTER_SECONDS)))
-        yield pd.DataFrame(out, columns=[f.name for f in _MANIFEST.fields])
+def _footer(spark: SparkSession, path: str) -> dict[str, str]:
+    """A Parquet file's own metadata by the last two parts of each key, through Hadoop's file systems."""
+    hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(hadoop.fs.Path(path), spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(file)
+    try:
+        return {".".join(key.split(".")[-2:]): value for key, value in dict(reader.getFileMetaData().getKeyValueMetaData()).items()}
+    finally:
+        reader.close()
 
 
 def capture_rows(spark: SparkSession, folder: str, glob: str = CAPTURE_GLOB) -> DataFrame:
@@ -65,13 +49,16 @@ def capture_manifest(spark: SparkSession, folder: str, glob: str = CAPTURE_GLOB)
 
     An empty folder is an error.
     """
-    paths = (spark.read.option("pathGlobFilter", glob).parquet(folder)
-             .select(F.col("_metadata.file_path").alias("path")).distinct())
-    manifest = paths.mapInPandas(_read_footers, schema=_MANIFEST)
-    if manifest.limit(1).count() == 0:
+    # Listing files, not rows, also finds captures without any row.
+    found = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+             .select(F.col("path"), F.unix_micros("modificationTime").alias("written")).collect())
+    if not found:
         raise FileNotFoundError(f"no capture files matching {glob} in {folder}")
-    return manifest.select("file_name", F.lit(None).cast("string").alias("collector"), "format",
-                           "interval_start", "interval_seconds", F.lit(None).cast("timestamp").alias("written_at"))
+    footers = [(r.path.rsplit("/", 1)[-1], *map(_footer(spark, r.path).get, (FOOTER_FORMAT, FOOTER_START, FOOTER_SECONDS)), r.written)
+               for r in found]
+    manifest = spark.createDataFrame(footers, "file_name string, format string, interval_start string, interval_seconds string, written long")
+    return manifest.select("file_name", F.lit(None).cast("string").alias("collector"), "format", "interval_start", "interval_seconds",
+                           F.timestamp_micros("written").alias("written_at"))
 
 
 def text_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:

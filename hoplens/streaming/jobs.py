@@ -19,7 +19,6 @@ from hoplens.functions.addresses import is_reply
 from hoplens.operators import captures as cap
 from hoplens.operators import eventlog
 from hoplens.operators import handles as fdh
-from hoplens.operators.joins import checked_broadcast
 from hoplens.schemas import FIE_ROWS
 
 
@@ -62,7 +61,7 @@ def _located(rows: DataFrame, manifest: DataFrame) -> DataFrame:
 def stream_fies(spark: SparkSession, rows_folder: str, segments: DataFrame, target: str, checkpoint: str,
                 glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Decode arriving capture rows of good segments and append them to the FIE table."""
-    manifest = checked_broadcast(cap.good_segments(segments))
+    manifest = cap.good_segments(segments)
     rows = file_stream(spark, rows_folder, FIE_ROWS, glob, max_files)
     run_to_end(cap.decode_rows(_located(rows, manifest)), target, checkpoint)
     return read_batches(spark, target)
@@ -71,8 +70,8 @@ def stream_fies(spark: SparkSession, rows_folder: str, segments: DataFrame, targ
 def stream_fdhs(spark: SparkSession, rows_folder: str, segments: DataFrame, pds: DataFrame, target: str,
                 checkpoint: str, glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Append handle rows as capture rows arrive; FIEs without a PD are counted per batch."""
-    manifest = checked_broadcast(cap.good_segments(segments))
-    directives = checked_broadcast(pds)
+    manifest = cap.good_segments(segments)
+    directives = pds
     rows = file_stream(spark, rows_folder, FIE_ROWS, glob, max_files)
     fies = cap.decode_rows(_located(rows, manifest))
 
@@ -101,8 +100,8 @@ def stream_hourly_captures(spark: SparkSession, rows_folder: str, segments: Data
     ``allowed_lateness_hours`` before the latest event time seen
     (``<target>/emitted``), for consumers that want final windows only.
     """
-    manifest = checked_broadcast(cap.good_segments(segments))
-    directives = checked_broadcast(pds.select("pd_id", "agent_id"))
+    manifest = cap.good_segments(segments)
+    directives = pds.select("pd_id", "agent_id")
     rows = file_stream(spark, rows_folder, FIE_ROWS, glob, max_files)
     fies = cap.decode_rows(_located(rows, manifest)).join(directives, "pd_id", "inner")
 

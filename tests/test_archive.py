@@ -1,4 +1,6 @@
-"""Segment layout, merged archives and their verification on small built segments."""
+"""Archives of three collectors: one even, one with a pause, one whose files overlap."""
+
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,65 +10,55 @@ from hoplens.schemas import FIE_ROWS, FIE_SEGMENTS
 from hoplens.sinks import archive as sink
 from hoplens.sinks.tables import PublishError
 
-
-def _segments(spark, starts, seconds="600", names=None):
-    names = names or [f"f{i}.parquet" for i in range(len(starts))]
-    return spark.createDataFrame([(n, "c", "2a", s, seconds, None) for n, s in zip(names, starts)], FIE_SEGMENTS)
+#: Collector to the minutes after 22:00 at which its 20-minute files start; names run against the time.
+STARTS = {"dune": (0, 20, 40), "fjord": (0, 20, 80), "marsh": (0, 15)}
 
 
-def _rows(spark, names, pds=5):
-    data = []
-    for f in names:
-        i = 0
-        for pd_id in range(1, pds + 1):
-            for sec in range(0, 600, 100):
-                data.append((f, i, pd_id, sec, bytes([192, 0, 2, 1]), None, 0, None, 1))
-                i += 1
-    return spark.createDataFrame(data, FIE_ROWS)
+def _landed(spark, length="1200"):
+    files = [(f"{name}-{99 - minute}", name, minute) for name, minutes in STARTS.items() for minute in minutes]
+    segments = [(file, name, "2a", f"2026-12-31T{22 + minute // 60}:{minute % 60:02}:00Z", length, None) for file, name, minute in files]
+    rows = [(file, i, i // 3, 7 * i, b"\x01\x02\x03\x04", None, 2, None, 5) for file, _, minute in files for i in range(30 + minute)]
+    return spark.createDataFrame(segments, FIE_SEGMENTS), spark.createDataFrame(rows, FIE_ROWS)
 
 
-def test_layout_gap_and_overlap(spark):
-    gap = archive.segment_layout(_segments(spark, ["2026-10-03T11:00:00Z", "2026-10-03T11:30:00Z"])).collect()
-    assert [(r.kind, r.delta_seconds) for r in gap] == [("gap", 1200)]
-    over = archive.segment_layout(_segments(spark, ["2026-10-03T11:00:00Z", "2026-10-03T11:05:00Z"])).collect()
-    assert [(r.kind, r.delta_seconds) for r in over] == [("overlap", -300)]
+def test_layout(spark):
+    segments, _ = _landed(spark)
+    got = {(r.collector, r.kind, r.delta_seconds) for r in archive.segment_layout(segments).collect()}
+    assert got == {("dune", "ok", 0), ("fjord", "ok", 0), ("fjord", "gap", 2400), ("marsh", "overlap", -300)}
 
 
-def test_merge_round_trip_and_guard(spark, tmp_dir):
-    # Names sort opposite to the intervals; the archive follows the intervals.
-    names = ["z.parquet", "a.parquet"]
-    segs = _segments(spark, ["2026-10-03T11:00:00Z", "2026-10-03T11:10:00Z"], names=names)
-    rows = _rows(spark, names)
-    merged = archive.merged_rows(segs, rows)
-    out = f"{tmp_dir}/archive"
-    manifest = sink.write_archive(merged, out)
-    assert manifest["format"] == "2m" and manifest["rows"] == 60 and manifest["collectors"]["c"]["files"] == 2
-    back = sink.read_archive(spark, out).orderBy("interval_start", "row_index").collect()
-    start = 1791025200  # 2026-10-03T11:00:00Z
-    assert (back[0].capture_time, back[0].fie_build_time, back[0].near_reply_time, back[0].far_reply_time) == (
-        start, start - 1, start - 1, None)
-    assert back[-1].capture_time == start + 1100
+def test_archive_holds_what_its_files_hold(spark, tmp_dir, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    segments, rows = _landed(spark)
+    merged, metadata, out = archive.merged_rows(segments, rows), archive.archive_metadata(segments, rows), f"{tmp_dir}/kept"
+    manifest = sink.write_archive(merged, metadata, out)
+    assert set(manifest["collectors"]) == {"dune", "fjord"} and manifest["rows"] == 30 * 6 + 60 + 100
+    assert manifest["collectors"]["fjord"] == {"rows": 190, "files": 3, "first_interval_start": "2026-12-31T22:00:00Z",
+                                               "last_interval_start": "2026-12-31T23:20:00Z", "interval_end": "2026-12-31T23:40:00Z"}
+    kept = sink.read_archive(spark, out)
+    first = kept.filter("collector = 'dune'").orderBy("interval_start", "row_index").first()
+    assert (first.capture_time - first.fie_build_time, first.fie_build_time - first.near_reply_time, first.far_reply_time) == (5, 2, None)
+    for r in archive.verify_archive(kept, segments, rows).collect():
+        assert (r.expected_rows, r.backward_steps, r.out_of_order, r.missing) == (r.actual_rows, 0, 0, False)
     with pytest.raises(PublishError):
-        sink.write_archive(merged, out)
-    again = sink.write_archive(merged, out, overwrite=True)
-    assert again["generation"] != manifest["generation"]
-    checks = archive.verify_archive(sink.read_archive(spark, out), segs, rows).collect()
-    assert all(r.backward_steps == 0 and r.out_of_order == 0 and not r.missing and r.expected_rows == r.actual_rows
-               for r in checks)
+        sink.write_archive(merged, metadata, out)
+    assert json.loads(sink._read_text(spark, f"{out}/{sink.MANIFEST}")) == manifest
 
 
-def test_overlapping_collector_is_refused(spark):
-    segs = _segments(spark, ["2026-10-03T11:00:00Z", "2026-10-03T11:05:00Z"])
-    assert archive.merged_rows(segs, _rows(spark, ["f0.parquet", "f1.parquet"])).count() == 0
+def test_lost_rows_are_not_published(spark, tmp_dir):
+    segments, rows = _landed(spark)
+    lossy = archive.merged_rows(segments, rows).filter("row_index != 4")
+    with pytest.raises(PublishError):
+        sink.write_archive(lossy, archive.archive_metadata(segments, rows), f"{tmp_dir}/lossy")
 
 
-def test_verification_sees_reversed_rows(spark):
-    segs = _segments(spark, ["2026-10-03T11:00:00Z", "2026-10-03T11:10:00Z"])
-    rows = _rows(spark, ["f0.parquet", "f1.parquet"])
-    merged = archive.merged_rows(segs, rows)
-    # The second file's rows swapped into the first file's slot: time runs backwards once.
-    swapped = merged.withColumn("interval_start", F.when(F.col("interval_start") == F.lit("2026-10-03 11:00:00").cast("timestamp"),
-                                                         F.lit("2026-10-03 11:10:00").cast("timestamp"))
-                                .otherwise(F.lit("2026-10-03 11:00:00").cast("timestamp")))
-    checks = archive.verify_archive(swapped, segs, rows).collect()
-    assert sum(r.backward_steps for r in checks) == 1
+def test_verification_finds_damage(spark):
+    segments, rows = _landed(spark)
+    merged = archive.merged_rows(segments, rows).filter("collector = 'dune'")
+    gone = merged.filter(F.minute("interval_start") != 20)
+    assert [r.missing for r in archive.verify_archive(gone, segments, rows).orderBy("segment").collect() if r.collector == "dune"] == [False, True, False]
+    turned = merged.withColumn("pd_id", -F.col("pd_id"))
+    assert all(r.out_of_order > 0 for r in archive.verify_archive(turned, segments, rows).collect() if r.collector == "dune")
+    uneven = segments.withColumn("interval_seconds", F.when(F.col("file_name") == "dune-59", "600").otherwise(F.col("interval_seconds")))
+    with pytest.raises(ValueError):
+        archive.verify_archive(merged, uneven, rows)

@@ -1,177 +1,111 @@
-"""Capture decoding, footers, time windows, ID lists, sampling and slices on small built rows."""
+"""Capture decoding and selection against plain recomputation over random rows."""
 
 import datetime as dt
+import math
+import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from hoplens.functions.addresses import V4_MAPPED_PREFIX
 from hoplens.operators import captures as cap
 from hoplens.operators import slicing
 from hoplens.schemas import FIE_ROWS, FIE_SEGMENTS
 
-UTC = dt.timezone.utc
-
-
-def ts(*a):
-    return dt.datetime(*a, tzinfo=UTC)
-
-
-def segments(spark, rows):
-    return spark.createDataFrame(rows, FIE_SEGMENTS)
-
-
-def test_decode_one_row(spark):
-    segs = segments(spark, [("a.parquet", "c0", "2a", "2026-10-03T11:00:00Z", "600", None)])
-    near = bytes([192, 0, 2, 1])
-    far = bytes.fromhex("20010db8000000000000000000000001")
-    rows = spark.createDataFrame([
-        ("a.parquet", 0, 7, 65, near, far, 1, 2, 3),
-        ("a.parquet", 1, 7, 65, near, None, 1, None, None),
-        ("a.parquet", 2, 7, 65, b"", bytes(5), 1, 2, 3),
-    ], FIE_ROWS)
-    got = sorted(cap.decode_captures(segs, rows).collect(), key=lambda r: (r.near_reply_addr is None, r.fie_transit_s is None))
-    first = got[0]
-    assert first.capture_time == dt.datetime(2026, 10, 3, 11, 1, 5)
-    assert first.near_reply_addr == V4_MAPPED_PREFIX + near
-    assert first.far_reply_addr == far
-    assert first.near_reply_recv_time == dt.datetime(2026, 10, 3, 11, 1, 1)
-    assert first.far_reply_recv_time == dt.datetime(2026, 10, 3, 11, 1, 0)
-    assert first.near_probe_sent_time is None and first.far_probe_sent_time is None
-    assert first.source_format == "2a"
-    no_transit = [r for r in got if r.fie_transit_s is None][0]
-    assert no_transit.near_reply_recv_time is None and no_transit.far_reply_recv_time is None
-    odd = [r for r in got if r.near_reply_addr is None][0]
-    # An empty raw address nulls its time; an address of another length is NULL but keeps it.
-    assert odd.near_reply_recv_time is None
-    assert odd.far_reply_addr is None and odd.far_reply_recv_time == dt.datetime(2026, 10, 3, 11, 1, 0)
-
-
-def test_manifest_status(spark):
-    segs = segments(spark, [
-        ("ok.parquet", "c", "2a", "2026-10-01T00:00:00+00:00", "3600", None),
-        ("fmt.parquet", "c", "2m", "2026-10-01T00:00:00Z", "3600", None),
-        ("nofmt.parquet", "c", None, "2026-10-01T00:00:00Z", "3600", None),
-        ("start.parquet", "c", "2a", "2026-10-0?T??:00:00Z", "3600", None),
-        ("len.parquet", "c", "2a", "2026-10-01T00:00:00Z", "0", None),
-        ("nolen.parquet", "c", "2a", "2026-10-01T00:00:00Z", None, None),
-    ])
-    rows = spark.createDataFrame([("ok.parquet", 0, 1, 0, None, None, None, None, None)] * 2, FIE_ROWS)
-    got = {r.file_name: (r.status, r.rows) for r in cap.capture_manifest(segs, rows).collect()}
-    assert got == {"ok.parquet": ("ok", 2), "fmt.parquet": ("bad_format", 0), "nofmt.parquet": ("bad_format", 0),
-                   "start.parquet": ("bad_start", 0), "len.parquet": ("bad_length", 0),
-                   "nolen.parquet": ("bad_length", 0)}
-
-
-def _two_files(spark):
-    """Two ten-minute files with PDs 1..50 captured every 100 s, as a collector writes them."""
-    segs = segments(spark, [("f1.parquet", "c", "2a", "2026-10-03T11:00:00Z", "600", None),
-                            ("f2.parquet", "c", "2a", "2026-10-03T11:10:00Z", "600", None)])
-    data = []
-    for f in ("f1.parquet", "f2.parquet"):
-        i = 0
-        for pd_id in range(1, 51):
-            for sec in range(0, 600, 100):
-                data.append((f, i, pd_id, sec, bytes([192, 0, 2, 1]), None, 0, None, 1))
-                i += 1
-    return segs, spark.createDataFrame(data, FIE_ROWS)
-
-
-@pytest.mark.parametrize("start,end,rows,files", [
-    (None, None, 600, 2),
-    ("2026-10-03T11:08:20Z", None, 350, 2),
-    ("2026-10-03T11:10:00Z", "2026-10-03T11:13:20Z", 100, 1),
-    (None, "2026-10-03T11:00:00Z", 0, 0),
-    (None, "2026-10-03T11:00:00.5Z", 50, 1),
-])
-def test_time_window(spark, start, end, rows, files):
-    segs, raw = _two_files(spark)
-    got = cap.time_window(cap.rows_in_good_segments(segs, raw), start, end)
-    assert got.count() == rows
-    assert got.select("file_name").distinct().count() == files
-
-
-def test_time_window_order_is_checked(spark):
-    segs, raw = _two_files(spark)
-    with pytest.raises(ValueError):
-        cap.time_window(cap.rows_in_good_segments(segs, raw), "2026-10-03T11:10:00Z", "2026-10-03T11:00:00Z")
+MIDNIGHT = dt.datetime(2026, 3, 8)
+QUARTER = 900
 
 
-def test_id_list(spark):
-    ids = cap.parse_id_list([3, 3, 7, 999], "# comment\n\n 7 \n")
-    assert ids == [3, 7, 999]
-    segs, raw = _two_files(spark)
-    assert cap.keep_directives(cap.rows_in_good_segments(segs, raw), ids).count() == 24
-    with pytest.raises(ValueError):
-        cap.parse_id_list([], "# only a comment\n")
+def _landed(spark, files=4, rows=60, seed=5):
+    """Quarter-hour files of one collector, filled at random; returns the tables and the plain rows."""
+    rnd = random.Random(seed)
+    segments = [(f"q{k}.parquet", "mast", "2a", f"2026-03-08T{k // 4:02}:{k % 4 * 15:02}:00Z", str(QUARTER), None) for k in range(files)]
+    addresses = [None, b"", bytes([10, 20, 30, 40]), bytes(range(16)), b"odd-size"]
+    plain = [(name, i, rnd.randrange(40), rnd.randrange(QUARTER + 60), rnd.choice(addresses), rnd.choice(addresses),
+              rnd.choice([None, 0, 3, 255]), rnd.choice([None, 1, 9]), rnd.choice([None, 0, 4])) for name, *_ in segments for i in range(rows)]
+    return spark.createDataFrame(segments, FIE_SEGMENTS), spark.createDataFrame(plain, FIE_ROWS), plain
+
+
+def _captured(row):
+    return MIDNIGHT + dt.timedelta(seconds=QUARTER * int(row[0][1]) + row[3])
+
+
+def test_decoding(spark):
+    segments, rows, plain = _landed(spark)
+
+    def address(raw):
+        return V4_MAPPED_PREFIX + raw if raw and len(raw) == 4 else raw if raw and len(raw) == 16 else None
+
+    def received(row, raw, age):
+        return _captured(row) - dt.timedelta(seconds=row[8] + age) if raw and age is not None and row[8] is not None else None
+
+    want = [(r[2], _captured(r), address(r[4]), address(r[5]), received(r, r[4], r[6]), received(r, r[5], r[7])) for r in plain]
+    got = cap.decode_captures(segments, rows).select("pd_id", "capture_time", "near_reply_addr", "far_reply_addr",
+                                                     "near_reply_recv_time", "far_reply_recv_time").collect()
+    assert sorted(map(repr, want)) == sorted(repr(tuple(None if v is None else bytes(v) if isinstance(v, bytearray) else v for v in r)) for r in got)
+
+
+def test_footers_are_judged_in_order(spark):
+    def footer(name, tag="2a", start="2026-03-08T05:00:00+00:00", seconds="900"):
+        return name, "mast", tag, start, seconds, None
+
+    segments = spark.createDataFrame([footer("fine"), footer("tag", tag="3z", start="?"), footer("start", start="yesterday", seconds="0"),
+                                      footer("zero", seconds="0"), footer("none", seconds=None)], FIE_SEGMENTS)
+    status = {r.file_name: r.status for r in cap.segment_manifest(segments).collect()}
+    assert status == {"fine": "ok", "tag": "bad_format", "start": "bad_start", "zero": "bad_length", "none": "bad_length"}
+
+
+def test_windows_round_up_to_whole_seconds(spark):
+    segments, rows, plain = _landed(spark)
+    located, rnd = cap.rows_in_good_segments(segments, rows).cache(), random.Random(1)
+    for _ in range(6):
+        low, high = sorted(rnd.uniform(-50, 4 * QUARTER) for _ in range(2))
+        start, end = (MIDNIGHT + dt.timedelta(milliseconds=round(x * 1000)) for x in (low, high + 2))
+        want = sum(math.ceil(round(low, 3)) <= (_captured(r) - MIDNIGHT).total_seconds() < math.ceil(round(high + 2, 3)) for r in plain)
+        assert cap.time_window(located, start.isoformat() + "Z", end.isoformat() + "Z").count() == want
     with pytest.raises(ValueError):
-        cap.parse_id_list([2 ** 32])
+        cap.time_window(located, "2026-03-08T00:20:00Z", "2026-03-08T00:20:00Z")
+
+
+def test_listed_directives(spark):
+    _, rows, plain = _landed(spark)
+    wanted = cap.parse_id_list([31], "\n# night shift\n4\n  31\n")
+    assert wanted == [4, 31]
+    assert cap.keep_directives(rows, wanted).count() == sum(r[2] in wanted for r in plain)
+    for inline, text in (([], "\n#\n"), ([-1], ""), ([], "four"), ([1 << 32], None)):
+        with pytest.raises(ValueError):
+            cap.parse_id_list(inline, text)
+
+
+def test_samples_hold_whole_directives_and_nest(spark):
+    _, rows, plain = _landed(spark)
+    size = {pd: sum(r[2] == pd for r in plain) for pd in {r[2] for r in plain}}
+    inner = set()
+    for percent in (10, 45, 80):
+        counts = {r.pd_id: r["count"] for r in cap.sample_directives(rows, percent, "tide").groupBy("pd_id").count().collect()}
+        assert all(size[pd] == n for pd, n in counts.items()) and inner <= set(counts)
+        inner = set(counts)
+    assert 0 < len(inner) < len(size)
     with pytest.raises(ValueError):
-        cap.parse_id_list([], "12x\n")
-
-
-def test_sampling_is_per_directive_and_nested(spark):
-    segs, raw = _two_files(spark)
-    located = cap.rows_in_good_segments(segs, raw)
-    s30 = {r.pd_id for r in cap.sample_directives(located, 30, 1).select("pd_id").distinct().collect()}
-    again = {r.pd_id for r in cap.sample_directives(located, 30, 1).select("pd_id").distinct().collect()}
-    other = {r.pd_id for r in cap.sample_directives(located, 30, 2).select("pd_id").distinct().collect()}
-    s60 = {r.pd_id for r in cap.sample_directives(located, 60, 1).select("pd_id").distinct().collect()}
-    assert 0 < len(s30) < 50 and s30 == again and s30 != other and s30 <= s60
-    per_pd = cap.sample_directives(located, 30, 1).groupBy("pd_id").count().collect()
-    assert all(r["count"] == 12 for r in per_pd)
-    assert cap.sample_directives(located, 0, 1).count() == 600
+        cap.sample_directives(rows, 101)
     with pytest.raises(ValueError):
-        cap.sample_directives(located, 30, 1, ids=[1])
-    tiers = cap.sample_tiers(located, (1, 5, 25, 50, 100), 0)
-    members = {p: {r.pd_id for r in tiers.filter(F.col("tier_percent") == p).select("pd_id").distinct().collect()}
-               for p in (1, 5, 25, 50, 100)}
-    assert members[1] <= members[5] <= members[25] <= members[50] <= members[100]
-    assert len(members[100]) == 50
-
-
-def _slice_files(spark):
-    segs = segments(spark, [(f, "c", "2a", f"2026-10-01T0{i}:00:00Z", "3600", None)
-                            for i, f in enumerate("abcd")])
-    sizes = {"a": 10, "b": 0, "c": 5, "d": 7}
-    data = [(f, i, 1, i, None, None, None, None, None) for f, n in sizes.items() for i in range(n)]
-    return cap.rows_in_good_segments(segs, spark.createDataFrame(data, FIE_ROWS))
-
-
-@pytest.mark.parametrize("offset,limit,reads", [
-    (0, -1, {"a": (0, 10), "c": (0, 5), "d": (0, 7)}),
-    (12, -1, {"c": (2, 3), "d": (0, 7)}),
-    (8, 4, {"a": (8, 2), "c": (0, 2)}),
-    (15, 3, {"d": (0, 3)}),
-    (22, -1, {}),
-    (0, 0, {}),
-])
-def test_offset_and_limit(spark, offset, limit, reads):
-    got = slicing.slice_rows(_slice_files(spark), offset, limit).collect()
-    per_file = {}
-    for r in got:
-        per_file.setdefault(r.file_name, []).append(r.row_index)
-    assert {f: (min(v), len(v)) for f, v in per_file.items()} == reads
-    ordinals = sorted(r.ordinal for r in got)
-    assert ordinals == list(range(offset, offset + len(got)))
-
-
-def test_profile_matches_slice(spark):
-    located = _slice_files(spark)
-    prof = {r.file_name: r for r in slicing.profile_selection(located, 8, 4).collect()}
-    assert prof[None].matching_rows == 22 and prof[None].selected_rows == 4 and prof[None].selected_files == 2
-    assert prof["a"].selected_rows == 2 and prof["c"].selected_rows == 2 and prof["d"].selected_rows == 0
-
-
-def test_late_and_duplicate_rows(spark):
-    segs = segments(spark, [("a.parquet", "c", "2a", "2026-10-01T00:00:00Z", "3600", None)])
-    raw = spark.createDataFrame([
-        ("a.parquet", 0, 1, 10, None, None, None, None, None),
-        ("a.parquet", 1, 1, 10, None, None, None, None, None),
-        ("a.parquet", 2, 1, 10, None, None, None, None, None),
-        ("a.parquet", 3, 2, 3700, b"\x01\x02\x03\x04", None, 1, None, 2),
-    ], FIE_ROWS)
-    late = cap.late_rows(cap.rows_in_good_segments(segs, raw)).collect()
-    assert [(r.row_index, r.seconds_late) for r in late] == [(3, 100)]
-    dup = cap.duplicate_rows(raw).collect()
-    assert [(r.file_name, r.groups, r.extra_rows) for r in dup] == [("a.parquet", 1, 2)]
+        cap.sample_directives(rows, 10, ids=[])
+
+
+def test_slices_are_those_of_a_list(spark):
+    segments, rows, plain = _landed(spark, rows=17)
+    located, rnd = cap.rows_in_good_segments(segments, rows).cache(), random.Random(3)
+    order = [(r[0], r[1]) for r in plain]
+    for offset, limit in [(rnd.randrange(80), rnd.choice([-1, 0, rnd.randrange(40)])) for _ in range(5)]:
+        want = order[offset:] if limit < 0 else order[offset:offset + limit]
+        got = slicing.slice_rows(located, offset, limit).orderBy("ordinal").collect()
+        assert [(r.file_name, r.row_index) for r in got] == want
+        total = next(r for r in slicing.profile_selection(located, offset, limit).collect() if r.file_name is None)
+        assert (total.matching_rows, total.selected_rows, total.selected_files) == (len(order), len(want), len({f for f, _ in want}))
+
+
+def test_late_and_repeated_rows(spark):
+    segments, rows, plain = _landed(spark)
+    late = cap.late_rows(cap.rows_in_good_segments(segments, rows)).collect()
+    assert sorted(r.seconds_late for r in late) == sorted(r[3] - QUARTER for r in plain if r[3] >= QUARTER)
+    again = spark.createDataFrame([(r[0], r[1] + 1000 * k, *r[2:]) for k in range(3) for r in plain[:1]], FIE_ROWS)
+    assert [(r.groups, r.extra_rows) for r in cap.duplicate_rows(again).collect()] == [(1, 2)]

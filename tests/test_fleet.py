@@ -1,99 +1,69 @@
-"""Agent snapshots and runtime reports on a small made-up fleet."""
+"""Agents of an invented fleet: what the inventory and their own reports say."""
 
 import datetime as dt
 
-from pyspark.sql import types as T
+import pytest
 
 from hoplens.operators import fleet
 
-NIC = T.StructType([
-    T.StructField("network", T.StringType()), T.StructField("subnetwork", T.StringType()),
-    T.StructField("networkIP", T.StringType()), T.StructField("ipv6Address", T.StringType()),
-    T.StructField("accessConfigs", T.ArrayType(T.StructType([T.StructField("natIP", T.StringType())]))),
-    T.StructField("ipv6AccessConfigs", T.ArrayType(T.StructType([
-        T.StructField("externalIpv6", T.StringType()), T.StructField("externalIpv6PrefixLength", T.IntegerType())])))])
-INSTANCES = T.StructType([
-    T.StructField("snapshot_time", T.TimestampType()), T.StructField("name", T.StringType()),
-    T.StructField("zone", T.StringType()), T.StructField("machineType", T.StringType()),
-    T.StructField("status", T.StringType()), T.StructField("creationTimestamp", T.StringType()),
-    T.StructField("lastStartTimestamp", T.StringType()), T.StructField("networkInterfaces", T.ArrayType(NIC))])
-BASE = "https://cloud.example/compute/v1/projects/p"
-SNAP = dt.datetime(2026, 10, 1)
-
-
-def _fleet(spark):
-    # Three made-up VMs: one running agent, the excluded controller, and a stopped agent whose subnet is unknown.
-    nic = (f"{BASE}/global/networks/probes", f"{BASE}/regions/us-east1/subnetworks/probes-us-east1", "10.4.0.10", None,
-           [("100.96.0.2",)], [("2001:db8:4020:6760:0:a:0:0", 96)])
-    other = (f"{BASE}/global/networks/probes", f"{BASE}/regions/eu/subnetworks/none", "10.9.0.3", None, None, None)
-    inst = spark.createDataFrame([
-        (SNAP, "vp-a", f"{BASE}/zones/us-east1-b", f"{BASE}/zones/us-east1-b/machineTypes/std-2", "RUNNING",
-         "2026-09-28T07:17:32.861-07:00", "2026-09-29T10:00:00Z", [nic]),
-        (SNAP, "vp-controller", f"{BASE}/zones/us-east1-b", f"{BASE}/zones/us-east1-b/machineTypes/std-2", "RUNNING",
-         "2026-09-28T07:17:32Z", None, [nic]),
-        (SNAP, "vp-b", f"{BASE}/zones/eu-west4-a", f"{BASE}/zones/eu-west4-a/machineTypes/std-4", "TERMINATED",
-         "2026-09-28T07:17:32Z", "2026-13-01T00:00:00Z", [other]),
-    ], INSTANCES)
-    subnets = spark.createDataFrame([(f"{BASE}/regions/us-east1/subnetworks/probes-us-east1", "10.4.0.0/24",
-                                      None, "2001:db8:4020:6760:0:0:0:0/64")],
+NOON = dt.datetime(2026, 5, 20, 12)
+INTERFACE = ("struct<network: string, subnetwork: string, networkIP: string, ipv6Address: string, accessConfigs: array<struct<natIP: string>>, "
+             "ipv6AccessConfigs: array<struct<externalIpv6: string, externalIpv6PrefixLength: int>>>")
+INSTANCES = ("snapshot_time timestamp, name string, zone string, machineType string, status string, creationTimestamp string, "
+             f"lastStartTimestamp string, networkInterfaces array<{INTERFACE}>")
+
+
+def _vm(name, zone="isle-north2-c", created="2026-05-01T00:30:00+02:00", started="2026-05-19T23:59:59Z", interface=None):
+    return (NOON, name, f"https://x/zones/{zone}", f"https://x/zones/{zone}/machineTypes/tiny", "RUNNING", created, started,
+            [interface] if interface else None)
+
+
+def test_snapshot_flattens_the_inventory(spark):
+    wired = ("https://x/networks/sea", "https://x/subnetworks/bay", "172.20.5.4", None, [("203.0.113.77",)], [("3fff:0:0:5::", 64)])
+    instances = spark.createDataFrame([_vm("vp-gull", interface=wired), _vm("vp-tern", started="soon"), _vm("vp-auk", created="never")], INSTANCES)
+    subnets = spark.createDataFrame([("https://x/subnetworks/bay", "172.20.0.0/16", "3fff:0000:0:5::/64", None)],
                                     "selfLink string, ipCidrRange string, externalIpv6Prefix string, internalIpv6Prefix string")
-    return inst, subnets
-
-
-def test_snapshot(spark):
-    inst, subnets = _fleet(spark)
-    got = {r.agent_id: r for r in fleet.agent_snapshot(inst, subnets).collect()}
-    assert set(got) == {"vp-a", "vp-b"}
-    a = got["vp-a"]
-    assert (a.region, a.zone, a.machine_type, a.network, a.subnetwork) == (
-        "us-east1", "us-east1-b", "std-2", "probes", "probes-us-east1")
-    assert a.vm_created_time == dt.datetime(2026, 9, 28, 14, 17, 32, 861000)
-    assert a.external_ipv6_prefix == "2001:db8:4020:6760:0:a::/96"
-    assert a.subnet_ipv6_prefix == "2001:db8:4020:6760::/64"
-    assert a.internal_ipv4_prefix == "10.4.0.0/24"
-    assert a.external_ipv4 == bytes(10) + b"\xff\xff" + bytes([100, 96, 0, 2])
-    b = got["vp-b"]
-    assert b.vm_last_start_time is None and b.internal_ipv4_prefix is None and b.external_ipv6 is None
-
-
-REPORTS = [
-    # Made-up runtime reports: healthy, crash loop, no container, garbled output.
-    ("healthy", None, "service=active\nrestarts=2\nimage=reg/agent:v1\ndigests=reg/agent@sha256:ea56\n"
-                      "state=running\nstarted=2026-09-30T22:31:05.673181467Z\nstatus=Up 3 hours\n"),
-    ("crash", None, "service=activating\nrestarts=205\nimage=reg/agent:v1\ndigests=\nstate=restarting\n"
-                    "started=0001-01-01T00:00:00Z\nstatus=Restarting"),
-    ("nocontainer", None, "service=failed\nrestarts=235\n"),
-    ("garbled", None, "%%% not a report %%%"),
-    ("timeout", "timeout after 10s", None),
-    ("stopped", None, "service=active\nimage=x"),
-    ("repeated", None, " service=active \nimage=a=b\nstate=exited\nstate=running\n"),
-    ("spaced", None, "service =active\nimage=x\n"),
-]
-
-
-def test_runtime_reports(spark):
-    names = [r[0] for r in REPORTS] + ["missing"]
-    snapshot = spark.createDataFrame(
-        [(SNAP, n, "TERMINATED" if n == "stopped" else "RUNNING") for n in names],
-        "snapshot_time timestamp, agent_id string, vm_status string")
-    reports = spark.createDataFrame([(SNAP, *r) for r in REPORTS],
+    got = {r.agent_id: r for r in fleet.agent_snapshot(instances, subnets).collect()}
+    assert set(got) == {"vp-gull", "vp-tern"}  # without a creation time there is no row
+    gull, tern = got["vp-gull"], got["vp-tern"]
+    assert (gull.region, gull.zone, gull.machine_type, gull.network, gull.subnetwork) == ("isle-north2", "isle-north2-c", "tiny", "sea", "bay")
+    assert gull.vm_created_time == dt.datetime(2026, 4, 30, 22, 30) and gull.external_ipv4[-4:] == bytes([203, 0, 113, 77])
+    assert (gull.internal_ipv4_prefix, gull.external_ipv6_prefix) == ("172.20.0.0/16", "3fff:0:0:5::/64")
+    assert tern.vm_last_start_time is None and tern.external_ipv4 is None and tern.internal_ipv4_prefix is None
+
+
+#: Invented reports: VM status, collection error, report text, and the version error and health to expect.
+REPORTS = {
+    "fit": ("RUNNING", None, {"service": "active", "restarts": "0", "image": "hub/probe:9", "digests": "hub/other@sha256:00,hub/probe@sha256:c0ffee",
+                              "state": "running", "started": "2026-05-20T01:02:03.5Z"}, None, "healthy"),
+    "looping": ("RUNNING", None, {"service": "activating", "restarts": "41", "image": "hub/probe:9", "state": "restarting"}, None, "unhealthy"),
+    "bare": ("RUNNING", None, {"service": "inactive", "restarts": "3"}, "no container", None),
+    "unreached": ("RUNNING", "no route to host", None, "no route to host", "lookup_failed"),
+    "asleep": ("SUSPENDED", None, {"service": "active", "image": "hub/probe:9"}, "VM is SUSPENDED", None),
+    "noisy": ("RUNNING", None, {"uptime": "12 days"}, "unexpected output", None),
+}
+
+
+@pytest.fixture(scope="module")
+def runtime(spark):
+    snapshot = spark.createDataFrame([(NOON, name, r[0]) for name, r in REPORTS.items()] + [(NOON, "mute", "RUNNING")],
+                                     "snapshot_time timestamp, agent_id string, vm_status string")
+    reports = spark.createDataFrame([(NOON, name, r[1], r[2] and "".join(f"{k}={v}\n" for k, v in r[2].items())) for name, r in REPORTS.items()],
                                     "snapshot_time timestamp, agent_id string, error string, output string")
-    got = {r.agent_id: r for r in fleet.agent_runtime(snapshot, reports).collect()}
-    h = got["healthy"]
-    assert (h.agent_image_digest, h.agent_service_restarts, h.version_error) == ("sha256:ea56", 2, None)
-    assert h.agent_container_started_time == dt.datetime(2026, 9, 30, 22, 31, 5, 673181)
-    c = got["crash"]
-    assert c.agent_image_digest is None and c.agent_service_restarts == 205 and c.agent_container_started_time is None
-    n = got["nocontainer"]
-    assert n.version_error == "no container" and n.agent_service_restarts == 235 and n.agent_service_state == "failed"
-    assert got["garbled"].version_error == "unexpected output"
-    assert got["timeout"].version_error == "timeout after 10s"
-    assert got["stopped"].version_error == "VM is TERMINATED" and got["stopped"].agent_image is None
-    assert got["missing"].version_error == "no report"
-    r = got["repeated"]
-    assert (r.agent_service_state, r.agent_image, r.agent_container_state) == ("active", "a=b", "running")
-    # A key with a space before '=' is another key, so there is no 'service' line.
-    assert got["spaced"].version_error == "unexpected output"
-    health = {x.agent_id: x.h for x in fleet.agent_runtime(snapshot, reports)
-              .withColumn("h", fleet.health_class()).collect()}
-    assert health["healthy"] == "healthy" and health["crash"] == "unhealthy" and health["timeout"] == "lookup_failed"
+    rows = fleet.agent_runtime(snapshot, reports)
+    return {r.agent_id: r for r in rows.withColumn("health", fleet.health_class()).collect()}
+
+
+def test_errors_and_health(runtime):
+    for name, (*_, error, health) in REPORTS.items():
+        assert runtime[name].version_error == error, name
+        assert health is None or runtime[name].health == health, name
+    assert runtime["mute"].version_error == "no report"
+
+
+def test_report_values(runtime):
+    fit, looping = runtime["fit"], runtime["looping"]
+    assert (fit.agent_image, fit.agent_service_restarts, fit.agent_container_state) == ("hub/probe:9", 0, "running")
+    assert fit.agent_container_started_time == dt.datetime(2026, 5, 20, 1, 2, 3, 500000)
+    assert (looping.agent_service_restarts, looping.agent_image_digest, looping.agent_container_started_time) == (41, None, None)
+    assert runtime["bare"].agent_service_restarts == 3 and runtime["asleep"].agent_image is None
