@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from hoplens.llm.byte_bpe import Vocabulary, read_vocabulary
 
 PART_CHARS = 1 << 15
+#: Texts whose IDs a task holds at once.
+ROWS = 256
 
 
 def halves(text: str, size: int) -> list[str]:
@@ -69,10 +72,12 @@ def encode(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
     shared = documents.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [shared.value.encode(text.as_py() or "") for text in batch.column("text")]
-            rest = [name for name in batch.schema.names if name != "text"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, rest), pa.array(ids, pa.list_(pa.int32()))], [*rest, "ids"])
+        for whole in batches:
+            rest = [name for name in whole.schema.names if name != "text"]
+            for first in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(first, ROWS)
+                ids = [np.array(shared.value.encode(text.as_py() or ""), dtype=np.int32) for text in batch.column("text")]
+                yield pa.RecordBatch.from_arrays([*map(batch.column, rest), pa.array(ids, pa.list_(pa.int32()))], [*rest, "ids"])
 
     def halved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
