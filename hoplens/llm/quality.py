@@ -77,18 +77,19 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ["label", "buckets", "counts"])
 
 
-def train(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "quality",
+def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "quality",
           rows_per_label: int = 1000, dimensions: int = 8, epochs: int = 15, rate: float = 1.0,
           seed: int = 7) -> QualityModel:
-    """Learn from texts labelled 0 or 1; rows with another label or none are left out.
+    """Learn from ``documents`` that ``labels`` marks 0 or 1; other labels are left out.
 
-    About ``rows_per_label`` whole texts of each label are used. The driver
-    receives their bucket counts, not the texts. Without both labels, every
+    About ``rows_per_label`` labels of each kind are chosen first, and sent to
+    the documents, so no text is shuffled. Their whole texts are used; the
+    driver receives bucket counts, not texts. Without both labels, every
     text scores 0.5.
     """
-    rows = (labelled.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.col(label).alias("label"))
-            .filter(F.col("label").isin(0, 1)))
-    sample = even_sample(rows, "label", F.col("id"), rows_per_label)
+    marks = labels.select(F.col(id_column).alias("id"), F.col(label).alias("label")).filter(F.col("label").isin(0, 1))
+    chosen = F.broadcast(even_sample(marks, "label", F.col("id"), rows_per_label))
+    sample = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(chosen, "id")
     table = (sample.select("text", F.col("label").cast("int"))
              .mapInArrow(_count_buckets, "label int, buckets array<int>, counts array<int>").toArrow())
     labels = table.column("label").to_numpy()

@@ -34,8 +34,7 @@ def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> quality.QualityModel:
     """Learned from the labelled documents outside fold 1 of 3."""
-    labels = _table(spark, data_dir, "labels").filter(_fold(3) != 1).select("doc_id", "quality")
-    return quality.train(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.train(documents, _table(spark, data_dir, "labels").filter(_fold(3) != 1))
 
 
 def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,12 +61,12 @@ def test_quality_of_unseen_texts(spark):
     bad = [" ".join(w + "&&&" for w in t.split()) if k % 2 else " ".join([t.split()[0]] * 40) for k, t in enumerate(good)]
     rows = spark.createDataFrame([(k, t, int(k < 300)) for k, t in enumerate(good + bad)] + [(-1, None, 1), (-2, "", 0), (-3, "odd", None)],
                                  "doc_id long, text string, quality int")
-    model = quality.train(rows.filter("doc_id % 3 != 0"), rows_per_label=150)
+    model = quality.train(rows, rows.filter("doc_id % 3 != 0"), rows_per_label=150)
     got = rows.filter("doc_id >= 0 and doc_id % 3 = 0").select("quality", quality.score(rows.text, model).alias("score")).toPandas()
     assert ((got.score >= 0.5) == (got.quality == 1)).mean() > 0.97
     empty = rows.filter("doc_id in (-1, -2)").select(quality.score(rows.text, model).alias("s")).collect()
     assert empty[0].s == empty[1].s and 0 <= empty[0].s <= 1
-    assert rows.limit(1).select(quality.score(rows.text, quality.train(rows.filter("quality = 1"))).alias("s")).first().s == 0.5
+    assert rows.limit(1).select(quality.score(rows.text, quality.train(rows, rows.filter("quality = 1"))).alias("s")).first().s == 0.5
 
 
 def test_a_score_does_not_depend_on_neighbours(spark):
