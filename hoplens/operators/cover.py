@@ -4,26 +4,20 @@ The older system's handle has no agent: ``(near_address, destination_address)``,
 where a NULL near address (a silent near hop) is a handle of its own.
 :func:`select_cover` keeps, per handle, the directive with the most
 occurrences (then any far reply, then a hash of its ID) — one grouped
-aggregation. :func:`greedy_cover` runs classic greedy set cover exactly: a
-directive only yields handles of its own destination, so the problem splits
-into independent pieces (destinations, or the connected components of the
-directive-handle graph when a directive spans destinations or a destination is
-too large for one task); each piece is solved in one task and the pieces' picks merge by
-(gain desc, ID asc), which is the order the global greedy would pick them in.
+aggregation. :func:`greedy_cover` runs classic greedy set cover exactly, many
+picks at a time: a directive that outranks all others it shares an uncovered
+handle with (by gain, then lower ID) is picked at once, because theirs can only
+shrink before its turn. Sorted by (gain desc, ID asc), the picks are in the order
+in which one-by-one greedy makes them.
 """
 
 from __future__ import annotations
 
-import heapq
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hoplens.functions.addresses import to16
 from hoplens.functions.hashing import md5_60
-from hoplens.operators.graph import connected_components
 from hoplens.operators.ordinals import with_ordinal
 from hoplens.session import work_dir
 
@@ -87,36 +81,6 @@ def cover_per_agent(cover: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- greedy cover
 
-# A piece with more (directive, handle) pairs than this is split into the
-# components of the directive-handle graph before the greedy runs.
-PIECE_PAIRS = 2_000_000
-
-_PICKS = T.StructType([T.StructField("probing_directive_id", T.LongType()),
-                       T.StructField("new_fdhs", T.LongType())])
-
-
-def _greedy_piece(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy set cover of one independent piece: lazy max-heap on (gain, -id)."""
-    sets: dict[int, set] = {}
-    for pid, handle in zip(pdf["probing_directive_id"].tolist(), pdf["handle"].tolist()):
-        sets.setdefault(int(pid), set()).add(handle)
-    heap = [(-len(s), pid) for pid, s in sets.items()]
-    heapq.heapify(heap)
-    covered: set = set()
-    picks = []
-    while heap:
-        neg_gain, pid = heapq.heappop(heap)
-        gain = len(sets[pid] - covered)
-        if gain == 0:
-            continue
-        if gain != -neg_gain:
-            heapq.heappush(heap, (-gain, pid))
-            continue
-        covered |= sets[pid]
-        picks.append((pid, gain))
-    return pd.DataFrame(picks, columns=["probing_directive_id", "new_fdhs"]).astype("int64")
-
-
 def greedy_cover(occurrences: DataFrame) -> DataFrame:
     """Rounds of greedy set cover over the handles each directive yields.
 
@@ -124,32 +88,24 @@ def greedy_cover(occurrences: DataFrame) -> DataFrame:
     (ties to the lower ID) until every handle is covered.
     """
     work_dir(occurrences.sparkSession)  # a checkpoint folder must exist
-    pairs = occurrences.select("probing_directive_id", *HANDLE).distinct()
     # A handle as one text key; NULL near addresses stay distinct from any address.
     handle = F.concat_ws("|", F.coalesce(F.hex("near_address"), F.lit("-")),
                          F.coalesce(F.hex("destination_address"), F.lit("-")))
-    dest_key = F.coalesce(F.hex("destination_address"), F.lit("-"))
-    spread = (pairs.select("probing_directive_id", dest_key.alias("d")).distinct()
-              .groupBy("probing_directive_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0])
-    pd_comp = None
-    if (spread or 0) <= 1:
-        # Every directive yields handles of one destination: the destination is the piece,
-        # unless one destination alone holds too many (directive, handle) pairs for one task.
-        pd_comp = pairs.select("probing_directive_id", dest_key.alias("component")).distinct()
-        largest = pairs.groupBy(dest_key.alias("d")).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-        if (largest or 0) > PIECE_PAIRS:
-            pd_comp = None
-    if pd_comp is None:
-        # Finest exact pieces: components of the graph linking directives to the handles they yield.
-        edges = pairs.select(F.concat(F.lit("p"), F.col("probing_directive_id").cast("string")).alias("src"),
-                             F.concat(F.lit("h"), handle).alias("dst")).distinct()
-        comps = connected_components(edges)
-        pd_comp = (comps.filter(F.col("vertex").startswith("p"))
-                   .select(F.substring("vertex", 2, 40).cast("long").alias("probing_directive_id"), "component"))
-    items = pairs.join(pd_comp, "probing_directive_id").select("component", "probing_directive_id",
-                                                                handle.alias("handle"))
-    # Written once (reliably) so numbering the picks does not run the Python step twice.
-    picks = items.groupBy("component").applyInPandas(_greedy_piece, schema=_PICKS).checkpoint()
+    uncovered = occurrences.select("probing_directive_id", handle.alias("handle")).distinct().checkpoint()
+    picks = None
+    while True:
+        gains = uncovered.groupBy("probing_directive_id").agg(F.count(F.lit(1)).alias("gain"))
+        rank = F.struct("gain", (-F.col("probing_directive_id")).alias("minus_id"))
+        best = uncovered.join(gains, "probing_directive_id").groupBy("handle").agg(F.max(rank).alias("best"))
+        # A directive that is the best for all its handles comes before every directive it competes with.
+        chosen = (best.groupBy("best").agg(F.count(F.lit(1)).alias("new_fdhs"))
+                  .filter(F.col("new_fdhs") == F.col("best.gain"))
+                  .select((-F.col("best.minus_id")).alias("probing_directive_id"), "new_fdhs").checkpoint())
+        picks = chosen if picks is None else picks.unionByName(chosen)
+        if chosen.isEmpty():
+            break
+        covered = uncovered.join(chosen, "probing_directive_id", "left_semi").select("handle").distinct()
+        uncovered = uncovered.join(covered, "handle", "left_anti").checkpoint()
     ranked = with_ordinal(picks, [F.col("new_fdhs").desc(), F.col("probing_directive_id")],
                           bucket=F.struct(-F.col("new_fdhs"), F.floor(F.col("probing_directive_id") / (1 << 24))),
                           name="_r")

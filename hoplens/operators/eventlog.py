@@ -156,11 +156,11 @@ def first_directives(bulk: DataFrame) -> DataFrame:
     return agg.select("probing_directive_id", *[F.col("r")[c].alias(c) for c in DIRECTIVE_VALUES], "variants")
 
 
-def status_series(lines: DataFrame, strict: bool = True) -> DataFrame:
+def status_series(lines: DataFrame) -> DataFrame:
     """Status events as a time series; absent numbers are 0.
 
-    Counters must fit a signed 64-bit value; a larger counter raises at
-    execution when ``strict`` (the default), else it is capped at NULL.
+    Counters must fit a signed 64-bit value; a larger counter fails the job at
+    execution.
     """
     j = F.from_json("line", _STATUS, JSON_OPTIONS)
     d = lines.select("file_name", "line_number", j.alias("j")).filter(
@@ -169,10 +169,7 @@ def status_series(lines: DataFrame, strict: bool = True) -> DataFrame:
     for c in STATUS_COUNTERS:
         v = F.coalesce(F.col("j")[c], F.lit(0).cast("decimal(38,0)"))
         too_big = v > F.lit(MAX_COUNTER).cast("decimal(38,0)")
-        if strict:
-            v = F.when(too_big, F.raise_error(F.lit(f"status counter {c} is 2^63 or more"))).otherwise(v)
-        else:
-            v = F.when(~too_big, v)
+        v = F.when(too_big, F.raise_error(F.lit(f"status counter {c} is 2^63 or more"))).otherwise(v)
         cols.append(v.cast("long").alias(c))
     rates = [F.coalesce(F.col("j")[c], F.lit(0.0)).alias(c) for c in STATUS_RATES]
     return d.select("file_name", "line_number", parse_rfc3339(F.col("j")["timestamp"]).alias("timestamp"),
@@ -219,7 +216,7 @@ def probe_order(first_dirs: DataFrame) -> DataFrame:
     d = first_dirs.withColumn("destination_text", ip_text("destination_addr"))
     d = d.withColumn("_h", md5_60(F.concat_ws(":", F.col("agent_id"), F.col("destination_text"))))
     order = [F.col("near_ttl"), F.col("_h"), F.col("probing_directive_id")]
-    return with_ordinal(d, order, bucket=F.struct(F.col("near_ttl"), F.shiftright(F.col("_h"), 44)),
+    return with_ordinal(d, order, bucket=F.struct(F.col("near_ttl"), F.shiftright(F.col("_h"), 50)),
                         name="rank").drop("_h")
 
 

@@ -29,7 +29,7 @@ def _region(zone) -> F.Column:
 def flatten_instances(instances: DataFrame, exclude=EXCLUDED_VMS) -> DataFrame:
     """Inventory records of agents with parsed fields; ``created_ok`` is False for a bad
     creation time (such rows are reported, not loaded)."""
-    inst = instances.filter(~F.col("name").isin(*exclude)).dropDuplicates(["snapshot_time", "name"])
+    inst = instances.filter(~F.col("name").isin(*exclude))
     nic = F.try_element_at(F.col("networkInterfaces"), F.lit(1))
     zone = _last_segment(F.col("zone"))
     return inst.select(
@@ -88,9 +88,9 @@ def agent_runtime(snapshot: DataFrame, reports: DataFrame) -> DataFrame:
 
     Report lines are trimmed and cut at the first '='; the key is the text
     before it as is, the value is trimmed, and a later line with the same key
-    wins. Restarts must be an unsigned 32-bit number.
+    wins. Restarts that are not a whole number are NULL.
     """
-    reps = reports.dropDuplicates(["snapshot_time", "agent_id"]).select(
+    reps = reports.select(
         "snapshot_time", "agent_id", F.col("error").alias("_error"), F.col("output").alias("_output"),
         F.lit(True).alias("_reported"))
     d = snapshot.select("snapshot_time", "agent_id", "vm_status").join(reps, ["snapshot_time", "agent_id"], "left")
@@ -122,8 +122,7 @@ def agent_runtime(snapshot: DataFrame, reports: DataFrame) -> DataFrame:
         val("status").alias("agent_container_status"),
         F.when(F.year(started) > 1, started).alias("agent_container_started_time"),
         val("service").alias("agent_service_state"),
-        F.when(val("restarts").rlike(r"^[0-9]{1,10}$") & (val("restarts").try_cast("long") <= 4294967295),
-               val("restarts").try_cast("long")).alias("agent_service_restarts"),
+        F.when(val("restarts").rlike(r"^[+-]?[0-9]+$"), val("restarts").try_cast("long")).alias("agent_service_restarts"),
         F.coalesce(failed, F.when(image.isNull(), F.lit("no container"))).alias("version_error"))
 
 

@@ -69,19 +69,19 @@ def _fdh_struct():
     return F.struct(*[F.col(c) for c in FDH_KEY])
 
 
+def _estimated_distinct(value) -> F.Column:
+    """Number of distinct values by a theta sketch of 2^14 hashes: exact until the sketch is full, then within about 1 %."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, 14))
+
+
 def summarize_fdhs(fdhs: DataFrame, exact: bool = True) -> DataFrame:
-    """rows, rows_without_far, distinct handles (exact, or an HLL++ estimate that is made
-    exact when it is small) and agents."""
-    handles = (F.count_distinct(_fdh_struct()) if exact
-               else F.approx_count_distinct(_fdh_struct(), 0.01))
+    """rows, rows_without_far, distinct handles (exact, or estimated in one pass) and agents."""
+    handles = F.count_distinct(_fdh_struct()) if exact else _estimated_distinct(F.xxhash64(*FDH_KEY))
     name = "fdhs" if exact else "fdhs_estimate"
     out = fdhs.agg(F.count(F.lit(1)).alias("rows"),
                    F.count_if(F.col("far_addr").isNull()).alias("rows_without_far"),
                    handles.alias(name), F.count_distinct("agent_id").alias("agents"))
-    out = out.select("rows", "rows_without_far", F.col(name).cast("long"), "agents")
-    if not exact and out.first()[name] < EXACT_BELOW:
-        return summarize_fdhs(fdhs, exact=True).withColumnRenamed("fdhs", name)
-    return out
+    return out.select("rows", "rows_without_far", F.col(name).cast("long"), "agents")
 
 
 def far_silence_per_agent(fdhs: DataFrame) -> DataFrame:
@@ -205,23 +205,10 @@ def twin_hop_agreement(fdhs: DataFrame, pds: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("common_hours"), F.count("_agree").alias("agree_hours")))
 
 
-EXACT_BELOW = 200  # estimates under this are replaced by exact counts (HLL++ is not exact there)
-
-
 def approx_distinct_near_per_agent(fdhs: DataFrame) -> DataFrame:
-    """Rows and an estimate of distinct near hops per agent and day.
-
-    Groups whose HLL++ estimate is small get an exact count instead, from a
-    second pass over just those groups' distinct values.
-    """
-    d = fdhs.withColumn("day", F.date_trunc("day", "capture_time"))
-    est = d.groupBy("agent_id", "day").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("near_addr", 0.01).cast("long").alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select("agent_id", "day")
-    exact = (d.join(small, ["agent_id", "day"], "left_semi").groupBy("agent_id", "day")
-             .agg(F.count_distinct("near_addr").alias("_exact")))
-    return (est.join(exact, ["agent_id", "day"], "left")
-            .select("agent_id", "day", "rows", F.coalesce("_exact", "_est").cast("long").alias("near_estimate")))
+    """Rows and an estimate of distinct near hops per agent and day; small numbers are exact."""
+    return fdhs.groupBy("agent_id", F.date_trunc("day", "capture_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), _estimated_distinct(F.col("near_addr")).alias("near_estimate"))
 
 
 def approx_reply_delay_quantiles(fies: DataFrame, pds: DataFrame) -> DataFrame:

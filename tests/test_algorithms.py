@@ -90,14 +90,17 @@ def test_greedy_cover_matches_sequential_greedy(spark):
     got = [(r.probing_directive_id, r.new_fdhs) for r in cover.greedy_cover(df).orderBy("round").collect()]
     assert got == want
     assert sum(g for _, g in got) == len(set().union(*sets.values()))
-    # The same answer when pieces are split into directive-handle components.
-    limit = cover.PIECE_PAIRS
-    cover.PIECE_PAIRS = 10
-    try:
-        split = [(r.probing_directive_id, r.new_fdhs) for r in cover.greedy_cover(df).orderBy("round").collect()]
-    finally:
-        cover.PIECE_PAIRS = limit
-    assert split == want
+    assert cover.greedy_cover(df.limit(0)).count() == 0
+
+
+def test_greedy_cover_with_a_directive_that_spans_destinations(spark):
+    # Directive 9 competes with all others, so each pick changes what the next one gains.
+    sets = {9: {(bytes([n]) * 4, bytes([d]) * 4) for n in range(3) for d in range(4)}}
+    sets |= {k: {(bytes([n]) * 4, bytes([k % 4]) * 4) for n in range(k % 3, 5)} for k in range(1, 9)}
+    df = spark.createDataFrame([(*handle, pid) for pid, handles in sets.items() for handle in handles],
+                               "near_address binary, destination_address binary, probing_directive_id long")
+    got = [(r.probing_directive_id, r.new_fdhs) for r in cover.greedy_cover(df).orderBy("round").collect()]
+    assert got == _greedy(sets)
 
 
 def test_cover_is_complete(spark):

@@ -67,3 +67,11 @@ def test_report_values(runtime):
     assert fit.agent_container_started_time == dt.datetime(2026, 5, 20, 1, 2, 3, 500000)
     assert (looping.agent_service_restarts, looping.agent_image_digest, looping.agent_container_started_time) == (41, None, None)
     assert runtime["bare"].agent_service_restarts == 3 and runtime["asleep"].agent_image is None
+
+
+@pytest.mark.parametrize("text, restarts", [("5000000000", 5000000000), ("-1", -1), ("2.5", None), ("many", None)])
+def test_restarts_are_whole_numbers_of_any_size(spark, text, restarts):
+    snapshot = spark.createDataFrame([(NOON, "vp-gull", "RUNNING")], "snapshot_time timestamp, agent_id string, vm_status string")
+    reports = spark.createDataFrame([(NOON, "vp-gull", None, f"service=active\nrestarts={text}")],
+                                    "snapshot_time timestamp, agent_id string, error string, output string")
+    assert fleet.agent_runtime(snapshot, reports).first().agent_service_restarts == restarts
