@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -95,10 +96,10 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     labels = table.column("label").to_numpy()
     if len(set(labels.tolist())) < 2:
         return QualityModel(np.zeros(BUCKETS, np.int64), 0.0)
-    texts = [(np.asarray(b.values, dtype=np.int64), np.asarray(c.values, dtype=np.float64))
-             for b, c in zip(table.column("buckets"), table.column("counts"))]
+    # Views of the received table, not copies of it.
+    texts = [(np.asarray(b.values), np.asarray(c.values)) for b, c in zip(table.column("buckets"), table.column("counts"))]
     # One order whatever order the tasks answered in, so that a run can be repeated.
-    order = sorted(range(len(texts)), key=lambda k: (len(texts[k][0]), texts[k][0].tobytes(), texts[k][1].tobytes()))
+    order = sorted(range(len(texts)), key=lambda k: sha256(texts[k][0].tobytes() + texts[k][1].tobytes()).digest())
     return _descend([texts[k] for k in order], labels[order], dimensions, epochs, rate, seed)
 
 
