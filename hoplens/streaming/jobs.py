@@ -4,9 +4,8 @@ Sources are file streams (new Parquet files in a landing folder). Every sink
 is a ``foreachBatch`` that writes the micro-batch to its own folder
 (``batch=<id>``) with overwrite, so a batch replayed after a failure replaces
 its own output: with the checkpoint this gives exactly-once tables that a
-restart resumes without loss or duplicates. Static sides (segment manifest,
-directive table) are materialized once per run and broadcast after a size
-check.
+restart resumes without loss or duplicates. How the static sides (segment
+manifest, directive table) are joined is left to Spark.
 """
 
 from __future__ import annotations
@@ -37,9 +36,9 @@ def _batch_writer(target: str):
     return write
 
 
-def run_to_end(stream: DataFrame, target: str, checkpoint: str, writer=None) -> None:
+def run_to_end(stream: DataFrame, target: str, checkpoint: str, writer=None, mode: str = "append") -> None:
     """Process everything available now, then stop; a later run resumes from ``checkpoint``."""
-    query = (stream.writeStream.foreachBatch(writer or _batch_writer(target))
+    query = (stream.writeStream.outputMode(mode).foreachBatch(writer or _batch_writer(target))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -92,32 +91,26 @@ def stream_hourly_captures(spark: SparkSession, rows_folder: str, segments: Data
                            max_files: int | None = None, allowed_lateness_hours: int = 24) -> DataFrame:
     """Captures and near replies per agent and event-time hour over the arriving rows.
 
-    Each micro-batch adds its counts per (agent, hour) to the previous
-    version of the totals table and writes the next version
-    (``<target>/totals/batch=<id>``), so rows that arrive late, even hours
-    after their window, still count, and the state is one row per window, not
-    per batch. Every batch also emits, once, the windows that ended more than
-    ``allowed_lateness_hours`` before the latest event time seen
+    A streaming aggregation keeps one row per window in its state, and every
+    micro-batch writes the new totals of the windows it changed. No window is
+    ever dropped from the state, so rows that arrive late, even hours after
+    their window, still count. Every batch also emits, once, the windows that
+    ended more than ``allowed_lateness_hours`` before the latest event time seen
     (``<target>/emitted``), for consumers that want final windows only.
     """
     manifest = cap.good_segments(segments)
     directives = pds.select("pd_id", "agent_id")
     rows = file_stream(spark, rows_folder, FIE_ROWS, glob, max_files)
     fies = cap.decode_rows(_located(rows, manifest)).join(directives, "pd_id", "inner")
+    totals = (fies.groupBy("agent_id", F.window("capture_time", "1 hour").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("captures"), F.count_if(is_reply("near_reply_addr")).alias("near_replies"))
+              .select("agent_id", F.col("hour.start").alias("window_start"), "captures", "near_replies"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("agent_id", F.window("capture_time", "1 hour").start.alias("window_start")).agg(
-            F.count(F.lit(1)).alias("captures"), F.count_if(is_reply("near_reply_addr")).alias("near_replies"))
-        previous = _totals_version(spark, target, before=batch_id)
-        if previous is not None:
-            partial = previous.unionByName(partial).groupBy("agent_id", "window_start").agg(
-                F.sum("captures").alias("captures"), F.sum("near_replies").alias("near_replies"))
-        partial.select("agent_id", "window_start", F.col("captures").cast("long"),
-                       F.col("near_replies").cast("long")) \
-            .write.mode("overwrite").parquet(f"{target}/totals/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{target}/totals/batch={batch_id}")
         _emit_closed(spark, target, batch_id, allowed_lateness_hours)
 
-    run_to_end(fies, target, checkpoint, write)
+    run_to_end(totals, target, checkpoint, write, mode="update")
     return hourly_totals(spark, target)
 
 
@@ -132,31 +125,15 @@ def _emit_closed(spark: SparkSession, target: str, batch_id: int, lateness_hours
     closed.write.mode("overwrite").parquet(f"{emitted_path}/batch={batch_id}")
 
 
-def _totals_version(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """The latest totals version (below batch ``before`` when given), or None if there is none.
-
-    A replayed batch rewrites its own version from the one before it, which
-    keeps the totals exactly-once.
-    """
+def hourly_totals(spark: SparkSession, target: str) -> DataFrame:
+    """Per (agent, hour) counts of everything the stream has read so far: each window's latest totals."""
     from hoplens.sinks.tables import path_exists
     path = f"{target}/totals"
     if not path_exists(spark, path):
-        return None
-    versions = spark.read.parquet(path)
-    if before is not None:
-        versions = versions.filter(F.col("batch") < before)
-    latest = versions.agg(F.max("batch")).first()[0]
-    if latest is None:
-        return None
-    return versions.filter(F.col("batch") == latest).drop("batch")
-
-
-def hourly_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Per (agent, hour) counts of everything the stream has read so far."""
-    totals = _totals_version(spark, target)
-    if totals is None:
         return spark.createDataFrame([], "agent_id string, window_start timestamp, captures long, near_replies long")
-    return totals
+    return (spark.read.parquet(path).groupBy("agent_id", "window_start")
+            .agg(F.max_by(F.struct("captures", "near_replies"), "batch").alias("latest"))
+            .select("agent_id", "window_start", "latest.*"))
 
 
 def closed_windows(spark: SparkSession, target: str, allowed_lateness_hours: int = 24) -> DataFrame:
@@ -191,12 +168,7 @@ def stream_connection_state(spark: SparkSession, lines_folder: str, target: str,
                        F.col("s")["agent_address"].alias("agent_address"),
                        F.col("s")["event_time"].alias("last_event_time"), "events")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/updates/batch={batch_id}")
-
-    query = (out.writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_to_end(out, target, checkpoint, _batch_writer(f"{target}/updates"), mode="update")
     return current_state(spark, target)
 
 
