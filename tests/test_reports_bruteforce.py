@@ -1,5 +1,6 @@
 """Reports over captures, handles and events against plain counting of the same rows."""
 
+import hashlib
 import ipaddress
 import json
 import os
@@ -7,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from hoplens.operators import fleet
+from hoplens.operators import eventlog, fleet
 from hoplens.plans import inputs
 from hoplens.plans import queries as q
 from hoplens.sources import landed
@@ -141,3 +142,34 @@ def test_agents_of_the_connection_log(spark, folder):
         times[r.agent_id].append(r.event_time)
     assert logged <= set(times)
     _same(q.connected_agents(spark, folder), [(agent, len(v), min(v), max(v)) for agent, v in times.items()])
+
+
+def test_estimates_are_close(spark, folder, handles, pds):
+    days, delays = defaultdict(list), defaultdict(list)
+    for r in handles:
+        days[r.agent_id, r.capture_time.date()].append(_bytes(r.near_addr))
+    got = {(r.agent_id, r.day.date()): r for r in q.approx_distinct_near_per_agent(spark, folder).collect()}
+    assert set(got) == set(days)
+    for key, hops in days.items():
+        exact = len(set(hops))
+        assert got[key].rows == len(hops) and abs(got[key].near_estimate - exact) <= (0.1 * exact if exact >= 100 else 0)
+    for r in inputs.fies(spark, folder).collect():
+        if r.pd_id in pds and r.near_reply_recv_time is not None:
+            delays[pds[r.pd_id].agent_id].append((r.capture_time - r.near_reply_recv_time).total_seconds())
+    got = {r.agent_id: r for r in q.approx_reply_delay_quantiles(spark, folder).collect()}
+    assert set(got) == set(delays)
+    for agent, known in delays.items():
+        assert got[agent].samples == len(known)
+        for share, value in ((0.5, got[agent].p50), (0.9, got[agent].p90), (0.99, got[agent].p99)):
+            below, up_to = sum(d < value for d in known), sum(d <= value for d in known)
+            assert below - 1 - 0.01 * len(known) <= share * len(known) <= up_to + 0.01 * len(known)
+
+
+def test_probe_order(spark, folder):
+    def place(r):
+        address = ipaddress.IPv6Address(_bytes(r.destination_addr))
+        digest = hashlib.md5(f"{r.agent_id}:{address.ipv4_mapped or address}".encode()).hexdigest()
+        return r.near_ttl, int(digest[:15], 16), r.probing_directive_id
+
+    directives = eventlog.first_directives(eventlog.bulk_directives(landed.event_lines(spark, folder))).collect()
+    _same(q.order_pds(spark, folder), [(r.probing_directive_id, rank) for rank, r in enumerate(sorted(directives, key=place))])
