@@ -7,8 +7,10 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hoplens.operators import eventlog, fleet
+from hoplens.operators import handles as handle_reports
 from hoplens.plans import inputs
 from hoplens.plans import queries as q
 from hoplens.sources import landed
@@ -173,3 +175,28 @@ def test_probe_order(spark, folder):
 
     directives = eventlog.first_directives(eventlog.bulk_directives(landed.event_lines(spark, folder))).collect()
     _same(q.order_pds(spark, folder), [(r.probing_directive_id, rank) for rank, r in enumerate(sorted(directives, key=place))])
+
+
+def test_twin_hops(spark, folder):
+    """Addresses cut to their last byte, so that hops of twins agree now and then."""
+    coarse = inputs.fdhs(spark, folder)
+    for column in ("near_addr", "far_addr"):
+        coarse = coarse.withColumn(column, F.substring(column, 16, 1))
+    near, far, pds = defaultdict(set), defaultdict(set), inputs.pds(spark, folder)
+    for r in coarse.collect():
+        key = r.pd_id, r.capture_time.replace(minute=0, second=0, microsecond=0)
+        near[key].add(_bytes(r.near_addr))
+        far[key].update({_bytes(r.far_addr)} - {None})
+    hours, targets = defaultdict(set), defaultdict(list)
+    for pd_id, hour in near:
+        hours[pd_id].add(hour)
+    for pd in pds.collect():
+        targets[pd.agent_id, _bytes(pd.destination_addr), pd.near_ttl].append(pd.pd_id)
+    want = []
+    for (agent, destination, ttl), lower in targets.items():
+        for a in lower:
+            for b in targets.get((agent, destination, ttl + 1), ()):
+                common = hours[a] & hours[b]
+                if common:
+                    want.append((a, b, agent, destination, len(common), sum(bool(far[a, h] & near[b, h]) for h in common)))
+    _same(handle_reports.twin_hop_agreement(coarse, pds), want)
