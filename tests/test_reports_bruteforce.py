@@ -178,10 +178,10 @@ def test_probe_order(spark, folder):
 
 
 def test_twin_hops(spark, folder):
-    """Addresses cut to their last byte, so that hops of twins agree now and then."""
-    coarse = inputs.fdhs(spark, folder)
+    """Addresses cut to their last digit and times to the day, so that hops of twins agree now and then."""
+    coarse = inputs.fdhs(spark, folder).withColumn("capture_time", F.date_trunc("day", "capture_time"))
     for column in ("near_addr", "far_addr"):
-        coarse = coarse.withColumn(column, F.substring(column, 16, 1))
+        coarse = coarse.withColumn(column, F.encode(F.substring(F.hex(column), 32, 1), "UTF-8"))
     near, far, pds = defaultdict(set), defaultdict(set), inputs.pds(spark, folder)
     for r in coarse.collect():
         key = r.pd_id, r.capture_time.replace(minute=0, second=0, microsecond=0)
@@ -199,4 +199,16 @@ def test_twin_hops(spark, folder):
                 common = hours[a] & hours[b]
                 if common:
                     want.append((a, b, agent, destination, len(common), sum(bool(far[a, h] & near[b, h]) for h in common)))
+    assert any(row[-1] for row in want)
     _same(handle_reports.twin_hop_agreement(coarse, pds), want)
+
+
+def test_older_handles(spark, folder):
+    directives = defaultdict(list)
+    for r in inputs.event_directives(spark, folder).collect():
+        directives[r.probing_directive_id].append(r)
+    want = [(f.sequence_number, d.agent_id, d.ip_version, _bytes(f.near_reply_address), _bytes(d.destination_addr), f.capture_timestamp,
+             d.probing_directive_id, d.near_ttl, _bytes(f.far_reply_address))
+            for f in q.export_lite_fies(spark, folder).collect() if f.near_reply_address is not None
+            for d in directives[f.probing_directive_id]]
+    _same(q.compute_fdhs_legacy(spark, folder).withColumn("capture_time", F.unix_seconds("capture_time")), want)
