@@ -80,17 +80,17 @@ def entropy_ranks(documents: DataFrame, text: str = "text") -> np.ndarray:
 def _features(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(document, hash) of the features in order; the words of a text too short to have any stand in for them."""
     levels = _levels(data)
-    inside = _inside(offsets, len(levels))
     at = np.zeros(0, dtype=np.int64)
     if len(levels) >= NEIGHBOURS:
-        rank = np.where(inside, ranks[levels], LEVELS)
-        best = (rank << 32) + np.arange(len(rank))
+        best = (ranks[levels] << 32) + np.arange(len(levels))
         span = 1
         while span < NEIGHBOURS:  # after each step, the best of the next 2 * span windows
             best = np.minimum(best[:-span], best[span:])
             span *= 2
-        leads = np.bincount(best & 0xFFFFFFFF, minlength=len(rank))
-        at = np.flatnonzero((leads >= LEADS) & inside)
+        # Only neighbourhoods within one text count, so that its features do not depend on the texts beside it.
+        crossing = np.concatenate([[0], np.cumsum(~_inside(offsets, len(levels)))])
+        best = best[crossing[NEIGHBOURS:] == crossing[:-NEIGHBOURS]]
+        at = np.flatnonzero(np.bincount(best & 0xFFFFFFFF, minlength=len(levels)) >= LEADS)
     featured = np.zeros(len(offsets) - 1, dtype=bool)
     featured[np.searchsorted(offsets, at, side="right") - 1] = True
     starts, ends, first_words = word_spans(data, offsets)

@@ -87,6 +87,18 @@ def test_fingerprints(spark, texts):
     assert rows.a.iloc[-1] == rows.b.iloc[-1] == "" and rows.near.iloc[-1] == 1 and rows.far.iloc[-1] == 0
 
 
+def test_a_fingerprint_does_not_depend_on_neighbours(spark, texts):
+    ranks = np.random.default_rng(3).permutation(fingerprints.LEVELS)
+    before, after = texts[10], texts[20]
+    for text in (max(texts[:300], key=len), "few words that fill no neighbourhood"):
+        marks = set()
+        for batch in ([text], [text, before, after], [before, after, text], [before, text, after], [after, text, before]):
+            rows = spark.createDataFrame([(t,) for t in batch], "text string").coalesce(1)
+            found = rows.select("text", fingerprints.fingerprint(F.col("text"), ranks).alias("mark")).collect()
+            marks.update(r.mark for r in found if r.text == text)
+        assert len(marks) == 1
+
+
 def _page(body, note):
     return (f"<html><head><title>T</title><script>if (a < b) x('</p>')</script></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>{note}</div>"
             f"<div id=page-7>Our motto<div class=story>{body}</div><section class=comments><p>First!</p></section></div><aside>More</aside><footer>End</footer>")
