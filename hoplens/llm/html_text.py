@@ -40,8 +40,6 @@ OUTSIDE_NAMES = set("nav navigation navbar menu breadcrumb breadcrumbs header ma
                     "advertisement sponsor sponsored promo banner cookie cookies consent notice alert popup modal newsletter subscribe "
                     "share sharing social related comment comments disqus login search pagination pager widget complementary "
                     "contentinfo skip".split())
-#: The part of the changing text that the main element must hold.
-WHOLE = 0.99
 
 
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
@@ -118,11 +116,11 @@ def deduce_templates(pages: DataFrame, url: str = "url", html: str = "html") ->
     changing = slots.filter((F.col("chars") > 0) & (~F.col("constant") | (F.col("pages") == 1)))
     # Each slot counts for every element around it; an equivalence class counts once, at its innermost element.
     names = F.split("path", "/")
-    around = changing.select("host", "chars", F.explode(F.transform(
+    around = changing.select("host", F.explode(F.transform(
         F.sequence(F.lit(1), F.size(names)), lambda k: F.array_join(F.slice(names, F.lit(1), k), "/"))).alias("path"))
-    held = around.groupBy("host", "path").agg(F.sum("chars").alias("held"))
-    totals = changing.groupBy("host").agg(F.sum("chars").alias("total"))
-    classes = (held.join(totals, "host").filter(F.col("held") >= WHOLE * F.col("total")).join(slots.select("host", "path", "vector"), ["host", "path"])
+    held = around.groupBy("host", "path").agg(F.count("*").alias("held"))
+    totals = changing.groupBy("host").agg(F.count("*").alias("total"))
+    classes = (held.join(totals, "host").filter(F.col("held") == F.col("total")).join(slots.select("host", "path", "vector"), ["host", "path"])
                .groupBy("host", "vector").agg(F.max_by("path", F.length("path")).alias("path")))
     return classes.groupBy("host").agg(F.max_by("path", F.length("path")).alias("main"))
 

@@ -113,6 +113,17 @@ def test_main_text(spark):
     assert got == {**{k: f"Tide {k + 1} Low & high water {' '.join(['ebb'] * (k + 1))}" for k in range(5)}, 10: "", 11: "just text", 12: ""}
 
 
+def _main_texts(spark, pages):
+    table = spark.createDataFrame([(k, *page) for k, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in html_text.extract_text(table).orderBy("page_id").collect()]
+
+
+def test_short_texts_beside_a_long_one_stay(spark):
+    stories = [f"{'ebb and flow ' * 400}{k}" for k in range(4)]
+    pages = [("https://sea.example/", f"<body><article><h1>Tide {k}</h1><div class=story>{story}</div></article>") for k, story in enumerate(stories)]
+    assert _main_texts(spark, pages) == [f"Tide {k} {story}" for k, story in enumerate(stories)]
+
+
 def test_urls_are_judged_at_fetch_time(spark):
     rnd, start = random.Random(7), dt.datetime(2026, 1, 1)
     domains = ["example", "bad.example", "a.bad.example", "good.example"]
