@@ -34,38 +34,50 @@ CONTAINERS = set("html body main article section div header footer nav aside for
 #: Elements within a line; any other element parts blocks.
 INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that are never part of an article.
-OUTSIDE = set("head nav header footer aside form menu button select dialog".split())
-#: Words in class, id and role that mark menus, headers, footers, sidebars, notices, adverts and reader comments.
+OUTSIDE = set("nav header footer aside menu button select dialog".split())
+#: Elements that hold the article, whatever their names say.
+INSIDE = set("html body main article".split())
+#: Names in class, id and role that mark menus, headers, footers, sidebars, notices, adverts and reader comments.
 OUTSIDE_NAMES = set("nav navigation navbar menu breadcrumb breadcrumbs header masthead footer sidebar aside ad ads advert adverts "
                     "advertisement sponsor sponsored promo banner cookie cookies consent notice alert popup modal newsletter subscribe "
                     "share sharing social related comment comments disqus login search pagination pager widget complementary "
                     "contentinfo skip".split())
+#: Words that such names may be joined with; with any other, as in "has-sidebar", a name says something else.
+NAME_PARTS = set("site main top bottom global container wrapper area list links buttons box bar".split())
+
+
+def _is_outside(name: str) -> bool:
+    """Whether a class, id or role as a whole marks an element outside the article."""
+    words = set(re.findall(r"[a-z]+", name))
+    return not words.isdisjoint(OUTSIDE_NAMES) and words <= OUTSIDE_NAMES | NAME_PARTS
 
 
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name in paths, and whether it is outside the article."""
-    names = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower()
-    parts = re.findall(r"[a-z]+", re.sub(r"\d+", "", names))
-    return ".".join([tag, *parts]), tag in OUTSIDE or not OUTSIDE_NAMES.isdisjoint(parts)
+    names = re.sub(r"\d+", "", " ".join("".join(m) for m in _NAMED.findall(attributes)).lower())
+    outside = tag in OUTSIDE or tag not in INSIDE and any(map(_is_outside, names.split()))
+    return ".".join([tag, *re.findall(r"[a-z]+", names)]), outside
 
 
 def read_blocks(html: str) -> list[tuple[str, str]]:
     """(path, raw text) in page order; markup within lines is gone, and other markup leaves a line feed.
 
     The path names the containers around the text; one outside the article
-    ends in "!". Elements left open end with the element around them.
+    ends in "!". Elements left open end with the element around them. A form is
+    outside unless it holds more text than there is around the page's forms:
+    some sites wrap whole pages in one.
     """
-    found: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path, outside
-    at, path = 0, ""
+    found: list[tuple[str, str, int]] = []  # path, text, number of the form around it
+    stack: list[tuple[str, str, bool, int]] = []  # tag, path, outside, form
+    at, path, form, forms = 0, "", 0, 0
     for mark in _MARKUP.finditer(html):
         if mark.start() > at:
-            found.append((path, html[at:mark.start()]))
+            found.append((path, html[at:mark.start()], form))
         at = mark.end()
         tag = (mark[3] or "").lower()
         if not tag or tag in INLINE:
             continue
-        found.append((path, "\n"))
+        found.append((path, "\n", form))
         if tag not in CONTAINERS:
             continue
         if mark[2]:
@@ -74,13 +86,20 @@ def read_blocks(html: str) -> list[tuple[str, str]]:
                 del stack[level:]
         elif not mark[4].endswith("/"):
             label, outside = _label(tag, mark[4])
-            outer = stack[-1] if stack else ("", "", False)
-            outside = outside or outer[2]
-            stack.append((tag, f"{outer[1].removesuffix('!')}/{label}" + "!" * outside, outside))
-        path = stack[-1][1] if stack else ""
+            outer = stack[-1] if stack else ("", "", False, 0)
+            outside = tag != "main" and (outside or outer[2])
+            if tag == "form" and not form:
+                forms += 1
+                form = forms
+            stack.append((tag, f"{outer[1].removesuffix('!')}/{label}" + "!" * outside, outside, form))
+        path, form = (stack[-1][1], stack[-1][3]) if stack else ("", 0)
     if at < len(html):
-        found.append((path, html[at:]))
-    return found
+        found.append((path, html[at:], form))
+    sizes = [0] * (forms + 1)
+    for path, text, form in found:
+        if forms and not path.endswith("!"):
+            sizes[form] += len(text.strip())
+    return [(path.removesuffix("!") + "!" if form and sizes[form] <= sizes[0] else path, text) for path, text, form in found]
 
 
 def _joined(parts: list[str]) -> str:

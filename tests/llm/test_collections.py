@@ -124,6 +124,13 @@ def test_short_texts_beside_a_long_one_stay(spark):
     assert _main_texts(spark, pages) == [f"Tide {k} {story}" for k, story in enumerate(stories)]
 
 
+def test_wrappers_of_whole_pages_are_not_outside(spark):
+    wrapped = ["<body class='has-sidebar'><p>Tide</p>", "<body class=sidebar><p>Tide</p>", "<body><div id=page class='with-nav no-sidebar'><p>Tide</p></div>",
+               "<body><form id=all><nav>Home</nav><div><p>Tide</p></div></form>", "<html><head><title>T</title><body><p>Tide</p>",
+               "<body><div class=sidebar>More</div><div class='site-footer'>End</div><form>Name</form><p>Tide</p>"]
+    assert _main_texts(spark, [(f"https://sea{k}.example/", page) for k, page in enumerate(wrapped)]) == ["Tide"] * len(wrapped)
+
+
 def test_urls_are_judged_at_fetch_time(spark):
     rnd, start = random.Random(7), dt.datetime(2026, 1, 1)
     domains = ["example", "bad.example", "a.bad.example", "good.example"]
