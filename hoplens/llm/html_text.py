@@ -1,19 +1,18 @@
 """Main text of web pages, by deducing the template that pages of a host share.
 
-A page is a sequence of structural tokens: its container elements, named by
-their path with class and id. Tokens of one host with the same occurrence
-vector, the pages that have them, form an equivalence class. Classes that lie
-within one another make up the template; what it leaves open are slots. Slots whose text
-never changes, or whose element says that it is a menu, advert or the like,
-belong to the template too; the main text is what the innermost template
-element around all other slots holds.
-
-Occurrence vectors are compared by hashes that tasks combine before the shuffle,
-so no task needs all pages of a host.
+A page is a set of slots: its container elements, named by their path with
+class and id, with the text that each holds itself. Slots whose text stays the
+same while the pages around them differ belong to the host's template, as do
+those whose element says that it is a menu, advert or the like. The main text
+is what all other slots hold.
+
+Texts are compared by hashes that tasks combine before the shuffle, so no task
+needs all pages of a host.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from html import unescape
@@ -44,6 +43,8 @@ OUTSIDE_NAMES = set("nav navigation navbar menu breadcrumb breadcrumbs header ma
                     "contentinfo skip".split())
 #: Words that such names may be joined with; with any other, as in "has-sidebar", a name says something else.
 NAME_PARTS = set("site main top bottom global container wrapper area list links buttons box bar".split())
+#: Differing pages on which a slot must have the same text to be template; fewer may be versions of one article.
+SUPPORT = 3
 
 
 def _is_outside(name: str) -> bool:
@@ -106,42 +107,35 @@ def _joined(parts: list[str]) -> str:
     return " ".join(unescape("".join(parts)).split())
 
 
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+
+
 def _structure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per page and path, with the path's own text on that page; none for paths outside the article."""
+    """A row per page and slot with text, with hashes of the page's and the slot's text; none for slots outside the article."""
     for batch in batches:
         hosts, pages, paths, texts = [], [], [], []
-        for host, page, html in zip(batch.column("host"), batch.column("page"), batch.column("html")):
+        for host, html in zip(batch.column("host"), batch.column("html")):
             own: dict[str, list[str]] = {}
             for path, text in read_blocks(html.as_py() or ""):
-                own.setdefault(path, []).append(text)
-            for path, parts in own.items():
-                hosts.append(host.as_py())
-                pages.append(page.as_py())
-                paths.append(path)
-                texts.append("" if path.endswith("!") else _joined(parts))
+                if not path.endswith("!"):
+                    own.setdefault(path, []).append(text)
+            slots = {path: text for path, parts in own.items() if (text := _joined(parts))}
+            hosts += [host.as_py()] * len(slots)
+            pages += [_digest("\n".join(slots.values()))] * len(slots)
+            paths += slots
+            texts += map(_digest, slots.values())
         yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(paths, pa.string()),
-                                          pa.array(texts, pa.string())], ["host", "page", "path", "text"])
+                                          pa.array(texts, pa.int64())], ["host", "page", "path", "text"])
 
 
 def deduce_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(host, main): per host, the path of the element that holds the main text."""
-    rows = pages.select(host_of(F.col(url)).alias("host"), F.monotonically_increasing_id().alias("page"), F.col(html).alias("html"))
-    tokens = rows.mapInArrow(_structure, "host string, page long, path string, text string")
-    tokens = tokens.filter(~F.col("path").endswith("!"))
-    size, digest = F.length("text"), F.xxhash64("text")
-    slots = tokens.groupBy("host", "path").agg(
-        F.bit_xor(F.xxhash64("page")).alias("vector"), F.count("*").alias("pages"), F.sum(size).alias("chars"),
-        (F.min(digest) == F.max(digest)).alias("constant"))
-    changing = slots.filter((F.col("chars") > 0) & (~F.col("constant") | (F.col("pages") == 1)))
-    # Each slot counts for every element around it; an equivalence class counts once, at its innermost element.
-    names = F.split("path", "/")
-    around = changing.select("host", F.explode(F.transform(
-        F.sequence(F.lit(1), F.size(names)), lambda k: F.array_join(F.slice(names, F.lit(1), k), "/"))).alias("path"))
-    held = around.groupBy("host", "path").agg(F.count("*").alias("held"))
-    totals = changing.groupBy("host").agg(F.count("*").alias("total"))
-    classes = (held.join(totals, "host").filter(F.col("held") == F.col("total")).join(slots.select("host", "path", "vector"), ["host", "path"])
-               .groupBy("host", "vector").agg(F.max_by("path", F.length("path")).alias("path")))
-    return classes.groupBy("host").agg(F.max_by("path", F.length("path")).alias("main"))
+    """(host, template): the paths of the slots whose text is the same on all pages of the host that have them."""
+    rows = pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html"))
+    slots = (rows.mapInArrow(_structure, "host string, page long, path string, text long").groupBy("host", "path")
+             .agg((F.min("text") == F.max("text")).alias("constant"), F.count_distinct("page").alias("pages")))
+    return (slots.filter(F.col("constant") & (F.col("pages") >= SUPPORT))
+            .groupBy("host").agg(F.collect_list("path").alias("template")))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -149,24 +143,23 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url: str = "url",
 
     Character references are decoded and white space becomes single spaces.
     Null and empty pages have an empty text, as have pages without an article.
-    Pages without a host are taken as one host; a page that lacks its host's
-    main element gives all text that is not marked as outside an article.
+    Pages without a host are taken as one host; a page with nothing but its
+    host's template gives all text that is not marked as outside an article.
     Repeated rows stay.
     """
     where = new_run_dir(pages.sparkSession, "templates")
     deduce_templates(pages, url, html).write.parquet(where)  # reread, so that Spark knows its size when it plans the join
-    templates = pages.sparkSession.read.schema("host string, main string").parquet(where)
+    templates = pages.sparkSession.read.schema("host string, template array<string>").parquet(where)
     rows = pages.select(F.col(id_column).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"), host_of(F.col(url)).alias("host"))
 
     @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, mains: pa.Array) -> pa.Array:
+    def main_text(htmls: pa.Array, templates: pa.Array) -> pa.Array:
         out = []
-        for page, main in zip(htmls, mains):
+        for page, paths in zip(htmls, templates):
             blocks = [b for b in read_blocks(page.as_py() or "") if not b[0].endswith("!")]
-            root = main.as_py() or ""
-            inner = [text for path, text in blocks if path == root or path.startswith(root + "/")]
-            out.append(_joined(inner) or _joined([text for _, text in blocks]))
+            template = set(paths.as_py() or ())
+            out.append(_joined([text for path, text in blocks if path not in template]) or _joined([text for _, text in blocks]))
         return pa.array(out, pa.string())
 
     return (rows.join(templates, "host", "left")
-            .select(F.col("id").alias(id_column), F.col("url").alias(url), main_text("html", "main").alias("text")))
+            .select(F.col("id").alias(id_column), F.col("url").alias(url), main_text("html", "template").alias("text")))

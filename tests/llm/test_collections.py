@@ -131,6 +131,13 @@ def test_wrappers_of_whole_pages_are_not_outside(spark):
     assert _main_texts(spark, [(f"https://sea{k}.example/", page) for k, page in enumerate(wrapped)]) == ["Tide"] * len(wrapped)
 
 
+def test_repeated_notices_within_the_article_are_template(spark):
+    notice = "<div class=info>We move in May</div>"
+    pages = [("https://sea.example/", f"<body><article><h1>Tide {k}</h1>{notice}<p>Ebb {k}</article>") for k in range(4)]
+    versions = [("https://bay.example/", f"<body>Read {k} times<article>Low water</article>") for k in range(2)]
+    assert _main_texts(spark, pages + versions) == [f"Tide {k} Ebb {k}" for k in range(4)] + [f"Read {k} times Low water" for k in range(2)]
+
+
 def test_urls_are_judged_at_fetch_time(spark):
     rnd, start = random.Random(7), dt.datetime(2026, 1, 1)
     domains = ["example", "bad.example", "a.bad.example", "good.example"]
