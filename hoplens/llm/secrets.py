@@ -5,7 +5,8 @@ runs. Beyond them, ``name = literal`` pairs are read from source and
 configuration syntax (quoted or bare, ``=``, ``:``, ``:=``, ``=>``, XML
 elements), names that are assigned other names are followed to their literal,
 and a literal is a secret if the names it reaches are sensitive and it does not
-look like a placeholder or a plain word.
+look like a placeholder or a plain word. Private keys in PEM blocks are secrets
+wherever they stand.
 """
 
 from __future__ import annotations
@@ -32,7 +33,10 @@ NAME_SCORES = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "s
 _PAIR = re.compile(r"""(?a:(?<![\w.$-])([A-Za-z_][\w.-]{0,99}))["']?\s{0,20}(?::=|=>|=(?!=)|:(?!:|//))\s{0,20}"""
                    r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|([^\s"'`,;<>(){}\[\]]+))""")
 _ELEMENT = re.compile(r"(?a:<([A-Za-z_][\w.-]{0,99})>([^<>\s]+)</\1>)")
-_PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|your.|dummy|redacted|^x+$|^\*+$|^\$|^%|\{\{|^(?:null|none|true|false)$")
+_PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:(?!-----).)*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----", re.S)
+_PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|your.|dummy|redacted|^x+$|^\*+$|\{\{|^(?:null|none|true|false)$")
+#: Variables of shells, build files, PHP ("->" ends a bare literal after "-"), PowerShell, Windows and Python formats.
+_VARIABLE = re.compile(r"(?ai)\$\{[^{}]*\}|\$\([^()]*\)|\$(?:\w+:)?[a-z_]\w*-?|%\w+%|%\(\w+\)s")
 SHORTEST = 8
 
 Span = tuple[int, int, str]
@@ -49,21 +53,24 @@ def fixed_spans(text: str) -> list[Span]:
     return spans + [(*m.span(), "hex") for m in _HEX.finditer(text)]
 
 
-def name_score(name: str) -> float:
-    """How sensitive a name is; camel case counts as separate words."""
+def _name_parts(name: str) -> list[float]:
+    """The scores of a name's sensitive parts; camel case counts as separate words."""
     plain = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower().replace("-", "_").replace(".", "_")
-    return sum(score for part, score in NAME_SCORES.items() if part in plain)
+    return [score for part, score in NAME_SCORES.items() if part in plain]
 
 
-def _random_enough(literal: str) -> bool:
-    """Not a placeholder, and either of mixed signs or of more different signs than a word has."""
-    if len(literal) < SHORTEST or _PLACEHOLDER.search(literal) or " " in literal:
+def _is_secret(literal: str, phrases: bool) -> bool:
+    """Not a placeholder, and either of mixed signs or of more different signs than a word has.
+
+    Literals with spaces are secrets only where ``phrases`` may be.
+    """
+    if len(literal) < SHORTEST or _PLACEHOLDER.search(literal) or _VARIABLE.fullmatch(literal) or " " in literal and not phrases:
         return False
     kinds = sum(map(bool, (re.search("[a-z]", literal), re.search("[A-Z]", literal), re.search("[0-9]", literal),
                            re.search("[^A-Za-z0-9]", literal))))
     counts = Counter(literal).values()
     entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts)
-    return entropy >= 2.5 and (kinds >= 3 or kinds == 2 and bool(re.search("[0-9]", literal)))
+    return entropy >= 2.5 and (kinds >= 3 or kinds == 2 and bool(re.search("[0-9]", literal)) or " " in literal)
 
 
 def literal_spans(text: str) -> list[Span]:
@@ -81,15 +88,18 @@ def literal_spans(text: str) -> list[Span]:
             follows.setdefault(name, set()).add(text[start:end])
         else:
             literals.setdefault(name, []).append((start, end))
-    found = set()
+    keys = {m.span() for m in _PEM.finditer(text)}
+    found = set(keys)
     for name in names:
-        if name_score(name) < 1:
+        scores = _name_parts(name)
+        if sum(scores) < 1:
             continue
         reached, new = {name}, [name]
         while new:
             new = [n for known in new for n in follows.get(known, ()) if n not in reached]
             reached.update(new)
-        found.update(span for n in reached for span in literals.get(n, ()) if _random_enough(text[slice(*span)]))
+        found.update(span for n in reached for span in literals.get(n, ())
+                     if _is_secret(text[slice(*span)], max(scores) == 1) and not (keys and _PEM.search(text, *span)))
     return [(*span, "literal") for span in found]
 
 

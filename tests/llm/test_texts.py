@@ -92,12 +92,18 @@ def test_languages_of_unseen_texts(spark):
 
 
 #: Invented credentials, each with what must be found: kind and text.
+# All secrets here are made up for the test.
+PEM = "-----BEGIN PRIVATE KEY-----\\nMIIq7Zebra41x\\n-----END PRIVATE KEY-----"
 SECRETS = {
     'token = "0123456789abcdef01"': [("assign", 'token = "0123456789abcdef01'), ("hex", "0123456789abcdef01"), ("literal", "0123456789abcdef01")],
     "see AKIAQWERTYUIOP0123 é": [("access", "AKIAQWERTYUIOP0123")],
     "AKIASHORT and secret: tiny": [],
     'pool = "q7-Zebra_41x"\nlogin.passphrase = pool': [("literal", "q7-Zebra_41x")],
     "<clientSecret>n0-Fish9kW</clientSecret>": [("literal", "n0-Fish9kW")],
+    f'{{"private_key": "{PEM}\\n"}}': [("literal", PEM)],
+    'passphrase = "seven zebras swim slowly"': [("literal", "seven zebras swim slowly")],
+    'db.password: "$2b$12$Q7zebraN0fish/kW"': [("literal", "$2b$12$Q7zebraN0fish/kW")],
+    'password="${DB_PASS_1}" passwd="$DB_PASS_1" pwd="%DB_PASS_1%"': [],
     "password_hint: your dog's name": [],
     "the secret: nobody knows": [],
     "passwd=changeme-please-1": [("assign", "passwd=changeme-please-1")],
