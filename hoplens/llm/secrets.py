@@ -30,9 +30,13 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 NAME_SCORES = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 1.0, "credential": 1.0,
                "apikey": 1.0, "api_key": 1.0, "private_key": 1.0, "access_key": 1.0, "auth": 0.6, "signature": 0.6, "session": 0.4,
                "cookie": 0.6, "salt": 0.6, "bearer": 0.6, "key": 0.4}
-_PAIR = re.compile(r"""(?a:(?<![\w.$-])([A-Za-z_][\w.-]{0,99}))["']?\s{0,20}(?::=|=>|=(?!=)|:(?!:|//))\s{0,20}"""
+#: A type between a name and its literal, as in "apiKey: string = ..."; the literal must be quoted and on the same line.
+_TYPE = (r"""(?:[ \t]*+:[ \t]*+(?:&(?:'\w++[ ])?)?[A-Za-z_][\w.]*+"""
+         r"""(?:\[(?:[^\[\]\n"'=]|\[[^\[\]\n"'=]*+\])*+\]|<(?:[^<>\n"'=]|<[^<>\n"'=]*+>)*+>)?"""
+         r"""\??(?:[ \t]*+\|[ \t]*+[\w.]++)*+(?=[ \t]*+=[ \t]*+["']))?""")
+_PAIR = re.compile(r"""(?a:(?<![\w.-])([A-Za-z_][\w.-]*+))["']?\]?""" + _TYPE + r"""\s*+(?::=|=>|=(?!=)|:(?!:|//))\s*+"""
                    r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|([^\s"'`,;<>(){}\[\]]+))""")
-_ELEMENT = re.compile(r"(?a:<([A-Za-z_][\w.-]{0,99})>([^<>\s]+)</\1>)")
+_ELEMENT = re.compile(r"(?a:<([A-Za-z_][\w.-]*+)>([^<>\s]+)</\1>)")
 _PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:(?!-----).)*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----", re.S)
 _PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|your.|dummy|redacted|^x+$|^\*+$|\{\{|^(?:null|none|true|false)$")
 #: Variables of shells, build files, PHP ("->" ends a bare literal after "-"), PowerShell, Windows and Python formats.
@@ -84,8 +88,8 @@ def literal_spans(text: str) -> list[Span]:
     pairs += [(m[1], m.span(2), False) for m in _ELEMENT.finditer(text)]
     names = {name for name, _, _ in pairs}
     for name, (start, end), bare in pairs:
-        if bare and text[start:end] in names:
-            follows.setdefault(name, set()).add(text[start:end])
+        if bare and (other := text[start:end].removeprefix("$")) in names:
+            follows.setdefault(name, set()).add(other)
         else:
             literals.setdefault(name, []).append((start, end))
     keys = {m.span() for m in _PEM.finditer(text)}

@@ -104,6 +104,16 @@ SECRETS = {
     'passphrase = "seven zebras swim slowly"': [("literal", "seven zebras swim slowly")],
     'db.password: "$2b$12$Q7zebraN0fish/kW"': [("literal", "$2b$12$Q7zebraN0fish/kW")],
     'password="${DB_PASS_1}" passwd="$DB_PASS_1" pwd="%DB_PASS_1%"': [],
+    "$db_password = 'p@ss!W0rd#2024'": [("literal", "p@ss!W0rd#2024")],
+    "$pool = 'q7-Zebra_41x'; $passphrase = $pool;": [("literal", "q7-Zebra_41x")],
+    'os.environ["API_TOKEN"] = "q7-Zebra_41x"': [("literal", "q7-Zebra_41x")],
+    "$config['password'] = 'q7-Zebra!41x'": [("literal", "q7-Zebra!41x")],
+    'apiKey: string = "q7-Zebra!41x"': [("literal", "q7-Zebra!41x")],
+    'api_token: Optional[str] = "q7-Zebra!41x"': [("literal", "q7-Zebra!41x")],
+    "API_KEY: &'static str = \"q7-Zebra!41x\"": [("literal", "q7-Zebra!41x")],
+    f"pwd{' ' * 50}={' ' * 50}q7-Zebra_41x": [("literal", "q7-Zebra_41x")],
+    f"{'long_' * 30}pwd = q7-Zebra_41x": [("literal", "q7-Zebra_41x")],
+    "passphrase: q7Zebra41xN0=\n'next'": [("literal", "q7Zebra41xN0=")],
     "password_hint: your dog's name": [],
     "the secret: nobody knows": [],
     "passwd=changeme-please-1": [("assign", "passwd=changeme-please-1")],
