@@ -1,9 +1,9 @@
-"""Texts with nearly the same five-word shingles, by a MinHash LSH forest.
+"""Texts with nearly the same five-word shingles, by MinHash values in fixed bands.
 
-Each distinct text is signed with MinHash values, in several trees. A tree is
-the sorted trie of its signatures. Matched prefixes are shortened from the
-longest until two texts at the least similarity share a node in some tree with
-the target probability. All texts below one node are candidates of each other.
+Each distinct text is signed with MinHash values, a run of them per tree. All
+runs have one length: the longest at which two texts at the least similarity
+agree in a whole run of some tree with the target probability. Texts with the
+same run in a tree share a node there and are candidates of each other.
 
 Pairs are never written out. A node's texts meet at its hub, the least text in
 it; two candidates have at least one hub in common and are compared exactly at
@@ -36,7 +36,7 @@ _HASHES = _RANDOM.integers(0, 2 ** 63, TREES * LONGEST_PREFIX, dtype=np.uint64)
 
 
 def prefix_length(similar: float = SIMILAR, recall: float = RECALL) -> int:
-    """The longest prefix that texts of this similarity share in some tree with probability ``recall``."""
+    """The length of all trees' runs: the longest that texts of this similarity share in some tree with probability ``recall``."""
     length = LONGEST_PREFIX
     while length > 1 and 1 - (1 - similar ** length) ** TREES < recall:
         length -= 1
