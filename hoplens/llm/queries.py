@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoplens.llm import bpe, decontamination, html_text, languages, near_duplicates, quality, secrets, token_counts
+from hoplens.llm import bpe, decontamination, html_text, languages, near_duplicates, quality, repeated_lines, secrets, token_counts
 
 #: A text with more tokens does not fit into the context that documents are packed for.
 TOKEN_LIMIT = 1024
@@ -94,3 +94,9 @@ def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_items_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark items, and how much of each item."""
     return decontamination.find_contained(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def distinct_lines_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without lines that an earlier document has too, as a digest, with how many lines went."""
+    kept = repeated_lines.drop_repeated_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
