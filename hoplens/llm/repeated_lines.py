@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from hoplens.session import new_run_dir
+
 #: White space that does not count at the ends of a line.
 BLANKS = " \t\n\x0b\f\r"
 #: Shorter lines, such as brackets and single words, are never dropped.
@@ -66,6 +68,9 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: s
              .filter(F.col("key").isNotNull()))
     repeated = (lines.groupBy("key").agg(F.min("doc").alias("keeper"), F.count_distinct("doc").alias("documents"))
                 .filter(F.col("documents") >= min_documents).select("key", "keeper"))
+    where = new_run_dir(documents.sparkSession, "lines")
+    repeated.write.parquet(where)  # reread, so that Spark can split the rows of a very common line between tasks
+    repeated = documents.sparkSession.read.schema(repeated.schema).parquet(where)
     dropped = (lines.join(repeated, "key").filter(F.col("doc") != F.col("keeper"))
                .groupBy("doc", "version").agg(F.collect_set("position").alias("dropped")))
     return (docs.join(dropped, ["doc", "version"], "left")
