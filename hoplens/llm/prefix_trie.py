@@ -105,45 +105,46 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
         rows.write.parquet(f"{where}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{where}/{name}")
 
+    def empty(prefix: str) -> list[Column]:
+        return [F.lit(0).cast("long").alias(f"{prefix}_{v}") for v in values]
+
+    # "up" is what nodes taken out above a node add to the parent that it now has; "above" is the one taken out
+    # in the last round, and "own" what that one has more than the node.
     children = tree.groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("children"))
-    # "up" is what nodes that were taken out above a node add to the parent that it now has.
-    rest = kept(tree.join(children, "node", "left").select("node", "parent", F.coalesce("children", F.lit(0)).alias("children"), *values,
-                                                           *[F.lit(0).cast("long").alias(f"up_{v}") for v in values]), "tree")
-    raked, taken, rounds = [], [], 0
-    while not rest.isEmpty():
+    first = tree.join(children, "node", "left").select("node", "parent", F.coalesce("children", F.lit(0)).alias("children"),
+                                                       F.lit(None).cast("string").alias("above"), F.lit(0).alias("round"), *values, *empty("up"), *empty("own"))
+    rounds = [kept(first, "rest0")]
+    while not rounds[-1].isEmpty():
+        rest, toss = rounds[-1], len(rounds)
         # Rake: nodes without children have their totals, and their parents take them over.
-        leaves = rest.filter("children = 0")
-        raked.append(leaves.select("node", *values))
         gone = (rest.groupBy(F.col("parent").alias("node"))
                 .agg(F.count_if(F.col("children") == 0).alias("raked"), F.min(F.when(F.col("children") > 0, F.col("node"))).alias("child"),
                      *[F.sum(F.when(F.col("children") == 0, F.col(v) + F.col(f"up_{v}"))).alias(f"more_{v}") for v in values]))
-        inner = (rest.filter("children > 0").join(gone, "node")
-                 .select("node", "parent", (F.col("children") - F.col("raked")).alias("children"), "child",
-                         *[(F.col(v) + F.coalesce(f"more_{v}", F.lit(0))).alias(v) for v in values], *[f"up_{v}" for v in values]))
-        inner = kept(inner, f"raked{rounds}")
+        inner = kept(rest.filter("children > 0").join(gone, "node")
+                     .select("node", "parent", (F.col("children") - F.col("raked")).alias("children"), "child",
+                             *[(F.col(v) + F.coalesce(f"more_{v}", F.lit(0))).alias(v) for v in values], *[f"up_{v}" for v in values]), f"raked{toss}")
+
         # Compress: a node with one child leaves its chain if its coin shows heads and the child's tails, so no two neighbours leave at once.
-        def heads(node: str, toss: int = rounds) -> Column:
+        def heads(node: str, toss: int = toss) -> Column:
             return F.xxhash64(node, F.lit(toss)).bitwiseAND(1) == 1
-        out = kept(inner.filter((F.col("children") == 1) & F.col("parent").isNotNull() & heads("node") & ~heads("child"))
-                   .select(F.col("node").alias("above"), F.col("child").alias("node"), F.col("parent").alias("grandparent"),
-                           *[F.col(v).alias(f"own_{v}") for v in values], *[F.col(f"up_{v}").alias(f"over_{v}") for v in values]), f"taken{rounds}")
-        linked = inner.join(out, "node", "left").join(out.select(F.col("above").alias("node")), "node", "left_anti")
-        # A node taken out has its child's total, what the child already carries upwards, and its own value.
-        taken.append(linked.filter(F.col("above").isNotNull())
-                     .select(F.col("above"), "node", *[(F.col(f"own_{v}") + F.col(f"up_{v}")).alias(v) for v in values]))
-        rest = kept(linked.select("node", F.coalesce("grandparent", "parent").alias("parent"), "children", *values,
-                                  *[(F.col(f"up_{v}") + F.coalesce(F.col(f"own_{v}") + F.col(f"over_{v}"), F.lit(0))).alias(f"up_{v}")
-                                    for v in values]), f"rest{rounds}")
-        rounds += 1
-    totals = raked[0] if raked else tree.select("node", *values)
-    for rows in raked[1:]:
-        totals = totals.unionByName(rows)
-    for number, rows in reversed(list(enumerate(taken))):
-        if not rows.isEmpty():
-            below = totals.select("node", *[F.col(v).alias(f"below_{v}") for v in values])
-            found = rows.join(below, "node").select(F.col("above").alias("node"), *[(F.col(v) + F.col(f"below_{v}")).alias(v) for v in values])
-            totals = totals.unionByName(kept(found, f"found{number}"))
-    return totals
+
+        leaves = (F.col("children") == 1) & F.col("parent").isNotNull() & heads("node") & ~heads("child")
+        taken = inner.filter(leaves).select(F.col("child").alias("node"), F.col("node").alias("above"), F.col("parent").alias("grandparent"),
+                                            *[F.col(v).alias(f"taken_{v}") for v in values], *[F.col(f"up_{v}").alias(f"over_{v}") for v in values])
+        linked = inner.filter(~leaves).join(taken, "node", "left")
+        added = {v: F.coalesce(f"taken_{v}", F.lit(0)) + F.col(f"up_{v}") for v in values}
+        rounds.append(kept(linked.select("node", F.coalesce("grandparent", "parent").alias("parent"), "children", "above", F.lit(toss).alias("round"), *values,
+                                         *[(added[v] + F.coalesce(f"over_{v}", F.lit(0))).alias(f"up_{v}") for v in values],
+                                         *[added[v].alias(f"own_{v}") for v in values]), f"rest{toss}"))
+    steps = spark.read.schema(rounds[0].schema).parquet(*[f"{where}/rest{k}" for k in range(len(rounds))])
+    totals = kept(steps.filter("children = 0").select("node", *values), "totals")
+    known = [f"{where}/totals"]
+    for (number,) in sorted(steps.filter("above is not null").select("round").distinct().collect(), reverse=True):
+        below = spark.read.schema(totals.schema).parquet(*known).select("node", *[F.col(v).alias(f"below_{v}") for v in values])
+        found = rounds[number].filter("above is not null").join(below, "node")
+        kept(found.select(F.col("above").alias("node"), *[(F.col(f"own_{v}") + F.col(f"below_{v}")).alias(v) for v in values]), f"found{number}")
+        known.append(f"{where}/found{number}")
+    return spark.read.schema(totals.schema).parquet(*known)
 
 
 def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
