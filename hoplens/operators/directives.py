@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplens.functions.addresses import is_v4_mapped, parse_ip
-from hoplens.functions.json_lines import is_one_value
+from hoplens.functions.addresses import ip_text, is_v4_mapped, parse_ip
+from hoplens.functions.json_lines import is_one_object
 from hoplens.operators.ordinals import block_of, with_ordinal
 from hoplens.schemas import DIRECTIVE_JSON
 
@@ -51,7 +51,7 @@ def classify(parsed: DataFrame) -> DataFrame:
     protocol = F.coalesce(j["protocol"], F.lit(0))
     header = j["next_header"]
     dest16 = F.when(j["destination_address"].isNotNull(), parse_ip(j["destination_address"]))
-    reason = (F.when(j.isNull() | j["_corrupt_record"].isNotNull() | ~is_one_value(F.col("line")) | ~_ranges_ok(j), "bad_json")
+    reason = (F.when(j.isNull() | j["_corrupt_record"].isNotNull() | ~is_one_object(F.col("line")) | ~_ranges_ok(j), "bad_json")
               .when(j["agent_id"].isNull() | (j["agent_id"] == ""), "empty_agent")
               .when(F.col("dest16").isNull(), "bad_address")
               .when(~protocol.isin(ICMP, UDP, ICMPV6), "bad_protocol")
@@ -121,6 +121,35 @@ def directives_traced(lines: DataFrame) -> DataFrame:
         *cols[1:])
 
 
+DIRECTIVE_VALUES = ["agent_id", "ip_version", "protocol", "destination_addr", "near_ttl", "first_half_word", "second_half_word"]
+
+
+def renumber_directives(pds: DataFrame) -> DataFrame:
+    """Every PD with ``new_pd_id``: equal directives share one, numbered from 0 in the order of their lowest ID.
+
+    ``repeated`` is false for the PD with the lowest ID of its directive.
+    """
+    firsts = pds.groupBy(*DIRECTIVE_VALUES).agg(F.min("pd_id").alias("_first"))
+    numbered = with_ordinal(firsts, [F.col("_first")], block_of("_first"), "new_pd_id")
+    return (pds.join(numbered, DIRECTIVE_VALUES)
+            .select("pd_id", "new_pd_id", (F.col("pd_id") != F.col("_first")).alias("repeated"), *DIRECTIVE_VALUES))
+
+
+def directive_json_lines(pds: DataFrame) -> DataFrame:
+    """(pd_id, line): PDs as the JSON lines that :func:`directives` reads."""
+    def header(protocol: int, first: str, second: str) -> Column:
+        words = F.struct(F.col("first_half_word").alias(first), F.col("second_half_word").alias(second))
+        return F.when(F.col("protocol") == protocol, words)
+
+    halves = ("first_half_word", "second_half_word")
+    record = F.struct(
+        F.col("pd_id").alias("probing_directive_id"), "ip_version", "protocol", "agent_id",
+        ip_text("destination_addr").alias("destination_address"), "near_ttl",
+        F.struct(header(ICMP, *halves).alias("icmp_next_header"), header(ICMPV6, *halves).alias("icmpv6_next_header"),
+                 header(UDP, "source_port", "destination_port").alias("udp_next_header")).alias("next_header"))
+    return pds.select("pd_id", F.to_json(record).alias("line"))
+
+
 def summarize_directives(pds: DataFrame) -> DataFrame:
     """Rows, agents, families, protocols and the ID range of a PD table."""
     return pds.agg(

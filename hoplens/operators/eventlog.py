@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoplens.functions.addresses import is_v4_mapped, parse_ip, strip_port
-from hoplens.functions.json_lines import is_one_value
+from hoplens.functions.json_lines import is_one_object
 from hoplens.functions.times import parse_rfc3339, seconds_between
 from hoplens.schemas import EVENT_DIRECTIVE, EVENT_TYPES, STATUS_COUNTERS, STATUS_RATES, struct
 from hoplens.operators.sequences import with_previous
@@ -38,6 +38,12 @@ def _is_object(j) -> F.Column:
     return j.isNotNull() & j["_corrupt_record"].isNull()
 
 
+def _events(lines: DataFrame, schema: T.StructType, *types: str) -> DataFrame:
+    """(file_name, line_number, j): the lines that are one JSON object of the given types, read by their schema."""
+    parsed = lines.select("file_name", "line_number", "line", F.from_json("line", schema, JSON_OPTIONS).alias("j"))
+    return parsed.filter(_is_object(F.col("j")) & F.col("j")["type"].isin(*types) & is_one_object(F.col("line"))).drop("line")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``type`` and ``reason``: bad_json, unknown_type, bad_address or NULL."""
     env = F.from_json("line", _ENVELOPE, JSON_OPTIONS)
@@ -45,7 +51,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     d = lines.select("file_name", "line_number", "line", env.alias("env"), conn.alias("conn"))
     kind = d["env"]["type"]
     addr = F.when(kind == CONNECTED, parse_ip(strip_port(d["conn"]["remote_address"])))
-    reason = (F.when(~_is_object(d["env"]) | ~is_one_value(d["line"]), "bad_json")
+    reason = (F.when(~_is_object(d["env"]) | ~is_one_object(d["line"]), "bad_json")
               .when(~kind.isin(*EVENT_TYPES) | kind.isNull(), "unknown_type")
               .when((kind == CONNECTED) & addr.isNull(), "bad_address"))
     return d.select("file_name", "line_number", kind.alias("type"), reason.alias("reason"))
@@ -63,9 +69,7 @@ def connection_events(lines: DataFrame) -> DataFrame:
     ``agent_address`` is the 16-byte remote address without its port for
     connects and NULL for disconnects.
     """
-    j = F.from_json("line", _CONNECTION, JSON_OPTIONS)
-    d = lines.select("file_name", "line_number", j.alias("j")).filter(
-        _is_object(F.col("j")) & F.col("j")["type"].isin(CONNECTED, DISCONNECTED))
+    d = _events(lines, _CONNECTION, CONNECTED, DISCONNECTED)
     connected = F.col("j")["type"] == CONNECTED
     addr = F.when(connected, parse_ip(strip_port(F.col("j")["remote_address"])))
     return d.select(
@@ -97,9 +101,14 @@ EVENT_ORDER = ("event_time", "file_name", "line_number")
 
 
 def session_intervals(history: DataFrame) -> DataFrame:
-    """One row per connect: the session it starts, up to the agent's next event."""
-    nxt = with_previous(history, ["agent_id"], [F.col(c) for c in EVENT_ORDER], ["event_time", "connected"],
-                        _day(F.col("event_time")), prefix="next_", reverse=True)
+    """One row per connect: the session it starts, up to the agent's next event.
+
+    Events without an agent are those of one unnamed agent; events without a
+    readable time come before all others of their agent.
+    """
+    keyed = history.withColumn("_agent", F.coalesce(F.concat(F.lit("="), "agent_id"), F.lit("")))  # joins lose null keys
+    nxt = with_previous(keyed, ["_agent"], [F.col(c) for c in EVENT_ORDER], ["event_time", "connected"],
+                        F.coalesce(_day(F.col("event_time")), F.lit(-1 << 40)), prefix="next_", reverse=True)
     sessions = nxt.filter(F.col("connected"))
     has_next = F.col("has_prev")
     return sessions.select(
@@ -112,9 +121,7 @@ def session_intervals(history: DataFrame) -> DataFrame:
 
 def bulk_directives(lines: DataFrame) -> DataFrame:
     """Directive records of bulk-insertion events, keeping their own IDs and log position."""
-    j = F.from_json("line", _BULK, JSON_OPTIONS)
-    d = lines.select("file_name", "line_number", j.alias("j")).filter(
-        _is_object(F.col("j")) & (F.col("j")["type"] == BULK))
+    d = _events(lines, _BULK, BULK)
     e = d.select("file_name", "line_number", F.posexplode(F.col("j")["pds"]).alias("position", "p"))
     p = F.col("p")
     dest = parse_ip(p["destination_address"])
@@ -162,9 +169,7 @@ def status_series(lines: DataFrame) -> DataFrame:
     Counters must fit a signed 64-bit value; a larger counter fails the job at
     execution.
     """
-    j = F.from_json("line", _STATUS, JSON_OPTIONS)
-    d = lines.select("file_name", "line_number", j.alias("j")).filter(
-        _is_object(F.col("j")) & (F.col("j")["type"] == STATUS))
+    d = _events(lines, _STATUS, STATUS)
     cols = []
     for c in STATUS_COUNTERS:
         v = F.coalesce(F.col("j")[c], F.lit(0).cast("decimal(38,0)"))

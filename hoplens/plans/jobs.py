@@ -13,10 +13,12 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoplens.operators import archive
 from hoplens.operators import captures as cap
 from hoplens.operators import directives as dirs
 from hoplens.operators import handles as fdh
 from hoplens.session import new_run_dir
+from hoplens.sinks.archive import read_archive, read_manifest, write_archive
 from hoplens.sinks.tables import PublishError, publish_table, record_run, require_columns
 from hoplens.sources import files
 
@@ -88,6 +90,42 @@ def upload_capture_files(spark: SparkSession, folder: str, target: str, **option
     return upload_fies(files.capture_manifest(spark, folder), files.capture_rows(spark, folder), target, **options)
 
 
+def merge_capture_files(segments: DataFrame, rows: DataFrame, out: str, overwrite: bool = False) -> DataFrame:
+    """Merge each collector's good capture files into an ordered archive and return its rows.
+
+    Gaps and files with a bad footer are reported on stderr; a collector whose
+    files overlap is reported and left out.
+    """
+    for r in archive.segment_layout(segments).filter(F.col("kind") != "ok").collect():
+        level = "refusing collector" if r.kind == "overlap" else "warning"
+        print(f"{level} {r.collector}: {r.kind} of {r.delta_seconds} s before {r.file_name}", file=sys.stderr)
+    for r in cap.segment_manifest(segments).filter(F.col("status") != cap.GOOD).collect():
+        print(f"leaving out {r.file_name}: {r.status}", file=sys.stderr)
+    write_archive(segments, rows, out, overwrite=overwrite)
+    return read_archive(rows.sparkSession, out)
+
+
+def merge_capture_folder(spark: SparkSession, folder: str, out: str, overwrite: bool = False) -> DataFrame:
+    """:func:`merge_capture_files` for a folder of one collector's capture files."""
+    return merge_capture_files(files.capture_manifest(spark, folder), files.capture_rows(spark, folder), out, overwrite)
+
+
+def upload_archive(spark: SparkSession, folder: str, target: str, history: str | None = None) -> DataFrame:
+    """Load a merged archive into a published FIE table, once the hourly capture files are gone.
+
+    The archive's format tag must be right, and the table must get as many rows
+    as the archive says it has.
+    """
+    def body():
+        manifest = read_manifest(spark, folder)
+        if manifest.get("format") != archive.MERGED_FORMAT:
+            raise PublishError(f"{folder} has format {manifest.get('format')!r}, expected {archive.MERGED_FORMAT!r}")
+        return publish_table(archive.decode_merged(read_archive(spark, folder)), target, cluster_by=["pd_id", "capture_time"],
+                             expected_rows=manifest["rows"])
+
+    return _logged(spark, history, "upload_archive", target, "upload-archive", body)
+
+
 def upload_pds(lines: DataFrame, target: str, history: str | None = None, strict: bool = False) -> DataFrame:
     """Load directive lines into a published PD table ordered by pd_id.
 
@@ -123,6 +161,25 @@ def upload_pds(lines: DataFrame, target: str, history: str | None = None, strict
     return _logged(spark, history, "upload_pds", target, "upload-pds", body)
 
 
+def consolidate_directives(pds: DataFrame, out: str) -> DataFrame:
+    """Write each directive once, as JSON lines in the order of new IDs, and return the map from old IDs to new ones.
+
+    The written lines are loaded back with the first ID 0; unless that gives
+    exactly the directives under their new IDs, the job fails.
+    """
+    spark = pds.sparkSession
+    numbered = publish_table(dirs.renumber_directives(pds), f"{out}/id_map")
+    wanted = numbered.filter(~F.col("repeated")).select(F.col("new_pd_id").alias("pd_id"), *dirs.DIRECTIVE_VALUES)
+    (dirs.directive_json_lines(wanted).repartitionByRange("pd_id").sortWithinPartitions("pd_id").select("line").write.text(f"{out}/directives"))
+    loaded = dirs.directives(files.directive_lines(spark, f"{out}/directives"))
+    same = wanted.select(F.struct(*wanted.columns).alias("wanted"), "pd_id").join(
+        loaded.select(F.struct(*wanted.columns).alias("loaded"), "pd_id"), "pd_id", "full_outer")
+    wrong = same.filter(~F.col("wanted").eqNullSafe(F.col("loaded"))).count()
+    if wrong:
+        raise PublishError(f"{wrong} directives of {out}/directives do not load back as they were")
+    return numbered.select("pd_id", "new_pd_id", "repeated")
+
+
 def compute_fdhs(fies: DataFrame, pds: DataFrame, target: str, history: str | None = None,
                  dry_run: bool = False) -> DataFrame:
     """Join FIEs and PDs into a published FDH table, checked by the count law.

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplens.operators import captures as cap
-from hoplens.operators import analytics, archive, cover, eventlog, fleet, graph, legacy, routing, slicing
+from hoplens.operators import analytics, archive, cover, delays, eventlog, fleet, graph, legacy, paths, routing, slicing
 from hoplens.operators import directives as dirs
 from hoplens.operators import handles as fdh
 from hoplens.plans import inputs, jobs
 from hoplens.session import new_run_dir, work_dir
-from hoplens.sinks import archive as archive_sink
 from hoplens.sinks.tables import JSON_TIME, export_dataset, is_folder, publish_table
 from hoplens.streaming import jobs as streams
 from hoplens.sources import landed
@@ -408,6 +407,21 @@ def router_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.router_components(inputs.fdhs(spark, data_dir))
 
 
+def forwarding_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole paths per agent, destination and day, joined from single hops, with gaps and cycles."""
+    return paths.forwarding_paths(inputs.fdhs(spark, data_dir))
+
+
+def destination_path_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per destination, TTL and day, the router pairs seen and how many are new since the last day with captures."""
+    return paths.destination_stability(inputs.fdhs(spark, data_dir))
+
+
+def reply_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agent and hour, the median near-reply delay and its rise over that of all earlier days."""
+    return delays.reply_delay_trend(inputs.fies(spark, data_dir), inputs.pds(spark, data_dir))
+
+
 # ------------------------------------------------------------------- fleet
 
 def agent_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,16 +513,19 @@ def check_segment_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_fies(spark: SparkSession, data_dir: str, overwrite: bool = False) -> DataFrame:
     """Merge each collector's segments into an ordered archive (2m format) with its manifest."""
-    segments = landed.fie_segments(spark, data_dir)
-    rows = landed.fie_rows(spark, data_dir)
-    for r in archive.segment_layout(segments).filter(F.col("kind") != "ok").collect():
-        level = "refusing collector" if r.kind == "overlap" else "warning"
-        print(f"{level} {r.collector}: {r.kind} of {r.delta_seconds} s before {r.file_name}", file=sys.stderr)
-    for r in cap.segment_manifest(segments).filter(F.col("status") != cap.GOOD).collect():
-        print(f"leaving out {r.file_name}: {r.status}", file=sys.stderr)
+    return jobs.merge_capture_files(landed.fie_segments(spark, data_dir), landed.fie_rows(spark, data_dir), new_run_dir(spark, "archive"), overwrite)
+
+
+def load_archive_fies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the merged archives into a published FIE table, without the hourly files they came from."""
     out = new_run_dir(spark, "archive")
-    archive_sink.write_archive(archive.merged_rows(segments, rows), archive.archive_metadata(segments, rows), out, overwrite=overwrite)
-    return archive_sink.archive_columns(archive_sink.read_archive(spark, out))
+    jobs.merge_capture_files(landed.fie_segments(spark, data_dir), landed.fie_rows(spark, data_dir), out)
+    return jobs.upload_archive(spark, out, new_run_dir(spark, "fies"), history=run_history_path(spark))
+
+
+def reconcile_archive_fies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, captures that the stored archive and the published FIE table share, and those that only one has."""
+    return archive.reconcile(merge_fies(spark, data_dir), upload_fies(spark, data_dir))
 
 
 def verify_merged_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,6 +537,11 @@ def verify_merged_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ directive exports
 
+def consolidate_directives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All directive files as one without repeats or gaps, and the map from every old ID to its new one."""
+    return jobs.consolidate_directives(inputs.pds(spark, data_dir), new_run_dir(spark, "directives"))
+
+
 def order_pds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older system's probe order of its directives."""
     ordered = eventlog.probe_order(inputs.first_event_directives(spark, data_dir))

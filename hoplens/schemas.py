@@ -26,6 +26,10 @@ FIE = struct(("source_format", S), ("pd_id", L), ("capture_time", TS), ("fie_tra
              ("near_reply_addr", B), ("far_reply_addr", B), ("near_probe_sent_time", TS),
              ("near_reply_recv_time", TS), ("far_probe_sent_time", TS), ("far_reply_recv_time", TS))
 
+# Rows of merged archives; times are Unix seconds.
+MERGED = struct(("interval_start", TS), ("row_index", L), ("pd_id", L), ("capture_time", L), ("fie_build_time", L),
+                ("near_reply_time", L), ("far_reply_time", L), ("near_reply_addr", B), ("far_reply_addr", B), ("collector", S))
+
 # The published probing-directive table.
 PD = struct(("pd_id", L), ("agent_id", S), ("ip_version", SH), ("protocol", SH),
             ("destination_addr", B), ("near_ttl", SH), ("first_half_word", I), ("second_half_word", I))

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplens.operators import archive
+from hoplens.schemas import MERGED
+from hoplens.session import new_run_dir
 from hoplens.sinks.tables import PublishError, path_exists
 
 MANIFEST = "_manifest.json"
@@ -45,39 +47,41 @@ def _read_text(spark, path: str) -> str:
         stream.close()
 
 
-def write_archive(merged: DataFrame, metadata: DataFrame, out: str, overwrite: bool = False) -> dict:
-    """Write merged rows as a new archive generation and commit it with the manifest.
+def write_archive(segments: DataFrame, rows: DataFrame, out: str, overwrite: bool = False, file_rows: int = archive.FILE_ROWS) -> dict:
+    """Merge capture files into a new archive generation and commit it with the manifest.
 
-    Each file holds blocks of consecutive rows in order. ``metadata`` has a row
-    per collector; the archive is committed only if it holds as many rows.
+    Read by name, the files of a collector give its rows in order. The archive
+    is committed only if it holds as many rows as its capture files. Where every
+    collector is refused, the archive is empty.
     """
-    spark = merged.sparkSession
-    manifest_path = f"{out.rstrip('/')}/{MANIFEST}"
+    spark = rows.sparkSession
+    root = out.rstrip("/")
     if path_exists(spark, out) and not overwrite:
         raise PublishError(f"archive already exists: {out}")
+    where = new_run_dir(spark, "archive_layout")
+    archive.archive_layout(segments, rows).write.parquet(where)
+    layout = spark.read.parquet(where)
+    collectors = {r.collector: r.asDict() for r in archive.archive_metadata(layout).collect()}
+    files = (layout.agg(F.max(F.col("before") + F.col("rows"))).first()[0] or 0) // file_rows + 1
     gen = f"gen-{uuid.uuid4().hex[:12]}"
-    data = f"{out.rstrip('/')}/{gen}"
-    (merged.repartition("collector", "interval_start", F.floor(F.col("row_index") / archive.ROW_BLOCK))
-     .sortWithinPartitions(*archive.ARCHIVE_ORDER)
-     .write.option("compression", "zstd").partitionBy("collector").parquet(data))
-    collectors = {r.collector: r.asDict() for r in metadata.drop("format").collect()}
-    written, expected = spark.read.parquet(data).count(), sum(c["rows"] for c in collectors.values())
+    number = F.floor((F.col("before") + F.col("row_index")) / file_rows).cast("int")
+    (rows.join(layout, "file_name").select(*archive.archive_columns(), number.alias("_file"))
+     .repartitionById(files, "_file").sortWithinPartitions(*archive.ARCHIVE_ORDER).drop("_file")
+     .write.option("compression", "zstd").partitionBy("collector").parquet(f"{root}/{gen}"))
+    written, expected = spark.read.schema(MERGED).parquet(f"{root}/{gen}").count(), sum(c["rows"] for c in collectors.values())
     if written != expected:
         raise PublishError(f"archive wrote {written} rows, its capture files hold {expected}; not published")
     manifest = {"generation": gen, "format": archive.MERGED_FORMAT, "rows": written,
-                "collectors": {name: {k: v for k, v in c.items() if k != "collector"} for name, c in collectors.items()}}
-    _write_text(spark, manifest_path, json.dumps(manifest, sort_keys=True))
+                "collectors": {name or "": {k: v for k, v in c.items() if k != "collector"} for name, c in collectors.items()}}
+    _write_text(spark, f"{root}/{MANIFEST}", json.dumps(manifest, sort_keys=True))
     return manifest
 
 
+def read_manifest(spark, out: str) -> dict:
+    return json.loads(_read_text(spark, f"{out.rstrip('/')}/{MANIFEST}"))
+
+
 def read_archive(spark, out: str) -> DataFrame:
     """The current generation of an archive, as merged rows."""
-    manifest = json.loads(_read_text(spark, f"{out.rstrip('/')}/{MANIFEST}"))
-    data = spark.read.parquet(f"{out.rstrip('/')}/{manifest['generation']}")
+    data = spark.read.schema(MERGED).parquet(f"{out.rstrip('/')}/{read_manifest(spark, out)['generation']}")
     return data.select("collector", *[c for c in data.columns if c != "collector"])
-
-
-def archive_columns(df: DataFrame) -> DataFrame:
-    return df.select("collector", "interval_start", "row_index", "pd_id", "capture_time", "fie_build_time",
-                     "near_reply_time", "far_reply_time", "near_reply_addr", "far_reply_addr")
-
