@@ -1,10 +1,13 @@
 """Main text of web pages, by deducing the template that pages of a host share.
 
 A page is a set of slots: its container elements, named by their path with
-class and id, with the text that each holds itself. Slots whose text stays the
-same while the pages around them differ belong to the host's template, as do
-those whose element says that it is a menu, advert or the like. The main text
-is what all other slots hold.
+class and id, with the text that each holds itself. Slots whose text is the
+same wherever they occur and that occur on the same pages of a host are an
+equivalence class, such as the parts of one notice. A class belongs to the
+template if it is found on several differing pages and has no more words than
+vary around it; otherwise it is an article under several addresses. The main
+text is what the other slots hold, without elements that say they are menus,
+adverts or the like.
 
 Texts are compared by hashes that tasks combine before the shuffle, so no task
 needs all pages of a host.
@@ -12,9 +15,10 @@ needs all pages of a host.
 
 from __future__ import annotations
 
-import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -24,8 +28,13 @@ from pyspark.sql import functions as F
 from hoplens.llm.url_filters import host_of
 from hoplens.session import new_run_dir
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|object|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-                     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.I | re.S)
+#: A comment, a tag with its attributes, or another declaration. A quote only opens a value after "="; a tag that the page
+#: breaks off ends with the page. No part is read twice, so odd markup takes no longer than any other.
+_MARKUP = re.compile(r"""<!--(?:>|->|.*?(?:-->|\Z))|<(/?)([a-z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
+                     re.I | re.S)
+#: Elements whose content is no text of the page, with what ends them.
+_UNREAD = {tag: re.compile(rf"</{tag}\b[^>]*+(?:>|\Z)", re.I) for tag in
+           "script style noscript template svg iframe object textarea title".split()}
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that hold others and make up a page's structure.
 CONTAINERS = set("html body main article section div header footer nav aside form ul ol dl table tbody thead tr td th figure "
@@ -43,7 +52,7 @@ OUTSIDE_NAMES = set("nav navigation navbar menu breadcrumb breadcrumbs header ma
                     "contentinfo skip".split())
 #: Words that such names may be joined with; with any other, as in "has-sidebar", a name says something else.
 NAME_PARTS = set("site main top bottom global container wrapper area list links buttons box bar".split())
-#: Differing pages on which a slot must have the same text to be template; fewer may be versions of one article.
+#: Differing pages on which a class must be found to be template; fewer may be versions of one article.
 SUPPORT = 3
 
 
@@ -63,36 +72,48 @@ def _label(tag: str, attributes: str) -> tuple[str, bool]:
 def read_blocks(html: str) -> list[tuple[str, str]]:
     """(path, raw text) in page order; markup within lines is gone, and other markup leaves a line feed.
 
-    The path names the containers around the text; one outside the article
+    The path stands for the containers around the text; one outside the article
     ends in "!". Elements left open end with the element around them. A form is
     outside unless it holds more text than there is around the page's forms:
     some sites wrap whole pages in one.
     """
     found: list[tuple[str, str, int]] = []  # path, text, number of the form around it
-    stack: list[tuple[str, str, bool, int]] = []  # tag, path, outside, form
+    stack: list[tuple[str, str, bool, int, bool]] = []  # tag, path, outside, form, within an article
+    open_tags: Counter[str] = Counter()
     at, path, form, forms = 0, "", 0, 0
-    for mark in _MARKUP.finditer(html):
+    while mark := _MARKUP.search(html, at):
         if mark.start() > at:
             found.append((path, html[at:mark.start()], form))
         at = mark.end()
-        tag = (mark[3] or "").lower()
+        tag, attributes = (mark[2] or "").lower(), mark[3] or ""
+        if tag in _UNREAD:
+            if not mark[1] and not attributes.endswith("/"):
+                end = _UNREAD[tag].search(html, at)
+                at = end.end() if end else len(html)
+            continue
         if not tag or tag in INLINE:
             continue
         found.append((path, "\n", form))
         if tag not in CONTAINERS:
             continue
-        if mark[2]:
-            level = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if level is not None:
-                del stack[level:]
-        elif not mark[4].endswith("/"):
-            label, outside = _label(tag, mark[4])
-            outer = stack[-1] if stack else ("", "", False, 0)
+        if mark[1]:
+            while open_tags[tag]:
+                ended = stack.pop()[0]
+                open_tags[ended] -= 1
+                if ended == tag:
+                    break
+        elif not attributes.endswith("/"):
+            label, outside = _label(tag, attributes)
+            outer = stack[-1] if stack else ("", "", False, 0, False)
+            if tag == "header" and outer[4]:
+                outside = False  # it holds the article's title
             outside = tag != "main" and (outside or outer[2])
             if tag == "form" and not form:
                 forms += 1
                 form = forms
-            stack.append((tag, f"{outer[1].removesuffix('!')}/{label}" + "!" * outside, outside, form))
+            name = blake2b(f"{outer[1].removesuffix('!')}/{label}".encode(), digest_size=12).hexdigest()  # as long for deep elements as for others
+            stack.append((tag, name + "!" * outside, outside, form, outer[4] or tag == "article"))
+            open_tags[tag] += 1
         path, form = (stack[-1][1], stack[-1][3]) if stack else ("", 0)
     if at < len(html):
         found.append((path, html[at:], form))
@@ -108,13 +129,13 @@ def _joined(parts: list[str]) -> str:
 
 
 def _digest(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
 
 
 def _structure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per page and slot with text, with hashes of the page's and the slot's text; none for slots outside the article."""
+    """A row per page and slot with text: hashes of the page's and the slot's text, and its words; none for slots outside the article."""
     for batch in batches:
-        hosts, pages, paths, texts = [], [], [], []
+        hosts, pages, paths, texts, words = [], [], [], [], []
         for host, html in zip(batch.column("host"), batch.column("html")):
             own: dict[str, list[str]] = {}
             for path, text in read_blocks(html.as_py() or ""):
@@ -125,17 +146,31 @@ def _structure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pages += [_digest("\n".join(slots.values()))] * len(slots)
             paths += slots
             texts += map(_digest, slots.values())
+            words += [text.count(" ") + 1 for text in slots.values()]
         yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(paths, pa.string()),
-                                          pa.array(texts, pa.int64())], ["host", "page", "path", "text"])
+                                          pa.array(texts, pa.int64()), pa.array(words, pa.int64())], ["host", "page", "path", "text", "words"])
 
 
 def deduce_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(host, template): the paths of the slots whose text is the same on all pages of the host that have them."""
-    rows = pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html"))
-    slots = (rows.mapInArrow(_structure, "host string, page long, path string, text long").groupBy("host", "path")
-             .agg((F.min("text") == F.max("text")).alias("constant"), F.count_distinct("page").alias("pages")))
-    return (slots.filter(F.col("constant") & (F.col("pages") >= SUPPORT))
-            .groupBy("host").agg(F.collect_list("path").alias("template")))
+    """(host, template): the paths of the slots in the valid classes of each host. Equal pages count as one."""
+    spark, where = pages.sparkSession, new_run_dir(pages.sparkSession, "slots")
+    schema = "host string, page long, path string, text long, words long"
+    (pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")).mapInArrow(_structure, schema)
+     .groupBy("host", "page", "path").agg(F.first("text").alias("text"), F.first("words").alias("words")).write.parquet(where))
+    slots = spark.read.schema(schema).parquet(where)
+    # Slots on the same pages have the same combined hashes of these pages.
+    constant = (slots.groupBy("host", "path").agg((F.min("text") == F.max("text")).alias("constant"), F.count(F.lit(1)).alias("pages"),
+                                                  F.bit_xor(F.xxhash64("page")).alias("occurrence"), F.max("words").alias("own"))
+                .filter(F.col("constant") & (F.col("pages") >= SUPPORT)).drop("constant"))
+    constant.write.parquet(f"{where}-constant")  # reread, so that Spark can split the rows of a large host in the join
+    constant = spark.read.schema(constant.schema).parquet(f"{where}-constant")
+    around = (slots.join(constant.select("host", "path", "occurrence"), ["host", "path"], "left").groupBy("host", "page")
+              .agg(F.coalesce(F.sum(F.when(F.col("occurrence").isNull(), F.col("words"))), F.lit(0)).alias("varying"),
+                   F.collect_set("occurrence").alias("classes")))  # a page's classes
+    around = around.select("host", F.explode("classes").alias("occurrence"), "varying").groupBy("host", "occurrence").agg(F.sum("varying").alias("varying"))
+    classes = constant.groupBy("host", "occurrence").agg(F.sum(F.col("own") * F.col("pages")).alias("own"), F.collect_list("path").alias("paths"))
+    return (classes.join(around, ["host", "occurrence"]).filter(F.col("own") <= F.col("varying"))
+            .groupBy("host").agg(F.flatten(F.collect_list("paths")).alias("template")))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

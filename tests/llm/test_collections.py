@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 
 import numpy as np
 import pytest
@@ -138,6 +139,60 @@ def test_repeated_notices_within_the_article_are_template(spark):
     assert _main_texts(spark, pages + versions) == [f"Tide {k} Ebb {k}" for k in range(4)] + [f"Read {k} times Low water" for k in range(2)]
 
 
+def test_articles_under_several_addresses_stay(spark):
+    story = "<article><h1>Low water</h1><p>The ebb was early this week.</p></article>"
+    pages = [("https://sea.example/", f"<body><div class=info>Read {k} times</div>{story}") for k in range(5)]
+    assert _main_texts(spark, pages) == [f"Read {k} times Low water The ebb was early this week." for k in range(5)]
+
+
+def test_odd_markup_loses_no_text(spark):
+    pages = {"<p title='it's'>Hello <b>world</b>. We don't go</p><p>More</p>": "Hello world. We don't go More", '<p class="x"">One</p>': "One",
+             "<article><header><h1>Title</h1></header><p>Text</p></article>": "Title Text", "<p>1 < 2 and 3 > 2</p>": "1 < 2 and 3 > 2",
+             '<p title="a > b">One</p><p data-x = \'"\'>Two': "One Two", "<p>One<!-- > --><!--> Two<script>'</p>'</script >Three<a href='x": "One TwoThree",
+             '<p title="open>One</p>': "One", "<header>Site</header><p>One</p>": "One"}
+    assert _main_texts(spark, [(f"https://sea{k}.example/", f"<body>{page}") for k, page in enumerate(pages)]) == list(pages.values())
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a =\"", "<a ='", "<!-", "<!--", "<script ", "<script>", "</", "<a href=", "<div>", "</div>", "<div><form>", "<div></nav>", "<header>", "&", "=\"'"])
+def test_broken_markup_takes_linear_time(part):
+    started = time.perf_counter()
+    html_text.read_blocks(part * 100_000)
+    assert time.perf_counter() - started < 5
+
+
+def test_templates_against_plain_comparison(spark):
+    rnd = random.Random(17)
+    pages = []
+    for k in range(60):
+        parts = [f"<section class=s{name}>{text}</section>" for name, text in (("a", "We move in May"), ("b", "Open daily"), ("c", f"tide {k % 20}"), ("d", "one two"))
+                 if rnd.random() < 0.7]
+        pages.append((f"https://sea{k % 3}.example/{k}", f"<body><article>{' ebb' * rnd.randrange(3)} {k % 25}</article>{''.join(parts)}"))
+    table = spark.createDataFrame(pages, "url string, html string")
+    want = {}
+    for host in range(3):
+        found = {}
+        for _, html in pages[host::3]:
+            slots = {}
+            for path, text in html_text.read_blocks(html):
+                slots[path] = f"{slots.get(path, '')} {text}".strip()
+            found[tuple((path, " ".join(text.split())) for path, text in slots.items() if text)] = None
+        on, texts = {}, {}
+        for page in found:
+            for path, text in page:
+                on.setdefault(path, set()).add(page)
+                texts.setdefault(path, set()).add(text)
+        fixed = {path for path in on if len(texts[path]) == 1 and len(on[path]) >= 3}
+        template = set()
+        for path in fixed:
+            same = [other for other in fixed if on[other] == on[path]]
+            own = sum(len(text.split()) for other in same for text in texts[other]) * len(on[path])
+            varying = sum(len(text.split()) for page in on[path] for other, text in page if other not in fixed)
+            template |= {path} if own <= varying else set()
+        if template:
+            want[f"sea{host}.example"] = template
+    assert {r.host: set(r.template) for r in html_text.deduce_templates(table).collect()} == want and want
+
+
 def test_urls_are_judged_at_fetch_time(spark):
     rnd, start = random.Random(7), dt.datetime(2026, 1, 1)
     domains = ["example", "bad.example", "a.bad.example", "good.example"]
