@@ -59,7 +59,9 @@ def find_contained(documents: DataFrame, items: DataFrame, document_id: str = "d
              .distinct().checkpoint())
     suspects = found.select("document").distinct()
     held = _shingled(documents.join(suspects, "document", "left_semi"), "document", "text")
-    shared = (held.join(of_items, "shingle").join(found, ["document", "item"])
+    # Documents only meet the items that they may hold, whatever shingles other items have in common with them.
+    wanted = found.join(sizes.select("item", "by_hash"), "item").select("document", "item", "size", F.explode("by_hash").alias("shingle"))
+    shared = (held.join(wanted, ["document", "shingle"])
               .groupBy("document", "item", "size").agg(F.count_distinct("shingle").alias("shared")))
     return (shared.withColumn("containment", F.col("shared") / F.col("size")).filter(F.col("containment") >= contained - 1e-9)
             .select(F.col("document").alias(document_id), F.col("item").alias(item_id), "containment"))

@@ -81,10 +81,13 @@ def _cluster(vectors: np.ndarray, clusters: int, random: np.random.Generator) ->
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's bins with any n-gram, and their counts."""
     for batch in batches:
         for first, counts in _vectors(batch.column("text")):
-            yield pa.RecordBatch.from_arrays([batch.column("label").slice(first, len(counts)),
-                                              pa.array(list(counts.astype(np.int32)), pa.list_(pa.int32()))], ["label", "counts"])
+            rows, bins = np.nonzero(counts)
+            offsets = pa.array(np.searchsorted(rows, np.arange(len(counts) + 1)), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column("label").slice(first, len(counts)), pa.ListArray.from_arrays(offsets, pa.array(bins, pa.int32())),
+                                              pa.ListArray.from_arrays(offsets, pa.array(counts[rows, bins], pa.int32()))], ["label", "bins", "counts"])
 
 
 def train(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "lang", rows_per_label: int = 400,
@@ -97,18 +100,26 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", la
     rows = (labelled.select(F.col(id_column).alias("id"), F.lower(text).alias("text"), F.col(label).alias("label"))
             .filter(F.col("text").rlike(r"\p{L}")))
     table = (even_sample(rows, "label", F.col("id"), rows_per_label).select("label", "text")
-             .mapInArrow(_counted, "label string, counts array<int>").toArrow())
+             .mapInArrow(_counted, "label string, bins array<int>, counts array<int>").toArrow())
     if not table.num_rows:
         return LanguageModel(np.ones(BINS), np.zeros((0, BINS), np.float32), [], 0.0)
     labels = np.array(table.column("label").to_pylist())
-    counts = table.column("counts").combine_chunks().flatten().to_numpy().reshape(-1, BINS)
-    order = np.lexsort((counts @ np.random.default_rng(seed).random(BINS), labels))  # the same whatever order tasks answer in
-    labels, counts = labels[order], counts[order]
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1
-    vectors, random = _unit(counts, idf), np.random.default_rng(seed)
-    parts = {str(name): _cluster(vectors[labels == name], clusters, random) for name in np.unique(labels)}
+    bins, values = (table.column(c).combine_chunks() for c in ("bins", "counts"))
+    idf = np.log((1 + len(labels)) / (1 + np.bincount(bins.flatten().to_numpy(), minlength=BINS))) + 0.1
+    order = np.random.default_rng(seed).random(BINS)
+
+    def vectors(name: str) -> np.ndarray:
+        """One language's texts, in the same order whatever order tasks answer in."""
+        at = np.flatnonzero(labels == name)
+        counts = np.zeros((len(at), BINS), dtype=np.int64)
+        for row, k in enumerate(at):
+            counts[row, bins[k].values.to_numpy()] = values[k].values.to_numpy()
+        return _unit(counts[np.argsort(counts @ order, kind="stable")], idf)
+
+    random, names = np.random.default_rng(seed), np.unique(labels)
+    parts = {str(name): _cluster(vectors(name), clusters, random) for name in names}
     centroids = np.concatenate(list(parts.values()))
-    nearest = (vectors @ centroids.T).max(axis=1)
+    nearest = np.concatenate([(vectors(name) @ centroids.T).max(axis=1) for name in names])
     return LanguageModel(idf, centroids, [name for name, part in parts.items() for _ in part],
                          float(np.quantile(nearest, rejected_share)))
 

@@ -2,11 +2,11 @@
 
 Fixed patterns find assignments to a few names, cloud access keys and long hex
 runs. Beyond them, ``name = literal`` pairs are read from source and
-configuration syntax (quoted or bare, ``=``, ``:``, ``:=``, ``=>``, XML
-elements), names that are assigned other names are followed to their literal,
-and a literal is a secret if the names it reaches are sensitive and it does not
-look like a placeholder or a plain word. Private keys in PEM blocks are secrets
-wherever they stand.
+configuration syntax (quoted, joined, in several lines or bare, after ``=``,
+``:``, ``:=`` or ``=>``, and XML elements and attributes), names that are
+assigned other names are followed to their literal, and a literal is a secret if
+the names it reaches are sensitive and it does not look like a placeholder or a
+plain word. Private keys in PEM blocks are secrets wherever they stand.
 """
 
 from __future__ import annotations
@@ -26,16 +26,28 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: Parts of names, and how far each says that the value is secret. A score of 1 is enough.
+#: Words of names, and how far each says that the value is secret. A score of 1 is enough; words with it may also end a longer word.
 NAME_SCORES = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 1.0, "credential": 1.0,
                "apikey": 1.0, "api_key": 1.0, "private_key": 1.0, "access_key": 1.0, "auth": 0.6, "signature": 0.6, "session": 0.4,
                "cookie": 0.6, "salt": 0.6, "bearer": 0.6, "key": 0.4}
+#: Last words of names that tell about a secret and do not hold it.
+DESCRIBING = set("url uri endpoint host name type kind path file dir id count limit length size expiry expires ttl hint field header prefix "
+                 "policy format version class model".split())
 #: A type between a name and its literal, as in "apiKey: string = ..."; the literal must be quoted and on the same line.
 _TYPE = (r"""(?:[ \t]*+:[ \t]*+(?:&(?:'\w++[ ])?)?[A-Za-z_][\w.]*+"""
          r"""(?:\[(?:[^\[\]\n"'=]|\[[^\[\]\n"'=]*+\])*+\]|<(?:[^<>\n"'=]|<[^<>\n"'=]*+>)*+>)?"""
          r"""\??(?:[ \t]*+\|[ \t]*+[\w.]++)*+(?=[ \t]*+=[ \t]*+["']))?""")
-_PAIR = re.compile(r"""(?a:(?<![\w.-])([A-Za-z_][\w.-]*+))["']?\]?""" + _TYPE + r"""\s*+(?::=|=>|=(?!=)|:(?!:|//))\s*+"""
-                   r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|([^\s"'`,;<>(){}\[\]]+))""")
+_STRING = r""""((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'"""
+#: A name and its literal: a string of several lines, an indented block, a string, or a bare word.
+_PAIR = re.compile(r"""(?a:(?<![\w.-])([A-Za-z_][\w.-]*+))["']?\]?""" + _TYPE + r"""\s*+(?::=|=>|=(?!=)|:(?!:|//))\s*+(?P<open>\(\s*+)?"""
+                   r"""(?:(?:\"{3}(?P<long>(?:(?!\"{3})[\s\S])++)\"{3}|'{3}(?P<other>(?:(?!'{3})[\s\S])++)'{3})"""
+                   r"""|[|>][-+]?[ \t]*+\n(?P<indent>[ \t]++)(?P<block>[^\n]++(?:\n(?P=indent)[^\n]++)*+)"""
+                   r"""|(?P<strings>""" + _STRING + r""")|(?P<bare>[^\s"'`,;<>(){}\[\]]++))""")
+#: A string that is joined to the one before it; without a sign only where brackets hold both.
+_JOINED = re.compile(r"\s*+(?:\+|\.\.?|&|\\\n)\s*+(?:" + _STRING + ")")
+_BESIDE = re.compile(r"\s*+(?:(?:\+|\.\.?|&|\\\n)\s*+)?(?:" + _STRING + ")")
+_TAG = re.compile(r"<[A-Za-z][^<>]*+>")
+_ATTRIBUTE = re.compile(r"""(?a:([A-Za-z]++)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'))""")
 _ELEMENT = re.compile(r"(?a:<([A-Za-z_][\w.-]*+)>([^<>\s]+)</\1>)")
 _PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:(?!-----).)*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----", re.S)
 _PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|your.|dummy|redacted|^x+$|^\*+$|\{\{|^(?:null|none|true|false)$")
@@ -57,10 +69,15 @@ def fixed_spans(text: str) -> list[Span]:
     return spans + [(*m.span(), "hex") for m in _HEX.finditer(text)]
 
 
+_WORDS = [(re.compile(rf"{'' if score == 1 else '(?<![a-z])'}{word}s?(?![a-z])"), score) for word, score in NAME_SCORES.items()]
+
+
 def _name_parts(name: str) -> list[float]:
-    """The scores of a name's sensitive parts; camel case counts as separate words."""
+    """The scores of a name's sensitive words; camel case counts as separate words."""
     plain = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower().replace("-", "_").replace(".", "_")
-    return [score for part, score in NAME_SCORES.items() if part in plain]
+    if plain.rstrip("_0123456789").rsplit("_", 1)[-1] in DESCRIBING:
+        return []
+    return [score for word, score in _WORDS if word.search(plain)]
 
 
 def _is_secret(literal: str, phrases: bool) -> bool:
@@ -77,33 +94,58 @@ def _is_secret(literal: str, phrases: bool) -> bool:
     return entropy >= 2.5 and (kinds >= 3 or kinds == 2 and bool(re.search("[0-9]", literal)) or " " in literal)
 
 
+def _pairs(text: str) -> Iterator[tuple[str, int, int, str, bool]]:
+    """(name, start, end, literal, bare) of all assignments; joined strings are one literal."""
+    for m in _PAIR.finditer(text):
+        kind = next(k for k in ("long", "other", "block", "bare", "strings") if m[k] is not None)
+        start, end = m.span(kind)
+        literal = m[kind]
+        if kind == "strings":
+            start, end, literal = start + 1, end - 1, literal[1:-1]
+            joined = _BESIDE if m["open"] else _JOINED
+            while more := joined.match(text, end + 1):
+                end, literal = more.end() - 1, literal + more[more.lastindex]
+        yield m[1], start, end, literal, kind == "bare"
+    for m in _ELEMENT.finditer(text):
+        yield m[1], *m.span(2), m[2], False
+    for tag in _TAG.finditer(text):
+        if "value" in tag[0]:
+            found = {m[1]: m for m in _ATTRIBUTE.finditer(text, *tag.span())}
+            name, value = found.get("key") or found.get("name"), found.get("value")
+            if name and value:
+                yield name[name.lastindex], *value.span(value.lastindex), value[value.lastindex], False
+
+
+def _reached(names: list[str], follows: dict[str, set[str]]) -> set[str]:
+    """The names and all whose values they are assigned."""
+    reached, new = set(names), names
+    while new:
+        new = list({other for name in new for other in follows.get(name, ())} - reached)
+        reached.update(new)
+    return reached
+
+
 def literal_spans(text: str) -> list[Span]:
     """Literals that sensitive names are assigned, directly or through other names."""
     lower = text.lower()
     if not any(part in lower for part in NAME_SCORES):
         return []
-    literals: dict[str, list[tuple[int, int]]] = {}
+    literals: dict[str, list[tuple[int, int, str]]] = {}
     follows: dict[str, set[str]] = {}
-    pairs = [(m[1], m.span(m.lastindex), m.lastindex == 4) for m in _PAIR.finditer(text)]
-    pairs += [(m[1], m.span(2), False) for m in _ELEMENT.finditer(text)]
-    names = {name for name, _, _ in pairs}
-    for name, (start, end), bare in pairs:
-        if bare and (other := text[start:end].removeprefix("$")) in names:
+    pairs = list(_pairs(text))
+    names = {name for name, *_ in pairs}
+    for name, start, end, literal, bare in pairs:
+        if bare and (other := literal.removeprefix("$")) in names:
             follows.setdefault(name, set()).add(other)
         else:
-            literals.setdefault(name, []).append((start, end))
+            literals.setdefault(name, []).append((start, end, literal))
     keys = {m.span() for m in _PEM.finditer(text)}
     found = set(keys)
-    for name in names:
-        scores = _name_parts(name)
-        if sum(scores) < 1:
-            continue
-        reached, new = {name}, [name]
-        while new:
-            new = [n for known in new for n in follows.get(known, ()) if n not in reached]
-            reached.update(new)
-        found.update(span for n in reached for span in literals.get(n, ())
-                     if _is_secret(text[slice(*span)], max(scores) == 1) and not (keys and _PEM.search(text, *span)))
+    scores = {name: parts for name in names if sum(parts := _name_parts(name)) >= 1}
+    certain = _reached([name for name, parts in scores.items() if max(parts) == 1], follows)
+    for name in _reached(list(scores), follows):
+        found.update((start, end) for start, end, literal in literals.get(name, ())
+                     if _is_secret(literal, name in certain) and not (keys and _PEM.search(text, start, end)))
     return [(*span, "literal") for span in found]
 
 

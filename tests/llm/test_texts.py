@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -115,12 +116,29 @@ SECRETS = {
     f"{'long_' * 30}pwd = q7-Zebra_41x": [("literal", "q7-Zebra_41x")],
     "passphrase: q7Zebra41xN0=\n'next'": [("literal", "q7Zebra41xN0=")],
     "password_hint: your dog's name": [],
+    'tokenizer = "Llama-3-8b"': [],
+    'author_key = "Smith2020-x"': [],
+    'secretary: "Room-12B west"': [],
+    'token_url = "https://q7.example/Zebra41x"': [],
+    'dbpassword = """q7-Zebra\n41x"""\nnext = "w8-Tiger_52y"': [("literal", "q7-Zebra\n41x")],
+    "password: |\n  q7-Zebra_41x\n  n0-Fish\nother: w8-Tiger_52y": [("literal", "q7-Zebra_41x\n  n0-Fish")],
+    "passphrase = 'q7-Zeb' + \"ra_41x\"": [("literal", "q7-Zeb' + \"ra_41x")],
+    'passwords = ("q7-Zeb"\n  "ra_41x")': [("literal", 'q7-Zeb"\n  "ra_41x')],
+    '<add key="DbPassword" value="q7-Zebra_41x" />': [("literal", "q7-Zebra_41x")],
     "the secret: nobody knows": [],
     "passwd=changeme-please-1": [("assign", "passwd=changeme-please-1")],
     "": [],
 }
 
 
+@pytest.mark.parametrize("part", ['token="', 'token="""', "token= ", '<a value="token" ', "token", "token=(", "token: |\n  a\n", 'token="a"+', "token: List["])
+def test_long_texts_are_scanned_in_linear_time(part):
+    for text in (part * 50_000, "".join(f"token{k} = token{k + 1}\n" for k in range(20_000))):
+        started = time.perf_counter()
+        secrets.redact(text)
+        assert time.perf_counter() - started < 5
+
+
 def test_secrets(spark):
     rows = list(SECRETS) + [None]
     got = secrets.find_secrets(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
