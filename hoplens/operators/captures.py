@@ -132,10 +132,10 @@ def parse_id_list(inline: Iterable[int] | None = None, list_text: str | None = N
 
 
 def keep_directives(df: DataFrame, ids: list[int], id_col: str = "pd_id") -> DataFrame:
-    """Rows whose directive is listed: a semi join with the (small, broadcast) ID list."""
+    """Rows whose directive is listed: a semi join with the ID list, which Spark broadcasts if it is small."""
     spark = df.sparkSession
     id_df = spark.createDataFrame([(i,) for i in ids], f"{id_col} long")
-    return df.join(F.broadcast(id_df), id_col, "left_semi")
+    return df.join(id_df, id_col, "left_semi")
 
 
 def sample_directives(df: DataFrame, percent: float, seed=0, id_col: str = "pd_id",

@@ -17,9 +17,11 @@ from hoplens.operators import archive
 from hoplens.operators import captures as cap
 from hoplens.operators import directives as dirs
 from hoplens.operators import handles as fdh
+from hoplens.operators.compare import compare_exports
+from hoplens.schemas import FULL_FIE
 from hoplens.session import new_run_dir
 from hoplens.sinks.archive import read_archive, read_manifest, write_archive
-from hoplens.sinks.tables import PublishError, publish_table, record_run, require_columns
+from hoplens.sinks.tables import JSON_TIME, PublishError, publish_table, record_run, require_columns
 from hoplens.sources import files
 
 FIE_ROW_COLUMNS = ["file_name", "row_index", "pd_id", "capture_second", "near_reply_addr",
@@ -136,7 +138,10 @@ def upload_pds(lines: DataFrame, target: str, history: str | None = None, strict
     require_columns(lines, PD_LINE_COLUMNS, "directive lines")
 
     def body():
-        checked = dirs.checked_lines(lines)
+        # Lines are parsed and numbered once; the counts, the rejects and the table all read the result.
+        where = new_run_dir(spark, "checked_lines")
+        (dirs.checked_lines(lines).select("file_name", "line_number", "reason", *dirs.directive_columns(F.col("pd_id"))).write.parquet(where))
+        checked = spark.read.parquet(where)
         stats = checked.agg(F.count(F.lit(1)).alias("n"), F.max("pd_id").alias("max_id"),
                             F.count_if(F.col("reason").isNull()).alias("valid")).first()
         if not stats.n:
@@ -144,15 +149,14 @@ def upload_pds(lines: DataFrame, target: str, history: str | None = None, strict
         if stats.max_id is not None and stats.max_id >= dirs.MAX_ID:
             raise PublishError(f"directive ID {stats.max_id} is out of range")
         rejects = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_number", "pd_id", "reason")
-        if strict:
-            first = rejects.orderBy("file_name", "line_number").first()
-            if first is not None:
-                raise PublishError(f"invalid directive {tuple(first)}")
+        shown = rejects.orderBy("file_name", "line_number").limit(10).collect()
+        if strict and shown:
+            raise PublishError(f"invalid directive {tuple(shown[0])}")
         # The full reject report is a table beside the PD table; only a preview is printed.
         rejects.write.parquet(f"{target.rstrip('/')}_rejects")
-        for r in rejects.orderBy("file_name", "line_number").limit(10).collect():
+        for r in shown:
             print(f"invalid directive {r.file_name}:{r.line_number} id {r.pd_id}: {r.reason}", file=sys.stderr)
-        pds = checked.filter(F.col("reason").isNull()).select(*dirs.directive_columns(F.col("pd_id")))
+        pds = checked.filter(F.col("reason").isNull()).drop("file_name", "line_number", "reason")
         published = publish_table(pds, target, cluster_by=["pd_id"], expected_rows=stats.valid)
         for r in dirs.directives_per_agent(published).orderBy("agent_id").collect():  # one row per agent
             print(f"{r.agent_id}: {r.pds} directives", file=sys.stderr)
@@ -267,3 +271,9 @@ def upload_agents(instances: DataFrame, subnets: DataFrame, reports: DataFrame,
             table.unpersist()
 
     return _logged(spark, history, "upload_agents", target, "upload-agents", body)
+
+
+def compare_export_files(spark: SparkSession, first: str, second: str, shift_hours: float = 2) -> DataFrame:
+    """:func:`hoplens.operators.compare.compare_exports` for two folders or files of full FIEs as JSON lines."""
+    exports = [spark.read.schema(FULL_FIE).option("timestampFormat", JSON_TIME).json(path) for path in (first, second)]
+    return compare_exports(*exports, shift_hours)

@@ -364,7 +364,7 @@ def handle_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_cover_pds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cover: written create-only, verified complete, summarized."""
-    occ = inputs.occurrences(spark, data_dir)
+    occ = publish_table(inputs.occurrences(spark, data_dir), new_run_dir(spark, "occurrences"))  # read for the choice and for its check
     chosen = cover.select_cover(occ, inputs.first_event_directives(spark, data_dir))
     table = publish_table(chosen, new_run_dir(spark, "cover"), cluster_by=["probing_directive_id"])
     check = cover.verify_cover(occ, table).first()
@@ -493,15 +493,7 @@ def lookup_origin_asn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fdh_as_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handle rows by origin network of near and far hop."""
-    rows = inputs.fdhs(spark, data_dir).filter(F.col("far_addr").isNotNull())
-    lookup = inputs.origin_lookup(spark, data_dir)
-    near = lookup.select(F.col("address").alias("near_addr"), F.col("asn").alias("near_asn"))
-    far = lookup.select(F.col("address").alias("far_addr"), F.col("asn").alias("far_asn"))
-    d = rows.join(near, "near_addr", "left").join(far, "far_addr", "left")
-    return d.groupBy("near_asn", "far_asn").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct("agent_id", "ip_version", "near_addr", "destination_addr")).alias("fdhs"),
-    ).withColumn("crossing", F.coalesce(F.col("near_asn") != F.col("far_asn"), F.lit(False)))
+    return routing.network_transitions(inputs.fdhs(spark, data_dir), inputs.origin_lookup(spark, data_dir))
 
 
 # ----------------------------------------------------------------- archive

@@ -83,3 +83,8 @@ RUN_HISTORY = struct(("time", TS), ("operation", S), ("table_name", S), ("comman
 
 ADDRESS_INFO = struct(("probe_ttl", I), ("reply_address", B), ("sent_timestamp", TS),
                       ("received_timestamp", TS))
+
+# Full FIEs of the older system, as their JSON-lines exports hold them.
+FULL_FIE = struct(("sequence_number", L), ("probing_directive_id", L), ("status", S), ("agent_id", S), ("ip_version", SH), ("protocol", SH),
+                  ("source_address", B), ("destination_address", B), ("production_time", TS), ("capture_time", TS),
+                  ("near_info", ADDRESS_INFO), ("far_info", ADDRESS_INFO))

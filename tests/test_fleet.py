@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from hoplens.operators import fleet
+from hoplens.plans import jobs
 
 NOON = dt.datetime(2026, 5, 20, 12)
 INTERFACE = ("struct<network: string, subnetwork: string, networkIP: string, ipv6Address: string, accessConfigs: array<struct<natIP: string>>, "
@@ -75,3 +76,23 @@ def test_restarts_are_whole_numbers_of_any_size(spark, text, restarts):
     reports = spark.createDataFrame([(NOON, "vp-gull", None, f"service=active\nrestarts={text}")],
                                     "snapshot_time timestamp, agent_id string, error string, output string")
     assert fleet.agent_runtime(snapshot, reports).first().agent_service_restarts == restarts
+
+
+def test_snapshots_are_appended_to_the_table(spark, tmp_dir):
+    subnets = spark.createDataFrame([], "selfLink string, ipCidrRange string, externalIpv6Prefix string, internalIpv6Prefix string")
+    later = NOON + dt.timedelta(hours=4)
+
+    def load(at, names):
+        instances = spark.createDataFrame([(at, *_vm(name)[1:]) for name in names], INSTANCES)
+        reports = spark.createDataFrame([(at, names[0], None, "service=active\nimage=hub/probe:9\nstate=running")],
+                                        "snapshot_time timestamp, agent_id string, error string, output string")
+        return jobs.upload_agents(instances, subnets, reports, f"{tmp_dir}/agents", f"{tmp_dir}/history")
+
+    first, second = load(NOON, ["vp-gull", "vp-tern"]), load(later, ["vp-gull", "vp-tern", "vp-auk"])
+    assert {r.snapshot_time for r in second.collect()} == {later} and first.count()
+    table = spark.read.parquet(f"{tmp_dir}/agents")
+    assert {(r.snapshot_time, r.agent_id, r.agent_image) for r in table.collect()} == {
+        (NOON, "vp-gull", "hub/probe:9"), (NOON, "vp-tern", None), (later, "vp-gull", "hub/probe:9"), (later, "vp-tern", None), (later, "vp-auk", None)}
+    load(later, ["vp-gull"])  # a snapshot that is loaded again is added, not replaced
+    assert spark.read.parquet(f"{tmp_dir}/agents").count() == 6
+    assert [r.status for r in spark.read.parquet(f"{tmp_dir}/history").collect()] == ["success"] * 3
