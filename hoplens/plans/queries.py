@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplens.operators import captures as cap
-from hoplens.operators import analytics, archive, cover, delays, eventlog, fleet, graph, legacy, paths, routing, slicing
+from hoplens.operators import analytics, archive, cover, delays, eventlog, fleet, graph, legacy, paths, rates, routing, slicing, sweeps
 from hoplens.operators import directives as dirs
 from hoplens.operators import handles as fdh
 from hoplens.plans import inputs, jobs
@@ -324,6 +324,13 @@ def compute_fdhs_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(rows, new_run_dir(spark, "fdhs_legacy"), cluster_by=legacy.LEGACY_FDH_ORDER)
 
 
+def unified_fdhs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One published handle history of both systems, older captures under the fleet agent that took over."""
+    older = legacy.legacy_fdhs(legacy.lite_fies(landed.packed_fies(spark, data_dir)), inputs.event_directives(spark, data_dir))
+    rows = legacy.unified_fdhs(inputs.fdhs(spark, data_dir), older, landed.agent_successors(spark, data_dir))
+    return publish_table(rows, new_run_dir(spark, "unified_fdhs"), cluster_by=fdh.FDH_CLUSTER, count_while_writing=True)
+
+
 def agent_address_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each packed capture's agent address at capture time (backward, inclusive as-of)."""
     return legacy.agent_address_asof(landed.packed_fies(spark, data_dir),
@@ -422,6 +429,11 @@ def reply_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.reply_delay_trend(inputs.fies(spark, data_dir), inputs.pds(spark, data_dir))
 
 
+def plan_probe_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probing budget divided over all directives by how often their answers change."""
+    return rates.plan_rates(inputs.pds(spark, data_dir), inputs.fdhs(spark, data_dir))
+
+
 # ------------------------------------------------------------------- fleet
 
 def agent_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,6 +508,28 @@ def fdh_as_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.network_transitions(inputs.fdhs(spark, data_dir), inputs.origin_lookup(spark, data_dir))
 
 
+def network_reroutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin network and hour, the share of handles whose far hop changed, against the network's usual share."""
+    return routing.network_reroutes(inputs.fdhs(spark, data_dir), inputs.origin_lookup(spark, data_dir))
+
+
+# ------------------------------------------------------------------ sweeps
+
+def locate_reroutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each changed path first differs from the sweep before, and the network in front of it."""
+    return sweeps.locate_reroutes(landed.sweep_rows(spark, data_dir), inputs.prefix_origins(spark, data_dir))
+
+
+def load_balancers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routers between which the flows of one sweep split and meet again."""
+    return sweeps.load_balancers(landed.sweep_rows(spark, data_dir))
+
+
+def single_points_of_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routers by the agent-destination pairs that no observed path leads around them."""
+    return sweeps.single_points_of_failure(landed.sweep_rows(spark, data_dir))
+
+
 # ----------------------------------------------------------------- archive
 
 def check_segment_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,11 @@ def vm_subnets(spark, data_dir):
 
 def agent_reports(spark, data_dir):
     return read_table(spark, data_dir, "agent_reports")
+
+
+def sweep_rows(spark, data_dir):
+    return read_table(spark, data_dir, "sweep_rows")
+
+
+def agent_successors(spark, data_dir):
+    return read_table(spark, data_dir, "agent_successors")
