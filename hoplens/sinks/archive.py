@@ -23,6 +23,8 @@ from hoplens.session import new_run_dir
 from hoplens.sinks.tables import PublishError, path_exists
 
 MANIFEST = "_manifest.json"
+#: No archive is cut into files of fewer rows for the sake of more tasks.
+SMALLEST_FILE = 50_000
 
 
 def _write_text(spark, path: str, text: str) -> None:
@@ -62,7 +64,10 @@ def write_archive(segments: DataFrame, rows: DataFrame, out: str, overwrite: boo
     archive.archive_layout(segments, rows).write.parquet(where)
     layout = spark.read.parquet(where)
     collectors = {r.collector: r.asDict() for r in archive.archive_metadata(layout).collect()}
-    files = (layout.agg(F.max(F.col("before") + F.col("rows"))).first()[0] or 0) // file_rows + 1
+    total = layout.agg(F.max(F.col("before") + F.col("rows"))).first()[0] or 0
+    # Small archives have smaller files, so that all cores write them.
+    file_rows = min(file_rows, max(SMALLEST_FILE, total // spark.sparkContext.defaultParallelism + 1))
+    files = total // file_rows + 1
     gen = f"gen-{uuid.uuid4().hex[:12]}"
     number = F.floor((F.col("before") + F.col("row_index")) / file_rows).cast("int")
     (rows.join(layout, "file_name").select(*archive.archive_columns(), number.alias("_file"))
