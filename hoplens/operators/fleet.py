@@ -7,12 +7,12 @@ read with higher-order functions, never row-by-row Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoplens.functions.addresses import canonical_cidr, cidr_from_parts, parse_ip
+from hoplens.functions.addresses import canonical_cidr, cidr_from_parts, is_reply, parse_ip
 from hoplens.functions.times import parse_rfc3339
-from hoplens.operators.sequences import with_previous
+from hoplens.operators.sequences import hour_bucket, with_previous
 
 EXCLUDED_VMS = ("vp-controller", "vp-bastion-1")  # fleet VMs that are not probing agents
 RUNNING = "RUNNING"
@@ -158,6 +158,30 @@ def image_rollout(runtime: DataFrame) -> DataFrame:
         F.col("agent_image_digest").alias("digest"))
 
 
+def capture_check(runtime: DataFrame, fies: DataFrame, pds: DataFrame) -> DataFrame:
+    """Each runtime row's health and image digest against what its agent captured until its next snapshot.
+
+    Captures before an agent's first snapshot count nowhere; its last snapshot has no end.
+    """
+    # Captures are summed up per agent and second before they meet the snapshots.
+    seconds = (fies.join(pds.select("pd_id", "agent_id"), "pd_id").groupBy("agent_id", "capture_time")
+               .agg(F.count(F.lit(1)).alias("captures"), F.count_if(is_reply("near_reply_addr")).alias("near_replies"),
+                    F.count_if(is_reply("far_reply_addr")).alias("far_replies"))
+               .withColumn("hour", hour_bucket("capture_time")))
+    last = seconds.groupBy("agent_id").agg(F.max("hour").alias("last_hour"))
+    following = F.lead("snapshot_time").over(Window.partitionBy("agent_id").orderBy("snapshot_time"))  # a few snapshots a day
+    spans = runtime.select("agent_id", "snapshot_time").distinct().withColumn("until", following).join(last, "agent_id")
+    start, end = hour_bucket("snapshot_time"), F.coalesce(F.least(hour_bucket("until"), "last_hour"), "last_hour")
+    # A span is looked up by the hours that it covers, so captures only meet the snapshots around them.
+    hours = spans.filter(start <= end).select("agent_id", "snapshot_time", "until", F.explode(F.sequence(start, end)).alias("hour"))
+    held = (F.col("snapshot_time") <= F.col("capture_time")) & (F.col("until").isNull() | (F.col("capture_time") < F.col("until")))
+    counts = ["captures", "near_replies", "far_replies"]
+    delivered = (seconds.join(hours, ["agent_id", "hour"]).filter(held).groupBy("snapshot_time", "agent_id")
+                 .agg(*[F.sum(c).alias(c) for c in counts]))
+    return (runtime.select("snapshot_time", "agent_id", health_class().alias("health"), "agent_image_digest")
+            .join(delivered, ["snapshot_time", "agent_id"], "left").fillna(0, counts))
+
+
 def latest_snapshot(snapshot: DataFrame) -> DataFrame:
     """Each agent's rows at its latest snapshot time."""
     latest = snapshot.groupBy("agent_id").agg(F.max("snapshot_time").alias("snapshot_time"))

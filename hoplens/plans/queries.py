@@ -331,6 +331,17 @@ def unified_fdhs(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(rows, new_run_dir(spark, "unified_fdhs"), cluster_by=fdh.FDH_CLUSTER, count_while_writing=True)
 
 
+def system_cutover_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agent and day, what the older system and the fleet captured, and the routers that both saw."""
+    return legacy.cutover_check(landed.packed_fies(spark, data_dir), inputs.first_event_directives(spark, data_dir),
+                                landed.agent_successors(spark, data_dir), inputs.fies(spark, data_dir), inputs.pds(spark, data_dir))
+
+
+def link_delay_rise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per link and hour, the least round trips to both ends and their rise over the link's least."""
+    return delays.link_delay_rise(landed.packed_fies(spark, data_dir), inputs.first_event_directives(spark, data_dir))
+
+
 def agent_address_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each packed capture's agent address at capture time (backward, inclusive as-of)."""
     return legacy.agent_address_asof(landed.packed_fies(spark, data_dir),
@@ -454,6 +465,11 @@ def fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.fleet_health(inputs.agent_runtime(spark, data_dir))
 
 
+def fleet_capture_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent snapshot's health and image against the captures delivered until the next one."""
+    return fleet.capture_check(inputs.agent_runtime(spark, data_dir), inputs.fies(spark, data_dir), inputs.pds(spark, data_dir))
+
+
 def image_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots where an agent's image digest changed."""
     return fleet.image_rollout(inputs.agent_runtime(spark, data_dir))
@@ -503,6 +519,11 @@ def lookup_origin_asn(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.origin_lookup(spark, data_dir)
 
 
+def prefix_probe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per announced prefix, the directives, destinations and agents that probe it."""
+    return routing.probe_coverage(inputs.pds(spark, data_dir), inputs.prefix_origins(spark, data_dir))
+
+
 def fdh_as_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handle rows by origin network of near and far hop."""
     return routing.network_transitions(inputs.fdhs(spark, data_dir), inputs.origin_lookup(spark, data_dir))
