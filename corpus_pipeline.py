@@ -1,7 +1,9 @@
 """From raw documents to training tokens: quality, copies, benchmark leaks, secrets, encoding.
 
 Each stage is a function of (spark, docs, data_dir) and works on all that the
-stage before it kept.
+stage before it kept. Null texts are treated as empty ones. Only the second
+stage looks for repeated rows; the others judge each row by itself. An empty
+table stays empty.
 """
 
 from __future__ import annotations

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoplens.llm.joins import join_spread
+
 
 def host_of(url: Column) -> Column:
     """The host in a URL, in lower case and without a final dot; empty where there is none."""
@@ -48,6 +50,6 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str = "pa
     intervals = (hosts.join(validity_intervals(entries), "domain").groupBy("host")
                  .agg(F.collect_list(F.struct(F.length("domain").alias("size"), "domain", "valid_from", "valid_until")).alias("intervals")))
     active = F.filter("intervals", lambda i: (i["valid_from"] <= F.col("at")) & (i["valid_until"].isNull() | (F.col("at") < i["valid_until"])))
-    judged = rows.join(intervals, "host", "left").withColumn("by", F.array_max(active))
+    judged = join_spread(rows, intervals, "host", F.struct("id", "url", "at"), "left").withColumn("by", F.array_max(active))
     return judged.select(F.col("id").alias(id_column), F.col("url").alias(url), F.col("at").alias(fetched), F.col("by").isNotNull().alias("blocked"),
                          F.col("by.domain").alias("domain"), F.col("by.valid_from").alias("listed_since"))

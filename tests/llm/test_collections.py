@@ -5,6 +5,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +101,15 @@ def test_a_fingerprint_does_not_depend_on_neighbours(spark, texts):
         assert len(marks) == 1
 
 
+def test_long_texts_lose_no_features_where_they_are_cut(texts):
+    ranks = np.random.default_rng(3).permutation(fingerprints.LEVELS)
+    column = pa.array([" ".join(texts[:40]), "= " * 1500, None, texts[10], "few words", "= " * 1250 + " ".join(texts[40:60]), ""])
+    whole = fingerprints._digests(column, ranks, run=1 << 30)
+    assert whole[2] == whole[6] == "" and len(set(whole)) == 6
+    for run in (200, 777, 4096):
+        assert fingerprints._digests(column, ranks, run) == whole
+
+
 def _page(body, note):
     return (f"<html><head><title>T</title><script>if (a < b) x('</p>')</script></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>{note}</div>"
             f"<div id=page-7>Our motto<div class=story>{body}</div><section class=comments><p>First!</p></section></div><aside>More</aside><footer>End</footer>")
