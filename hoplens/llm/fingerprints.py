@@ -23,6 +23,8 @@ WINDOW = 16
 #: Windows of a neighbourhood, and how many neighbourhoods a feature must lead.
 NEIGHBOURS, LEADS = 32, 8
 FILTER_BITS, FILTER_FEATURES, HASHES = 2048, 160, 5
+#: Bytes that are handled at once.
+RUN = 1 << 17
 #: Entropies are counted in this many steps.
 LEVELS = 1024
 _PLOGP = np.concatenate([[0], np.arange(1, WINDOW + 1) * np.log2(np.arange(1, WINDOW + 1))])
@@ -63,8 +65,8 @@ def entropy_ranks(documents: DataFrame, text: str = "text") -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS, dtype=np.int64)
         for batch in batches:
-            for _, part, bounds in slices(*text_bytes(batch.column(0)), size=1 << 17):
-                levels = _levels(part)
+            for _, part, bounds in slices(*text_bytes(batch.column(0)), size=RUN, after=WINDOW - 1):
+                levels = _levels(part)[:bounds[-1]]
                 total += np.bincount(levels[_inside(bounds, len(levels))], minlength=LEVELS)
         yield pa.RecordBatch.from_arrays([pa.array(range(LEVELS), pa.int32()), pa.array(total)], ["level", "windows"])
 
@@ -77,8 +79,8 @@ def entropy_ranks(documents: DataFrame, text: str = "text") -> np.ndarray:
     return ranks
 
 
-def _features(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(document, hash) of the features in order; the words of a text too short to have any stand in for them."""
+def _features(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, each document's first and one end more, whether it has features): of features in order, or of words where there are none."""
     levels = _levels(data)
     at = np.zeros(0, dtype=np.int64)
     if len(levels) >= NEIGHBOURS:
@@ -91,14 +93,15 @@ def _features(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple
         crossing = np.concatenate([[0], np.cumsum(~_inside(offsets, len(levels)))])
         best = best[crossing[NEIGHBOURS:] == crossing[:-NEIGHBOURS]]
         at = np.flatnonzero(np.bincount(best & 0xFFFFFFFF, minlength=len(levels)) >= LEADS)
+        at = at[(at >= offsets[0]) & (at < offsets[-1])]
     featured = np.zeros(len(offsets) - 1, dtype=bool)
     featured[np.searchsorted(offsets, at, side="right") - 1] = True
     starts, ends, first_words = word_spans(data, offsets)
-    lone = ~np.repeat(featured, np.diff(first_words))
+    lone = first_words[0] + np.flatnonzero(~np.repeat(featured, np.diff(first_words)))
     starts, ends = np.concatenate([at, starts[lone]]), np.concatenate([at + WINDOW, ends[lone]])
     document = np.searchsorted(offsets, starts, side="right") - 1
     order = np.argsort(document, kind="stable")
-    return document[order], span_hashes(data, starts, ends)[order]
+    return span_hashes(data, starts, ends)[order], np.searchsorted(document[order], np.arange(len(offsets))), featured
 
 
 def _digest(hashes: np.ndarray) -> str:
@@ -111,6 +114,17 @@ def _digest(hashes: np.ndarray) -> str:
     return base64.b64encode(np.packbits(filters, axis=1).tobytes()).decode()
 
 
+def _digests(texts: pa.Array, ranks: np.ndarray, run: int = RUN) -> list[str]:
+    """Each text's fingerprint, the same for every size of ``run`` unless words without features are longer."""
+    words, features = ([[] for _ in range(len(texts))] for _ in range(2))
+    # A feature leads neighbourhoods that reach this far to both sides of it.
+    for first, part, bounds in slices(*text_bytes(texts), size=run, before=NEIGHBOURS - 1, after=NEIGHBOURS + WINDOW - 2):
+        hashes, edges, featured = _features(part, bounds, ranks)
+        for k, found in enumerate(featured):
+            (features if found else words)[first + k].append(hashes[edges[k]:edges[k + 1]])
+    return [_digest(np.concatenate(f or w)) if f or w else "" for f, w in zip(features, words)]
+
+
 def fingerprint(text: Column, ranks: np.ndarray) -> Column:
     """The fingerprint of each text as a string; null and empty texts have an empty one.
 
@@ -118,14 +132,7 @@ def fingerprint(text: Column, ranks: np.ndarray) -> Column:
     """
     @F.arrow_udf("string")
     def digests(column: pa.Array) -> pa.Array:
-        data, offsets = text_bytes(column)
-        found: list[list[np.ndarray]] = [[] for _ in range(len(column))]
-        for first, part, bounds in slices(data, offsets, size=1 << 17):
-            document, hashes = _features(part, bounds, ranks)
-            edges = np.searchsorted(document, np.arange(len(bounds)))
-            for k in range(len(bounds) - 1):
-                found[first + k].append(hashes[edges[k]:edges[k + 1]])
-        return pa.array([_digest(np.concatenate(f)) if f else "" for f in found], pa.string())
+        return pa.array(_digests(column, ranks), pa.string())
 
     return digests(text)
 

@@ -32,11 +32,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(data: np.ndarray, offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(data: np.ndarray, offsets: np.ndarray, size: int = SLICE_BYTES, before: int = 0,
+           after: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first document, bytes, offsets in them) of runs of whole documents.
 
     A document above ``size`` comes alone, in parts that end with white space
-    where there is any within ``size`` bytes.
+    where there is any within ``size`` bytes; a longer word is several words.
+    Each part has up to ``before`` and ``after`` bytes of its neighbours around
+    it, outside its offsets, for features that reach over its ends.
     """
     count, first = len(offsets) - 1, 0
     while first < count:
@@ -51,7 +54,8 @@ def slices(data: np.ndarray, offsets: np.ndarray, size: int = SLICE_BYTES) -> It
                 if stop < end:
                     blank = np.flatnonzero(data[start:stop] <= 32)
                     stop = start + int(blank[-1]) + 1 if len(blank) else stop
-                yield first, data[start:stop], np.array([0, stop - start])
+                lead = max(offsets[first], start - before)
+                yield first, data[lead:min(stop + after, end)], np.array([start - lead, stop - lead])
                 start = stop
         first = last
 
