@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoplens.llm.joins import join_spread
 from hoplens.llm.text_arrays import mixed, word_hashes
 from hoplens.operators.graph import connected_components
 from hoplens.session import work_dir
@@ -148,7 +149,7 @@ def _links(documents: DataFrame, signed: DataFrame, similar: float) -> DataFrame
     meetings = entries.join(hubs, "node").select("same", "hub").distinct().checkpoint()
     blocks = meetings.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     # The number of blocks comes along with the hub, so that the large rows below meet no single hub in a join.
-    members = meetings.join(blocks, "hub").groupBy("same").agg(F.collect_set("hub").alias("hubs"), F.collect_set(F.struct("hub", "blocks")).alias("dealt"))
+    members = join_spread(meetings, blocks, "hub", F.col("same")).groupBy("same").agg(F.collect_set("hub").alias("hubs"), F.collect_set(F.struct("hub", "blocks")).alias("dealt"))
     texts = documents.select("same", "text").dropDuplicates(["same"]).join(members, "same")
     sets = texts.select("same", "hubs", "dealt", "text").mapInArrow(
         _sets, "same long, hubs array<long>, dealt array<struct<hub: long, blocks: int>>, shingles binary")
