@@ -1,14 +1,15 @@
-"""Previous-row values along an order, split by time so hot keys stay parallel.
+"""Previous-row values along an order, with heavy keys split by time so that they stay parallel.
 
-A window partitioned by a handle alone would send a handle that holds a large
-share of all rows to one task. Here the window is partitioned by the key and
-a time bucket (an hour by default); the first row of each bucket takes its
-predecessor from the last row of the key's previous non-empty bucket, found in
-a small per-bucket summary. The result equals ``lag`` over the whole key.
+Most keys (a handle, a directive) have few rows, and a window partitioned by
+the key alone reads them in one sort. A key that holds a large share of all
+rows would land in one task that way, so its rows are cut into time buckets
+(an hour by default): the first row of each bucket takes its predecessor from
+the last row of the key's previous non-empty bucket, found in a summary of one
+row per bucket. The result equals ``lag`` over the whole key.
 
-The per-bucket summary is taken from the windowed rows themselves and joined
-back on (key, bucket), the partitioning the rows already have, so the large
-input is scanned and shuffled once.
+Keys are counted by hash slot, so finding the heavy ones costs a small
+aggregation. A light key that shares its slot with a heavy one is cut as well,
+which changes no result.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_seq_b"
+#: Rows of a slot above which its keys are cut into buckets.
+HEAVY = 200_000
+SLOTS = 1 << 16
 
 
 def hour_bucket(ts) -> Column:
@@ -26,6 +30,18 @@ def hour_bucket(ts) -> Column:
     return F.floor(F.unix_seconds(ts) / 3600).cast("long")
 
 
+def cut_heavy_keys(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """Add ``_seq_b``: ``bucket`` for rows of heavy keys, NULL for all others, and partition by key and ``_seq_b``.
+
+    Rows without a key or a bucket belong to no sequence and are left out.
+    """
+    known = df.withColumn(BUCKET, bucket).dropna(subset=[*keys, BUCKET])
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).alias("_seq_slot")
+    heavy = known.groupBy(slot).agg(F.count(F.lit(1)).alias("_seq_n")).filter(F.col("_seq_n") > HEAVY)
+    cut = known.withColumn("_seq_slot", slot).join(F.broadcast(heavy), "_seq_slot", "left")
+    return cut.withColumn(BUCKET, F.when(F.col("_seq_n").isNotNull(), F.col(BUCKET))).drop("_seq_slot", "_seq_n").repartition(*keys, BUCKET)
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column],
                   carry: Sequence[str], bucket: Column | None, prefix: str = "prev_",
                   reverse: bool = False, keep_bucket: bool = False) -> DataFrame:
@@ -38,27 +54,25 @@ def with_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Colum
     following step can partition the same way without another shuffle.
     """
     keys, carry = list(keys), list(carry)
-    d = df if bucket is None else df.withColumn(BUCKET, -bucket if reverse else bucket)
+    d = df if bucket is None else cut_heavy_keys(df, keys, -bucket if reverse else bucket)
     sort_cols = [o.desc() for o in order_cols] if reverse else list(order_cols)
     part = [*keys, BUCKET]
     w = Window.partitionBy(*part).orderBy(*sort_cols)
-    # One ordered window gives the row number, the lags and whether a row is its bucket's last.
-    d = (d.withColumn("_seq_rn", F.row_number().over(w))
-         .withColumn("_seq_last_row", F.lead(F.lit(1)).over(w).isNull()))
+    values = F.struct(*[F.col(c).alias(c) for c in carry])
+    last = (d.filter(F.col(BUCKET).isNotNull()).withColumn("_seq_last_row", F.lead(F.lit(1)).over(w).isNull())
+            .filter("_seq_last_row").select(*part, values.alias("_seq_last")))
+    wb = Window.partitionBy(*keys).orderBy(BUCKET)
+    last = last.select(*part, F.lag("_seq_last").over(wb).alias("_seq_prev_last"))
+    d = d.withColumn("_seq_rn", F.row_number().over(w))
     for c in carry:
         d = d.withColumn(f"_seq_lag_{c}", F.lag(c).over(w))
-    last = d.filter(F.col("_seq_last_row")).select(
-        *part, F.struct(*[F.col(c).alias(c) for c in carry]).alias("_seq_last"))
-    wb = Window.partitionBy(*keys).orderBy(BUCKET)
-    last = last.select(*part, F.lag("_seq_last").over(wb).alias("_seq_prev_last"),
-                       F.lag(BUCKET).over(wb).isNotNull().alias("_seq_has_prev_bucket"))
-    d = d.join(last, part, "inner")
+    d = d.join(last, part, "left")
     first = F.col("_seq_rn") == 1
     for c in carry:
         d = d.withColumn(f"{prefix}{c}", F.when(first, F.col("_seq_prev_last")[c])
                          .otherwise(F.col(f"_seq_lag_{c}")))
-    d = d.withColumn("has_prev", F.when(first, F.col("_seq_has_prev_bucket")).otherwise(F.lit(True)))
-    d = d.drop("_seq_rn", "_seq_last_row", "_seq_prev_last", "_seq_has_prev_bucket", *[f"_seq_lag_{c}" for c in carry])
+    d = d.withColumn("has_prev", ~first | F.col("_seq_prev_last").isNotNull())
+    d = d.drop("_seq_rn", "_seq_prev_last", *[f"_seq_lag_{c}" for c in carry])
     return d if keep_bucket else d.drop(BUCKET)
 
 
@@ -66,20 +80,18 @@ def running_count(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Colum
                   bucket: Column | None, name: str) -> DataFrame:
     """``name`` = number of rows with ``flag`` true at or before each row, per key, in order.
 
-    Computed as a per-bucket running count plus the flags of earlier buckets;
-    pass ``bucket=None`` to reuse a ``_seq_b`` column already present.
+    Where a key is cut into buckets, a per-bucket running count plus the flags
+    of earlier buckets; pass ``bucket=None`` to reuse a ``_seq_b`` column
+    already present.
     """
     keys = list(keys)
-    d = df if bucket is None else df.withColumn(BUCKET, bucket)
+    d = df if bucket is None else cut_heavy_keys(df, keys, bucket)
     part = [*keys, BUCKET]
-    ordered = Window.partitionBy(*part).orderBy(*order_cols)
-    w = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = (d.withColumn("_rc_local", F.sum(F.col(flag).cast("long")).over(w))
-         .withColumn("_rc_last", F.lead(F.lit(1)).over(ordered).isNull()))
-    # The last row's running count is the bucket's total.
-    per_bucket = d.filter(F.col("_rc_last")).select(*part, F.col("_rc_local").alias("_rc_n"))
+    flagged = F.col(flag).cast("long")
+    per_bucket = d.filter(F.col(BUCKET).isNotNull()).groupBy(*part).agg(F.sum(flagged).alias("_rc_n"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*part, F.coalesce(F.sum("_rc_n").over(wb), F.lit(0)).alias("_rc_before"))
-    d = d.join(per_bucket, part, "inner")
-    return (d.withColumn(name, (F.col("_rc_before") + F.col("_rc_local")).cast("long"))
-            .drop(BUCKET, "_rc_local", "_rc_last", "_rc_before"))
+    per_bucket = per_bucket.select(*part, F.sum("_rc_n").over(wb).alias("_rc_before"))
+    w = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_rc_local", F.sum(flagged).over(w)).join(per_bucket, part, "left")
+    return (d.withColumn(name, (F.coalesce("_rc_before", F.lit(0)) + F.col("_rc_local")).cast("long"))
+            .drop(BUCKET, "_rc_local", "_rc_before"))
