@@ -1,10 +1,10 @@
-"""Sequences of keys that hold many rows."""
+"""Sequences of keys that hold many rows, and how often handle rows are dealt out."""
 
 import test_algorithms
 import test_handles_bruteforce
 from pyspark.sql import functions as F
 
-from hoplens.operators import sequences
+from hoplens.operators import handles, sequences
 
 
 def test_a_heavy_key_is_read_by_many_tasks(spark, monkeypatch):
@@ -24,3 +24,13 @@ def test_results_are_the_same_where_keys_are_cut(spark, monkeypatch):
     monkeypatch.setattr(sequences, "HEAVY", 25)
     test_handles_bruteforce.test_switches_runs_gaps_flaps(spark)
     test_algorithms.test_previous_row_matches_sequential_scan(spark)
+
+
+def _plan(spark, query):
+    rows = spark.createDataFrame(test_handles_bruteforce._rows(), test_handles_bruteforce.SCHEMA)
+    return query(rows)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_gaps_need_no_distinct_times(spark):
+    assert "destination_addr, capture_time" not in "".join(
+        line for line in _plan(spark, handles.capture_gaps).splitlines() if "Aggregate" in line)
