@@ -31,6 +31,10 @@ def _plan(spark, query):
     return query(rows)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_runs_are_grouped_without_sorting(spark):
+    assert "SortAggregate" not in _plan(spark, handles.far_runs)
+
+
 def test_gaps_need_no_distinct_times(spark):
     assert "destination_addr, capture_time" not in "".join(
         line for line in _plan(spark, handles.capture_gaps).splitlines() if "Aggregate" in line)
