@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hoplens.functions.addresses import to16
 from hoplens.operators.captures import good_segments
 from hoplens.operators.sequences import with_previous
+from hoplens.operators.spread import spread
 
 MERGED_FORMAT = "2m"
 ARCHIVE_ORDER = ["collector", "interval_start", "row_index"]
@@ -128,7 +129,8 @@ def reconcile(merged: DataFrame, fies: DataFrame) -> DataFrame:
     loaded = fies.select("pd_id", F.unix_seconds("capture_time").alias("capture_time"), built.alias("fie_build_time"), "near_reply_addr",
                          "far_reply_addr", F.unix_seconds("near_reply_recv_time").alias("near_reply_time"),
                          F.unix_seconds("far_reply_recv_time").alias("far_reply_time"), F.lit(0).alias("a"), F.lit(1).alias("t"))
-    rows = archived.unionByName(loaded).groupBy(*COMPARED).agg(F.sum("a").alias("a"), F.sum("t").alias("t"))
+    both = spread(archived.unionByName(loaded), merged.count() + fies.count(), "pd_id", "capture_time")
+    rows = both.groupBy(*COMPARED).agg(F.sum("a").alias("a"), F.sum("t").alias("t"))
     matched = F.least("a", "t")
     return (rows.groupBy(F.date_trunc("hour", F.timestamp_seconds("capture_time")).alias("hour"))
             .agg(F.sum("a").alias("archive_rows"), F.sum("t").alias("table_rows"), F.sum(matched).alias("matched"),

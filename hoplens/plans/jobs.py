@@ -82,7 +82,9 @@ def upload_fies(segments: DataFrame, rows: DataFrame, target: str, history: str
             raise PublishError("no capture file with a good footer")
         # The selected rows are counted while they are written (one pass), then checked
         # against the rows the published files hold.
-        return publish_table(selected(), target, cluster_by=["pd_id", "capture_time"], count_while_writing=True)
+        # Large tables get more files, so that no task sorts more rows than an archive file holds.
+        files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.count() // archive.FILE_ROWS + 1)
+        return publish_table(selected(), target, cluster_by=["pd_id", "capture_time"], partitions=files, count_while_writing=True)
 
     return _logged(spark, history, "upload_fies", target, "upload-fies", body)
 
