@@ -18,7 +18,7 @@ from hoplens.operators import directives as dirs
 from hoplens.operators import handles as fdh
 from hoplens.plans import inputs, jobs
 from hoplens.session import new_run_dir, work_dir
-from hoplens.sinks.tables import JSON_TIME, export_dataset, is_folder, publish_table
+from hoplens.sinks.tables import JSON_EXPORT, JSON_TIME, export_dataset, is_folder, publish_table
 from hoplens.streaming import jobs as streams
 from hoplens.sources import landed
 
@@ -364,7 +364,7 @@ def reconstruct_full_fies(spark: SparkSession, data_dir: str, strict: bool = Fal
         if bad:
             raise ValueError(f"packed capture {bad[0].sequence_number} cannot be reconstructed: {bad[0].status}")
     (full.repartitionByRange("sequence_number").sortWithinPartitions("sequence_number")
-     .write.option("timestampFormat", JSON_TIME).json(out))
+     .write.options(**JSON_EXPORT).json(out))
     return full
 
 

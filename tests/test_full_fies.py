@@ -1,5 +1,6 @@
 """Full FIEs of the older system put together by hand, their flat rows, and comparisons of their exports."""
 
+import os
 import datetime as dt
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from hoplens.operators import legacy
 from hoplens.plans import jobs
 from hoplens.schemas import FULL_FIE
-from hoplens.sinks.tables import JSON_TIME
+from hoplens.sinks.tables import JSON_EXPORT, JSON_TIME
 
 BASE = dt.datetime(2026, 8, 9, 10)
 V4, V6 = b"\x00" * 10 + b"\xff\xff" + bytes([192, 0, 2, 9]), bytes(range(16))
@@ -69,3 +70,10 @@ def test_exports_are_compared_by_path(spark, full, tmp_dir):
     assert jobs.compare_export_files(spark, f"{tmp_dir}/a", f"{tmp_dir}/b", 2).first().first_mismatch == 0
     short = jobs.compare_export_files(spark, f"{tmp_dir}/a", f"{tmp_dir}/c", 3).first()
     assert (short.first_mismatch, short.rows_b, short.shorter_side) == (2, 7, "b")
+
+
+def test_exports_are_compressed_in_small_files(spark, tmp_dir):
+    spark.range(1_100_000).coalesce(1).write.options(**JSON_EXPORT).json(f"{tmp_dir}/export")
+    files = [name for name in os.listdir(f"{tmp_dir}/export") if name.startswith("part-")]
+    assert len(files) == 3 and all(name.endswith(".json.gz") for name in files)
+    assert spark.read.json(f"{tmp_dir}/export").count() == 1_100_000
