@@ -109,6 +109,17 @@ def route_changes(fdhs: DataFrame, min_history_days: int = 2, sigmas: float = 3.
                     F.coalesce(unusual_self & unusual_peers, F.lit(False)).alias("flagged"))
 
 
+def _far_steps(fdhs: DataFrame, within_seconds: int) -> DataFrame:
+    """Handle rows in order, with ``switched`` (the far hop differs from the row before) and ``flapped``
+    (it completes a far-hop flap A-B-A within ``within_seconds``)."""
+    order = [F.col("capture_time"), F.col("pd_id"), F.col("far_addr")]
+    rows = with_previous(fdhs, FDH_KEY, order, ["far_addr", "capture_time"], hour_bucket("capture_time"), steps=2)
+    a, b, c = F.col("prev_2_far_addr"), F.col("prev_far_addr"), F.col("far_addr")
+    flap = (a.isNotNull() & b.isNotNull() & c.isNotNull() & (a == c) & (a != b)
+            & ((F.unix_seconds("capture_time") - F.unix_seconds("prev_2_capture_time")) <= within_seconds))
+    return rows.select(*FDH_KEY, "far_addr", (F.col("has_prev") & ~c.eqNullSafe(b)).alias("switched"), F.coalesce(flap, F.lit(False)).alias("flapped"))
+
+
 def route_flaps(fdhs: DataFrame, within_seconds: int = 21600) -> DataFrame:
     """Per handle: far-hop flaps A-B-A (three consecutive rows, the first and third equal, the
     middle different, all with a far reply) completed within ``within_seconds``.
@@ -116,19 +127,11 @@ def route_flaps(fdhs: DataFrame, within_seconds: int = 21600) -> DataFrame:
     Flapping between two routers points at load balancing rather than a route
     change, so it is counted apart from switches.
     """
-    order = [F.col("capture_time"), F.col("pd_id"), F.col("far_addr")]
-    one = with_previous(fdhs, FDH_KEY, order, ["far_addr", "capture_time", "pd_id"], hour_bucket("capture_time"))
-    # Among equal rows, the one that follows another row comes first; the rest follow one like themselves.
-    repeated = (F.col("has_prev") & (F.col("prev_capture_time") == F.col("capture_time")) & (F.col("prev_pd_id") == F.col("pd_id"))
-                & F.col("prev_far_addr").eqNullSafe(F.col("far_addr")))
-    two = with_previous(one, FDH_KEY, [*order, repeated.asc()], ["prev_far_addr", "prev_capture_time"], hour_bucket("capture_time"),
-                        prefix="back_")
-    a, b, c = F.col("back_prev_far_addr"), F.col("prev_far_addr"), F.col("far_addr")
-    flap = (a.isNotNull() & b.isNotNull() & c.isNotNull() & (a == c) & (a != b)
-            & ((F.unix_seconds("capture_time") - F.unix_seconds("back_prev_capture_time")) <= within_seconds))
-    return two.groupBy(*FDH_KEY).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(flap, F.lit(False))).alias("flaps"),
-        F.count_distinct("far_addr").alias("distinct_far")).filter(F.col("flaps") > 0)
+    # Counted per far hop first, so that distinct ones are counted without another pass.
+    per_far = _far_steps(fdhs, within_seconds).groupBy(*FDH_KEY, "far_addr").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("flapped").alias("flaps"))
+    return per_far.groupBy(*FDH_KEY).agg(
+        F.sum("rows").alias("rows"), F.sum("flaps").alias("flaps"), F.count("far_addr").alias("distinct_far")).filter(F.col("flaps") > 0)
 
 
 def directive_yield(fdhs: DataFrame) -> DataFrame:

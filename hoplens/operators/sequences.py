@@ -44,14 +44,15 @@ def cut_heavy_keys(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFr
 
 def with_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column],
                   carry: Sequence[str], bucket: Column | None, prefix: str = "prev_",
-                  reverse: bool = False, keep_bucket: bool = False) -> DataFrame:
+                  reverse: bool = False, keep_bucket: bool = False, steps: int = 1) -> DataFrame:
     """Add ``prev_<c>`` for each carried column and ``has_prev`` (False on a key's first row).
 
     ``bucket`` must not decrease along ``order_cols`` within a key (for example
     the hour of the first order column); pass None to reuse a ``_seq_b``
     column already present. With ``reverse`` the order runs backwards, which
     yields the next row's values instead. ``keep_bucket`` keeps ``_seq_b`` so a
-    following step can partition the same way without another shuffle.
+    following step can partition the same way without another shuffle. With
+    ``steps`` above 1, ``prev_2_<c>`` and so on come from the rows before that.
     """
     keys, carry = list(keys), list(carry)
     d = df if bucket is None else cut_heavy_keys(df, keys, -bucket if reverse else bucket)
@@ -59,20 +60,22 @@ def with_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Colum
     part = [*keys, BUCKET]
     w = Window.partitionBy(*part).orderBy(*sort_cols)
     values = F.struct(*[F.col(c).alias(c) for c in carry])
+    # A bucket's last rows, latest first, and those of all buckets before it.
+    tail = F.array_compact(F.array(values, *[F.lag(values, i).over(w) for i in range(1, steps)]))
     last = (d.filter(F.col(BUCKET).isNotNull()).withColumn("_seq_last_row", F.lead(F.lit(1)).over(w).isNull())
-            .filter("_seq_last_row").select(*part, values.alias("_seq_last")))
+            .withColumn("_seq_tail", tail).filter("_seq_last_row").select(*part, "_seq_tail"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
-    last = last.select(*part, F.lag("_seq_last").over(wb).alias("_seq_prev_last"))
-    d = d.withColumn("_seq_rn", F.row_number().over(w))
-    for c in carry:
-        d = d.withColumn(f"_seq_lag_{c}", F.lag(c).over(w))
+    before = F.flatten(F.array_compact(F.array(*[F.lag("_seq_tail", i).over(wb) for i in range(1, steps + 1)])))
+    last = last.select(*part, before.alias("_seq_before"))
+    lags = {(i, c): f"_seq_lag_{i}_{c}" for i in range(1, steps + 1) for c in carry}
+    d = d.select("*", F.row_number().over(w).alias("_seq_rn"), *[F.lag(c, i).over(w).alias(name) for (i, c), name in lags.items()])
     d = d.join(last, part, "left")
-    first = F.col("_seq_rn") == 1
-    for c in carry:
-        d = d.withColumn(f"{prefix}{c}", F.when(first, F.col("_seq_prev_last")[c])
-                         .otherwise(F.col(f"_seq_lag_{c}")))
-    d = d.withColumn("has_prev", ~first | F.col("_seq_prev_last").isNotNull())
-    d = d.drop("_seq_rn", "_seq_prev_last", *[f"_seq_lag_{c}" for c in carry])
+    rn = F.col("_seq_rn")
+    for (i, c), name in lags.items():
+        d = d.withColumn(f"{prefix}{c}" if i == 1 else f"{prefix}{i}_{c}",
+                         F.when(rn <= i, F.get("_seq_before", i - rn)[c]).otherwise(F.col(name)))
+    d = d.withColumn("has_prev", (rn > 1) | F.get("_seq_before", F.lit(0)).isNotNull())
+    d = d.drop("_seq_rn", "_seq_before", *lags.values())
     return d if keep_bucket else d.drop(BUCKET)
 
 

@@ -4,7 +4,7 @@ import test_algorithms
 import test_handles_bruteforce
 from pyspark.sql import functions as F
 
-from hoplens.operators import handles, sequences
+from hoplens.operators import analytics, handles, sequences
 
 
 def test_a_heavy_key_is_read_by_many_tasks(spark, monkeypatch):
@@ -31,6 +31,13 @@ def _plan(spark, query):
     return query(rows)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_handle_rows_are_dealt_out_once_for_all_steps(spark):
+    # Besides the rows themselves, only those of heavy keys are read for the steps between their buckets.
+    for query in (analytics.route_flaps,):
+        dealt = _plan(spark, query).count("REPARTITION_BY_COL")
+        assert 0 < dealt <= 4, query.__name__
+
+
 def test_runs_are_grouped_without_sorting(spark):
     assert "SortAggregate" not in _plan(spark, handles.far_runs)
 
