@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplens.functions.addresses import is_reply
-from hoplens.operators.handles import far_switches
 from hoplens.operators.sequences import hour_bucket, with_previous
 from hoplens.schemas import FDH_KEY
 from hoplens.session import work_dir
@@ -143,15 +142,10 @@ def directive_yield(fdhs: DataFrame) -> DataFrame:
 
 def flap_summary_per_agent(fdhs: DataFrame, within_seconds: int = 21600) -> DataFrame:
     """Per agent: handles, those whose far hop ever changed, those that flap A-B-A, and shares."""
-    switches = fdh_switch_counts(fdhs)
-    flaps = route_flaps(fdhs, within_seconds).select(*FDH_KEY, F.lit(True).alias("_flaps"))
-    d = switches.join(flaps, FDH_KEY, "left")
-    out = d.groupBy("agent_id").agg(
+    handles = _far_steps(fdhs, within_seconds).groupBy(*FDH_KEY).agg(
+        F.count_if("switched").alias("switches"), F.count_if("flapped").alias("flaps"))
+    out = handles.groupBy("agent_id").agg(
         F.count(F.lit(1)).alias("fdhs"), F.count_if(F.col("switches") > 0).alias("switching_fdhs"),
-        F.count_if(F.coalesce(F.col("_flaps"), F.lit(False))).alias("flapping_fdhs"))
+        F.count_if(F.col("flaps") > 0).alias("flapping_fdhs"))
     return (out.withColumn("switching_share", F.col("switching_fdhs") / F.col("fdhs"))
             .withColumn("flapping_share", F.col("flapping_fdhs") / F.col("fdhs")))
-
-
-def fdh_switch_counts(fdhs: DataFrame) -> DataFrame:
-    return far_switches(fdhs).select(*FDH_KEY, "switches")

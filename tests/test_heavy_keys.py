@@ -33,7 +33,7 @@ def _plan(spark, query):
 
 def test_handle_rows_are_dealt_out_once_for_all_steps(spark):
     # Besides the rows themselves, only those of heavy keys are read for the steps between their buckets.
-    for query in (analytics.route_flaps,):
+    for query in (analytics.flap_summary_per_agent, analytics.route_flaps):
         dealt = _plan(spark, query).count("REPARTITION_BY_COL")
         assert 0 < dealt <= 4, query.__name__
 
