@@ -1,7 +1,7 @@
 """Full FIEs of the older system put together by hand, their flat rows, and comparisons of their exports."""
 
-import os
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F

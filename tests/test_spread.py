@@ -6,7 +6,7 @@ from hoplens.operators import archive, captures, spread
 def test_repeats_are_counted_in_more_tasks_the_more_rows_there_are(spark, monkeypatch):
     monkeypatch.setattr(spread, "TASK_ROWS", 100)
     rows = spark.range(900).selectExpr(
-        "'f' file_name", "id row_index", "id % 890 pd_id", "5 capture_second", "cast(null as binary) near_reply_addr", "cast(null as binary) far_reply_addr",
+        "'f' file_name", "id row_index", "id % 890 pd_id", "cast(id % 890 % 7 as int) capture_second", "cast(null as binary) near_reply_addr", "cast(null as binary) far_reply_addr",
         "1S near_reply_age_s", "2S far_reply_age_s", "3S fie_transit_s")
     found = captures.duplicate_rows(rows)
     assert "capture_second" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 10), REPARTITION_BY_NUM" in plan
